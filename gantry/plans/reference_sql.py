@@ -1,0 +1,339 @@
+"""Independent DuckDB statements of what the schedule queries return.
+
+Each constant is a complete DuckDB query over the raw tables registered as views
+under their file names (``project_wbs``, ``project_task``, ``work_calendar``,
+``org_unit``, ``org_project``, ``site_master``, ``project_register``). They restate
+the rules with a recursive CTE and filtered aggregates, independently of the
+Spark plans, and the tests compare the two.
+
+Dialect notes: DuckDB's cast to integer rounds, so ``trunc`` comes first; ``||``
+propagates NULL where ``concat`` would skip it; ``replace`` is literal.
+"""
+
+from __future__ import annotations
+
+# Hours per working day per calendar code.
+CALENDAR_CTE = """
+cal AS (
+  SELECT clndr_code, max(day_hr_count) AS day_hr_count FROM work_calendar GROUP BY clndr_code
+)"""
+
+# WBS root-to-node paths of at most nine nodes; repeats multiply, cycles repeat to the cap.
+WBS_PATHS_CTE = """
+wpaths AS (
+  SELECT project_code, wbs_code AS tip, upper_wbs_code AS up, wbs_short_name AS last_code,
+         wbs_name AS last_name, 1 AS lv, wbs_short_name AS code,
+         [wbs_code] AS ids, [wbs_name] AS names
+  FROM project_wbs WHERE project_node_flag = 'Y'
+  UNION ALL
+  SELECT p.project_code, c.wbs_code, c.upper_wbs_code, c.wbs_short_name, c.wbs_name, p.lv + 1,
+         p.code || '.' || c.wbs_short_name, list_append(p.ids, c.wbs_code), list_append(p.names, c.wbs_name)
+  FROM wpaths p JOIN project_wbs c ON c.project_code = p.project_code AND c.upper_wbs_code = p.tip
+  WHERE p.lv < 9
+)"""
+
+
+def _levels(ids: str, names: str) -> str:
+    return ", ".join(f"CAST({ids}[{k}] AS VARCHAR) AS lv{k}_id, {names}[{k}] AS lv{k}_name" for k in range(1, 10))
+
+
+_TF = """CASE
+      WHEN c.day_hr_count IS NULL OR c.day_hr_count = 0 OR t.total_float_hr_count IS NULL THEN NULL
+      WHEN isnan(t.total_float_hr_count / c.day_hr_count)
+        OR t.total_float_hr_count / c.day_hr_count >= 2147483648
+        OR t.total_float_hr_count / c.day_hr_count <= -2147483649 THEN NULL
+      ELSE CAST(trunc(t.total_float_hr_count / c.day_hr_count) AS INTEGER) END"""
+
+_ACT_BEGIN = """CASE WHEN regexp_full_match(t.act_begin_date,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+      THEN TRY_CAST(substr(t.act_begin_date, 1, 10) AS DATE) END"""
+
+HIERARCHY_CTE = (
+    CALENDAR_CTE
+    + ","
+    + WBS_PATHS_CTE
+    + """,
+hierarchy AS (
+  SELECT CAST(NULL AS BIGINT) AS clndr_code, CAST(project_code AS VARCHAR) AS project_code,
+         CAST(tip AS VARCHAR) AS id, CAST(lv AS INTEGER) AS lv, code, last_name AS name,
+         CAST(up AS VARCHAR) AS upper_id, 'N' AS yn_leaf,
+         CAST(NULL AS DATE) AS target_begin_date, CAST(NULL AS DATE) AS target_end_date,
+         CAST(NULL AS DATE) AS act_begin_date, CAST(NULL AS DATE) AS act_end_date,
+         CAST(0 AS DOUBLE) AS total_float, """
+    + _levels("ids", "names")
+    + """,
+         CAST(NULL AS VARCHAR) AS task_code, CAST(NULL AS VARCHAR) AS task_type,
+         CAST(NULL AS DATE) AS early_end_date, CAST(NULL AS DATE) AS expect_end_date,
+         last_code AS prj_code, last_name AS prj_category, CAST(NULL AS BIGINT) AS task_code_1,
+         CAST(NULL AS DOUBLE) AS day_hr_count, CAST(NULL AS INTEGER) AS TF
+  FROM wpaths
+  UNION ALL
+  SELECT t.clndr_code, CAST(t.project_code AS VARCHAR), CAST(t.task_code_1 AS VARCHAR),
+         CAST(p.lv + 1 AS INTEGER), p.code || '.' || t.task_code, t.task_name, CAST(t.wbs_code AS VARCHAR), 'Y',
+         t.target_begin_date, t.target_end_date, """
+    + _ACT_BEGIN
+    + """, t.act_end_date,
+         t.total_float_hr_count, """
+    + _levels("list_append(p.ids, t.task_code_1)", "list_append(p.names, t.task_name)")
+    + """,
+         t.task_code, t.task_type, t.early_end_date, t.expect_end_date,
+         CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), t.task_code_1, c.day_hr_count, """
+    + _TF
+    + """
+  FROM project_task t
+  JOIN wpaths p ON p.project_code = t.project_code AND p.tip = t.wbs_code AND p.lv < 9
+  LEFT JOIN cal c ON c.clndr_code = t.clndr_code
+)"""
+)
+
+
+def _key_number(x: str) -> str:
+    return (
+        f"CASE WHEN isnan({x}) OR {x} >= 9.223372036854775808e18 OR {x} < -9.223372036854775808e18 "
+        f"THEN NULL ELSE CAST(trunc({x}) AS BIGINT) END"
+    )
+
+
+def _key_text(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({x}, ' '), '[+-]?[0-9]+([.][0-9]*)?') "
+        f"THEN TRY_CAST(regexp_extract(trim({x}, ' '), '^([+-]?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+SITE_MAP_CTE = f"""
+units AS (
+  SELECT {_key_number('obs_code')} AS obs_code, {_key_number('upper_obs_code')} AS upper_obs_code,
+         replace(obs_name, '-1', '') AS site_key
+  FROM org_unit
+),
+links AS (
+  SELECT {_key_number('obs_code')} AS obs_code, {_key_text('project_code')} AS project_code,
+         {_key_number('wbs_code')} AS wbs_code
+  FROM org_project
+),
+site_map AS (
+  SELECT DISTINCT u.obs_code, l.project_code, s.site_code, s.site_name
+  FROM units u
+  JOIN links l ON l.obs_code = u.obs_code
+  JOIN site_master s ON s.site_code = u.site_key
+  WHERE u.upper_obs_code IS NOT NULL AND s.site_name IS NOT NULL
+    AND l.project_code IN (SELECT project_code FROM project_register)
+)"""
+
+# Dated milestone cells per site row, from the hierarchy's task rows.
+CELLS_CTE = """
+mtasks AS (
+  SELECT CAST(project_code AS BIGINT) AS project_code, lv1_name, task_code, task_type,
+         target_begin_date, target_end_date
+  FROM hierarchy WHERE yn_leaf = 'Y'
+),
+cand AS (
+  SELECT * FROM mtasks WHERE starts_with(task_code, 'A90') AND task_type = 'TT_FinMile'
+),
+latest AS (SELECT project_code, max(task_code) AS task_code FROM cand GROUP BY project_code),
+mrows AS (
+  SELECT project_code, lv1_name, task_code, target_begin_date, target_end_date,
+         CASE task_code WHEN 'A00000' THEN 'contract_start' WHEN 'A90000' THEN 'original_end'
+                        WHEN 'Z10000' THEN 'target_end' WHEN 'Z90000' THEN 'forecast_end' END AS milestone
+  FROM mtasks WHERE task_code IN ('A00000', 'A90000', 'Z10000', 'Z90000')
+  UNION ALL
+  SELECT c.project_code, c.lv1_name, c.task_code, c.target_begin_date, c.target_end_date, 'revised_end'
+  FROM cand c JOIN latest l ON l.project_code = c.project_code AND l.task_code = c.task_code
+  WHERE c.task_code <> 'A90000'
+),
+classed AS (
+  SELECT *, CASE WHEN contains(lv1_name, '[Baseline]') THEN 'baseline'
+                 WHEN contains(lv1_name, '[전월]') THEN 'previous'
+                 WHEN contains(lv1_name, '[당월]') OR contains(lv1_name, '[금월]') THEN 'current'
+                 ELSE '' END AS snapshot
+  FROM mrows
+),
+cells AS (
+  SELECT m.site_code, m.site_name, r.project_code, r.snapshot, r.milestone, r.task_code,
+         CASE WHEN r.milestone = 'contract_start' THEN r.target_begin_date ELSE r.target_end_date END AS date
+  FROM classed r JOIN site_map m ON m.project_code = r.project_code
+  WHERE ((r.milestone IN ('contract_start', 'forecast_end') AND r.snapshot IN ('baseline', 'previous', 'current'))
+      OR (r.milestone = 'original_end' AND r.snapshot = 'baseline')
+      OR (r.milestone = 'revised_end' AND r.snapshot = 'current'))
+    AND (CASE WHEN r.milestone = 'contract_start' THEN r.target_begin_date ELSE r.target_end_date END) IS NOT NULL
+)"""
+
+_CELL_NAMES = [
+    ("contract_start", "baseline"),
+    ("contract_start", "previous"),
+    ("contract_start", "current"),
+    ("original_end", "baseline"),
+    ("revised_end", "current"),
+    ("forecast_end", "baseline"),
+    ("forecast_end", "previous"),
+    ("forecast_end", "current"),
+]
+
+MATRIX_CTE = (
+    """
+matrix AS (
+  SELECT site_name, """
+    + ", ".join(
+        f"min(date) FILTER (WHERE milestone = '{m}' AND snapshot = '{s}') AS {m}_{s}" for m, s in _CELL_NAMES
+    )
+    + """
+  FROM cells GROUP BY site_name
+)"""
+)
+
+REPORT_CTE = """
+report AS (
+  SELECT site_name,
+         coalesce(contract_start_baseline, contract_start_current, contract_start_previous) AS contract_start,
+         coalesce(revised_end_current, original_end_baseline) AS contract_end,
+         forecast_end_baseline AS baseline_end, forecast_end_previous, forecast_end_current,
+         CAST(date_diff('day', forecast_end_previous, forecast_end_current) AS INTEGER) AS slip_vs_previous_days,
+         CAST(date_diff('day', coalesce(revised_end_current, original_end_baseline), forecast_end_current) AS INTEGER)
+           AS slip_vs_contract_days
+  FROM matrix
+)"""
+
+SCHEDULE_HIERARCHY_SQL = "WITH RECURSIVE " + HIERARCHY_CTE + "\nSELECT * FROM hierarchy"
+
+SITE_PROJECT_MAP_SQL = "WITH " + SITE_MAP_CTE + "\nSELECT * FROM site_map"
+
+SITE_MILESTONE_CELLS_SQL = "WITH RECURSIVE " + HIERARCHY_CTE + "," + SITE_MAP_CTE + "," + CELLS_CTE + "\nSELECT * FROM cells"
+
+SITE_MILESTONE_MATRIX_SQL = (
+    "WITH RECURSIVE " + HIERARCHY_CTE + "," + SITE_MAP_CTE + "," + CELLS_CTE + "," + MATRIX_CTE + "\nSELECT * FROM matrix"
+)
+
+SITE_REPORT_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + ","
+    + SITE_MAP_CTE
+    + ","
+    + CELLS_CTE
+    + ","
+    + MATRIX_CTE
+    + ","
+    + REPORT_CTE
+    + "\nSELECT * FROM report"
+)
+
+WBS_PATH_INDEX_SQL = (
+    "WITH RECURSIVE "
+    + WBS_PATHS_CTE
+    + "\nSELECT project_code, tip AS wbs_code, CAST(lv AS INTEGER) AS lv, code, ids AS path_ids, names AS path_names FROM wpaths"
+)
+
+SITE_SCHEDULE_NODES_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + ","
+    + SITE_MAP_CTE
+    + """
+SELECT m.site_code, m.site_name, m.obs_code, m.project_code, h.id, h.lv, h.code, h.lv1_name, h.task_code,
+       h.task_type, h.target_begin_date, h.target_end_date, h.total_float, h.TF
+FROM hierarchy h JOIN site_map m ON m.project_code = CAST(h.project_code AS BIGINT)"""
+)
+
+LEVEL_SUMMARY_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + """
+SELECT project_code, lv, count(*) FILTER (WHERE yn_leaf = 'N') AS wbs_rows,
+       count(*) FILTER (WHERE yn_leaf = 'Y') AS task_rows
+FROM hierarchy GROUP BY project_code, lv"""
+)
+
+TASK_TYPE_HIERARCHY_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + "\nSELECT * FROM hierarchy WHERE yn_leaf = 'N' OR task_type IN ('TT_Task', 'TT_FinMile', 'TT_Mile')"
+)
+
+TOP_SLIPPING_SITES_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + ","
+    + SITE_MAP_CTE
+    + ","
+    + CELLS_CTE
+    + ","
+    + MATRIX_CTE
+    + ","
+    + REPORT_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY slip_vs_contract_days DESC, site_name) AS INTEGER) AS rank,
+       site_name, slip_vs_contract_days, forecast_end_current, contract_end
+FROM report WHERE slip_vs_contract_days IS NOT NULL
+ORDER BY slip_vs_contract_days DESC, site_name LIMIT 20"""
+)
+
+SLIP_DISTRIBUTION_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + ","
+    + SITE_MAP_CTE
+    + ","
+    + CELLS_CTE
+    + ","
+    + MATRIX_CTE
+    + ","
+    + REPORT_CTE
+    + """,
+b AS (SELECT CAST(floor(slip_vs_contract_days / 30.0) * 30 AS INTEGER) AS bucket_start
+      FROM report WHERE slip_vs_contract_days IS NOT NULL)
+SELECT bucket_start, count(*) AS n_sites, count(*) / (SELECT count(*) FROM b) AS share
+FROM b GROUP BY bucket_start"""
+)
+
+MONTHLY_FORECAST_FINISH_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + ","
+    + SITE_MAP_CTE
+    + ","
+    + CELLS_CTE
+    + ","
+    + MATRIX_CTE
+    + ","
+    + REPORT_CTE
+    + """
+SELECT CAST(date_trunc('month', forecast_end_current) AS DATE) AS month, count(*) AS n_sites,
+       count(*) FILTER (WHERE slip_vs_contract_days > 0) AS n_late
+FROM report WHERE forecast_end_current IS NOT NULL GROUP BY 1"""
+)
+
+SNAPSHOT_CLASSIFICATION_SQL = """
+SELECT DISTINCT project_code, wbs_code AS root_wbs_code, wbs_name AS root_name,
+       CASE WHEN contains(wbs_name, '[Baseline]') THEN 'baseline'
+            WHEN contains(wbs_name, '[전월]') THEN 'previous'
+            WHEN contains(wbs_name, '[당월]') OR contains(wbs_name, '[금월]') THEN 'current'
+            ELSE '' END AS snapshot
+FROM project_wbs WHERE project_node_flag = 'Y'"""
+
+KEY_NORMALIZATION_SQL = f"""
+SELECT obs_code, project_code, wbs_code,
+       {_key_number('obs_code')} AS obs_key, {_key_text('project_code')} AS project_key,
+       {_key_number('wbs_code')} AS wbs_key,
+       ({_key_number('obs_code')}) IS NOT NULL AND ({_key_text('project_code')}) IS NOT NULL AS valid
+FROM (SELECT DISTINCT obs_code, project_code, wbs_code FROM org_project)"""
+
+TASK_FLOAT_DAYS_SQL = f"""
+WITH {CALENDAR_CTE.strip()}
+SELECT t.project_code, t.task_code_1, t.update_date, t.clndr_code, t.total_float_hr_count, c.day_hr_count,
+       {_TF} AS float_days
+FROM project_task t LEFT JOIN cal c ON c.clndr_code = t.clndr_code"""
+
+LATEST_REVISION_MILESTONES_SQL = """
+WITH cand AS (
+  SELECT * FROM project_task WHERE starts_with(task_code, 'A90') AND task_type = 'TT_FinMile'
+), latest AS (SELECT project_code, max(task_code) AS task_code FROM cand GROUP BY project_code)
+SELECT c.project_code, c.task_code_1, c.task_code, c.target_end_date, c.update_date,
+       c.task_code <> 'A90000' AS is_revision
+FROM cand c JOIN latest l ON l.project_code = c.project_code AND l.task_code = c.task_code"""
+
+DUPLICATE_SITE_NAMES_SQL = """
+SELECT site_name, list_sort(list(DISTINCT site_code)) AS site_codes,
+       CAST(count(DISTINCT site_code) AS INTEGER) AS n_sites
+FROM site_master WHERE site_name IS NOT NULL
+GROUP BY site_name HAVING count(DISTINCT site_code) >= 2"""
