@@ -337,3 +337,193 @@ SELECT site_name, list_sort(list(DISTINCT site_code)) AS site_codes,
        CAST(count(DISTINCT site_code) AS INTEGER) AS n_sites
 FROM site_master WHERE site_name IS NOT NULL
 GROUP BY site_name HAVING count(DISTINCT site_code) >= 2"""
+
+# The latest version of each task (rows equal in id and extraction time are copies).
+CURRENT_TASKS_CTE = """
+cur AS (
+  SELECT * FROM project_task
+  QUALIFY row_number() OVER (PARTITION BY task_code_1 ORDER BY update_date DESC) = 1
+)"""
+
+_ACT_START_CUR = _ACT_BEGIN.replace("t.act_begin_date", "act_begin_date")
+
+TASK_LATEST_VERSION_SQL = "WITH " + CURRENT_TASKS_CTE + "\nSELECT * FROM cur"
+
+TASK_TYPE_MIX_SQL = (
+    "WITH "
+    + CURRENT_TASKS_CTE
+    + """
+SELECT project_code, task_type, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY project_code) AS share
+FROM cur GROUP BY project_code, task_type"""
+)
+
+FLOAT_DAYS_BY_CALENDAR_SQL = (
+    "WITH "
+    + CURRENT_TASKS_CTE
+    + ","
+    + CALENDAR_CTE
+    + f""",
+f AS (SELECT t.clndr_code, {_TF} AS float_days FROM cur t LEFT JOIN cal c ON c.clndr_code = t.clndr_code)
+SELECT clndr_code, count(*) AS tasks, min(float_days) AS min_float_days, max(float_days) AS max_float_days,
+       avg(float_days) AS avg_float_days
+FROM f WHERE float_days IS NOT NULL GROUP BY clndr_code"""
+)
+
+CALENDAR_COVERAGE_SQL = (
+    "WITH "
+    + CURRENT_TASKS_CTE
+    + ","
+    + CALENDAR_CTE
+    + """
+SELECT t.project_code, count(*) AS tasks,
+       count(*) FILTER (WHERE c.clndr_code IS NULL) AS no_calendar,
+       count(*) FILTER (WHERE c.clndr_code IS NOT NULL AND (c.day_hr_count IS NULL OR c.day_hr_count = 0)) AS zero_hours
+FROM cur t LEFT JOIN cal c ON c.clndr_code = t.clndr_code GROUP BY t.project_code"""
+)
+
+TASK_DATE_VARIANCE_SQL = (
+    "WITH "
+    + CURRENT_TASKS_CTE
+    + f""",
+v AS (
+  SELECT project_code, task_code_1, task_code,
+         CAST(date_diff('day', target_begin_date, {_ACT_START_CUR}) AS INTEGER) AS start_var_days,
+         CAST(date_diff('day', target_end_date, act_end_date) AS INTEGER) AS finish_var_days
+  FROM cur
+)
+SELECT * FROM v WHERE start_var_days IS NOT NULL OR finish_var_days IS NOT NULL"""
+)
+
+PROJECT_PROGRESS_SQL = (
+    "WITH "
+    + CURRENT_TASKS_CTE
+    + f""",
+w AS (SELECT * FROM cur WHERE task_type IS NULL OR task_type NOT IN ('TT_WBS', 'TT_LOE'))
+SELECT project_code, count(*) AS tasks,
+       count(*) FILTER (WHERE ({_ACT_START_CUR}) IS NOT NULL OR act_end_date IS NOT NULL) AS started,
+       count(*) FILTER (WHERE act_end_date IS NOT NULL) AS finished,
+       100.0 * count(*) FILTER (WHERE act_end_date IS NOT NULL) / count(*) AS pct_finished
+FROM w GROUP BY project_code"""
+)
+
+CRITICAL_TASKS_SQL = (
+    "WITH "
+    + CURRENT_TASKS_CTE
+    + ","
+    + CALENDAR_CTE
+    + f""",
+f AS (
+  SELECT t.project_code, t.task_code_1, t.task_code, t.task_name, {_TF} AS float_days, t.target_end_date
+  FROM cur t LEFT JOIN cal c ON c.clndr_code = t.clndr_code
+  WHERE t.act_end_date IS NULL AND (t.task_type IS NULL OR t.task_type NOT IN ('TT_WBS', 'TT_LOE'))
+)
+SELECT * FROM f WHERE float_days <= 0"""
+)
+
+FORECAST_DRIFT_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (task_code_1, update_date) * FROM project_task WHERE task_code = 'Z90000'
+), s AS (
+  SELECT *, lag(target_end_date) OVER (PARTITION BY task_code_1 ORDER BY update_date) AS prev_end,
+         row_number() OVER (PARTITION BY task_code_1 ORDER BY update_date) AS k
+  FROM v
+)
+SELECT task_code_1, max(project_code) AS project_code,
+       arg_min(target_end_date, update_date) AS first_forecast,
+       arg_max(target_end_date, update_date) AS last_forecast,
+       CAST(date_diff('day', arg_min(target_end_date, update_date), arg_max(target_end_date, update_date)) AS INTEGER)
+         AS drift_days,
+       count(*) AS versions,
+       count(*) FILTER (WHERE k > 1 AND prev_end IS DISTINCT FROM target_end_date) AS changes
+FROM s GROUP BY task_code_1"""
+
+SITE_LINK_GAPS_SQL = (
+    "WITH "
+    + SITE_MAP_CTE
+    + """,
+ukeys AS (SELECT DISTINCT site_key AS key FROM units WHERE upper_obs_code IS NOT NULL),
+skeys AS (SELECT DISTINCT site_code AS key FROM site_master),
+lp AS (SELECT {key} AS project_key, project_code FROM org_project),
+good AS (SELECT DISTINCT project_key FROM lp WHERE project_key IS NOT NULL)
+SELECT DISTINCT * FROM (
+  SELECT 'unit_without_site' AS kind, key FROM ukeys WHERE key NOT IN (SELECT key FROM skeys)
+  UNION ALL SELECT 'site_without_unit', key FROM skeys WHERE key NOT IN (SELECT key FROM ukeys WHERE key IS NOT NULL)
+  UNION ALL SELECT 'bad_project_key', project_code FROM lp WHERE project_key IS NULL
+  UNION ALL SELECT 'unregistered_project', CAST(project_key AS VARCHAR) FROM good
+            WHERE project_key NOT IN (SELECT project_code FROM project_register)
+  UNION ALL SELECT 'project_without_schedule', CAST(project_key AS VARCHAR) FROM good
+            WHERE project_key NOT IN (SELECT project_code FROM project_wbs)
+)""".replace("{key}", _key_text("project_code"))
+)
+
+SNAPSHOT_TAG_AUDIT_SQL = """
+WITH r AS (
+  SELECT DISTINCT project_code, wbs_code AS root_wbs_code, wbs_name AS root_name FROM project_wbs
+  WHERE project_node_flag = 'Y'
+), c AS (
+  SELECT *,
+    CASE WHEN contains(root_name, '[Baseline]') THEN 'baseline' WHEN contains(root_name, '[전월]') THEN 'previous'
+         WHEN contains(root_name, '[당월]') OR contains(root_name, '[금월]') THEN 'current' ELSE '' END AS snapshot,
+    CAST(contains(root_name, '[Baseline]') AS INTEGER) + CAST(contains(root_name, '[전월]') AS INTEGER)
+      + CAST(contains(root_name, '[당월]') AS INTEGER) + CAST(contains(root_name, '[금월]') AS INTEGER) AS n_tags,
+    replace(replace(regexp_replace(lower(root_name), '\\s+', '', 'g'), '(', '['), ')', ']') AS loose
+  FROM r
+), i AS (
+  SELECT project_code, root_wbs_code, root_name,
+    CASE WHEN n_tags >= 2 THEN 'multiple_tags'
+         WHEN snapshot = '' AND (contains(loose, '[baseline]') OR contains(loose, '[전월]')
+              OR contains(loose, '[당월]') OR contains(loose, '[금월]')) THEN 'near_miss'
+         WHEN snapshot = '' THEN 'untagged' END AS issue
+  FROM c
+)
+SELECT * FROM i WHERE issue IS NOT NULL"""
+
+SCHEDULE_CODE_SEARCH_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + """
+SELECT project_code, id, lv, code, name, yn_leaf, task_code FROM hierarchy
+WHERE contains(code, 'A90') OR contains(task_code, 'A90')"""
+)
+
+PROJECT_HIERARCHY_SUBSET_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + "\nSELECT * FROM hierarchy WHERE CAST(project_code AS BIGINT) IN (7000000001, 7100000001, 7100000004)"
+)
+
+MILESTONE_DETAIL_VIEW_SQL = (
+    "WITH RECURSIVE "
+    + HIERARCHY_CTE
+    + ","
+    + SITE_MAP_CTE
+    + ","
+    + CELLS_CTE.replace(
+        "SELECT CAST(project_code AS BIGINT) AS project_code, lv1_name, task_code, task_type,\n         target_begin_date, target_end_date\n  FROM hierarchy",
+        "SELECT CAST(project_code AS BIGINT) AS project_code, lv1_name, task_code, task_type,\n         target_begin_date, target_end_date, code, name, act_begin_date, act_end_date, early_end_date, total_float\n  FROM hierarchy",
+    )
+    .replace(
+        "SELECT project_code, lv1_name, task_code, target_begin_date, target_end_date,\n         CASE task_code",
+        "SELECT project_code, lv1_name, task_code, target_begin_date, target_end_date,\n         task_type, code, name, act_begin_date, act_end_date, early_end_date, total_float,\n         CASE task_code",
+    )
+    .replace(
+        "SELECT c.project_code, c.lv1_name, c.task_code, c.target_begin_date, c.target_end_date, 'revised_end'",
+        "SELECT c.project_code, c.lv1_name, c.task_code, c.target_begin_date, c.target_end_date,\n         c.task_type, c.code, c.name, c.act_begin_date, c.act_end_date, c.early_end_date, c.total_float, 'revised_end'",
+    )
+    .replace(
+        "SELECT m.site_code, m.site_name, r.project_code, r.snapshot, r.milestone, r.task_code,",
+        "SELECT m.site_code, m.site_name, m.obs_code, r.project_code, r.snapshot, r.milestone, r.task_code,\n         r.lv1_name, r.task_type, r.code, r.name, r.act_begin_date, r.act_end_date, r.early_end_date,\n         r.total_float, r.target_begin_date, r.target_end_date,",
+    )
+    + """,
+roots AS (
+  SELECT obs_code, project_code, max(wbs_code) AS wbs_code FROM links
+  WHERE obs_code IS NOT NULL AND project_code IS NOT NULL GROUP BY obs_code, project_code
+)
+SELECT c.site_code, c.site_name, r.wbs_code, c.date, c.lv1_name AS project_name, c.snapshot AS class, c.code,
+       c.milestone || '_' || c.snapshot AS class_code, c.task_code, c.name, c.milestone AS activity_type,
+       c.task_type, c.project_code, c.early_end_date, c.target_begin_date, c.target_end_date,
+       c.act_begin_date, c.act_end_date, c.total_float,
+       CASE WHEN c.task_code IN ('A00000', 'A90000', 'Z10000', 'Z90000') THEN 'y' ELSE 'n' END AS task_label
+FROM cells c LEFT JOIN roots r ON r.obs_code = c.obs_code AND r.project_code = c.project_code"""
+)

@@ -26,6 +26,19 @@ CASES = [
     ("top_slipping_sites", jobs.top_slipping_sites, ref.TOP_SLIPPING_SITES_SQL),
     ("slip_distribution", jobs.slip_distribution, ref.SLIP_DISTRIBUTION_SQL),
     ("monthly_forecast_finish", jobs.monthly_forecast_finish, ref.MONTHLY_FORECAST_FINISH_SQL),
+    ("task_latest_version", jobs.task_latest_version, ref.TASK_LATEST_VERSION_SQL),
+    ("task_type_mix", jobs.task_type_mix, ref.TASK_TYPE_MIX_SQL),
+    ("float_days_by_calendar", jobs.float_days_by_calendar, ref.FLOAT_DAYS_BY_CALENDAR_SQL),
+    ("calendar_coverage", jobs.calendar_coverage, ref.CALENDAR_COVERAGE_SQL),
+    ("task_date_variance", jobs.task_date_variance, ref.TASK_DATE_VARIANCE_SQL),
+    ("project_progress", jobs.project_progress, ref.PROJECT_PROGRESS_SQL),
+    ("critical_tasks", jobs.critical_tasks, ref.CRITICAL_TASKS_SQL),
+    ("forecast_drift", jobs.forecast_drift, ref.FORECAST_DRIFT_SQL),
+    ("site_link_gaps", jobs.site_link_gaps, ref.SITE_LINK_GAPS_SQL),
+    ("snapshot_tag_audit", jobs.snapshot_tag_audit, ref.SNAPSHOT_TAG_AUDIT_SQL),
+    ("schedule_code_search", jobs.schedule_code_search, ref.SCHEDULE_CODE_SEARCH_SQL),
+    ("project_hierarchy_subset", jobs.project_hierarchy_subset, ref.PROJECT_HIERARCHY_SUBSET_SQL),
+    ("milestone_detail_view", jobs.milestone_detail_view, ref.MILESTONE_DETAIL_VIEW_SQL),
 ]
 
 
