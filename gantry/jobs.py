@@ -15,6 +15,7 @@ from gantry.plans import report as rp
 from gantry.plans import schedule as sch
 from gantry.plans import sites as st
 from gantry.plans import snapshots as sn
+from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
 from gantry.session import run_dir
 from gantry.sources.tables import ScheduleTables, load_tables, write_table
@@ -204,3 +205,49 @@ def critical_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return tk.forecast_drift(load_tables(spark, base_dir).task)
+
+
+# --- WBS structure and the organisation tree --------------------------------------
+
+
+def unbounded_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.unbounded_hierarchy(t.wbs, t.task)
+
+
+def depth_overflow_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.depth_overflow_nodes(t.wbs, t.task)
+
+
+def unreachable_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.unreachable_nodes(t.wbs, t.task)
+
+
+def wbs_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ws.wbs_cycles(load_tables(spark, base_dir).wbs)
+
+
+def wbs_shape_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.wbs_shape_stats(t.wbs, t.task)
+
+
+def wbs_rollup_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.wbs_rollup_dates(t.wbs, tk.current_tasks(t.task))
+
+
+def wbs_rollup_float(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.wbs_rollup_float(t.wbs, tk.with_float_days(tk.current_tasks(t.task), t.calendar))
+
+
+def org_unit_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ws.org_unit_hierarchy(load_tables(spark, base_dir).org_unit)
+
+
+def org_rollup_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.org_rollup_report(t.org_unit, site_map_of(t), report_of(spark, t))
