@@ -18,7 +18,8 @@ from gantry.plans import snapshots as sn
 from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
 from gantry.session import run_dir
-from gantry.sources.tables import ScheduleTables, load_tables, write_table
+from gantry.sources.tables import ScheduleTables, load_tables, table_path, write_table
+from gantry.streaming import tasks as stream
 
 # Default parameters of the parameterised jobs.
 DEFAULT_SUBSET_PROJECTS = (7000000001, 7100000001, 7100000004)
@@ -251,3 +252,46 @@ def org_unit_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 def org_rollup_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return ws.org_rollup_report(t.org_unit, site_map_of(t), report_of(spark, t))
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _task_source(base_dir: str) -> str:
+    return table_path(base_dir, "task")
+
+
+def task_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.task_stream_latest(spark, _task_source(base_dir), run_dir(spark, "task_stream_latest"))
+
+
+def hourly_update_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.hourly_update_counts(spark, _task_source(base_dir), run_dir(spark, "hourly_update_counts"))
+
+
+def streaming_project_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.streaming_project_progress(spark, _task_source(base_dir), run_dir(spark, "streaming_project_progress"))
+
+
+def negative_float_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return stream.negative_float_alerts(spark, _task_source(base_dir), t.calendar, run_dir(spark, "negative_float_alerts"))
+
+
+def milestone_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.milestone_change_stream(spark, _task_source(base_dir), run_dir(spark, "milestone_change_stream"))
+
+
+def project_update_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.project_update_sessions(spark, _task_source(base_dir), run_dir(spark, "project_update_sessions"))
+
+
+def streaming_site_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return stream.streaming_site_report(
+        spark, _task_source(base_dir), t.wbs, t.calendar, site_map_of(t), run_dir(spark, "streaming_site_report")
+    )
+
+
+def late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.late_update_audit(spark, _task_source(base_dir), run_dir(spark, "late_update_audit"))

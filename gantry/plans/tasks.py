@@ -154,3 +154,104 @@ def forecast_drift(task: DataFrame, code: str = "Z90000") -> DataFrame:
         "versions",
         "changes",
     )
+
+
+def is_milestone_code(task_code, rules: MilestoneRules = DEFAULT_RULES):
+    """Milestone rows: the fixed milestone codes and every code with the revision prefix."""
+    return task_code.isin(list(rules.milestone_codes)) | task_code.startswith(rules.revision_prefix)
+
+
+def milestone_changes(task: DataFrame, rules: MilestoneRules = DEFAULT_RULES) -> DataFrame:
+    """Every milestone version whose planned finish differs from the task's preceding version.
+
+    Versions of a task are ordered by extraction time and exact repeats count once;
+    a task's first version gives no row. NULL differs from a date."""
+    versions = distinct_versions(task.filter(is_milestone_code(F.col("task_code"), rules)))
+    w = Window.partitionBy("task_code_1").orderBy("update_date")
+    prev = F.lag("target_end_date").over(w)
+    marked = versions.select(
+        "task_code_1",
+        "project_code",
+        "task_code",
+        "update_date",
+        prev.alias("old_end"),
+        F.col("target_end_date").alias("new_end"),
+        (F.row_number().over(w) > 1).alias("_later"),
+    )
+    changed = marked.filter(F.col("_later") & ~F.col("old_end").eqNullSafe(F.col("new_end")))
+    return changed.select(
+        "task_code_1",
+        "project_code",
+        "task_code",
+        "update_date",
+        "old_end",
+        "new_end",
+        days_between(F.col("new_end"), F.col("old_end")).alias("shift_days"),
+    )
+
+
+def negative_float_alert_rows(task: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Versions whose float in days turns negative: below 0 while the preceding version of
+    the task was 0 or more or NULL; a first version alerts when it is already below 0."""
+    versions = with_float_days(distinct_versions(task), calendar)
+    w = Window.partitionBy("task_code_1").orderBy("update_date")
+    marked = versions.withColumn("_prev", F.lag("float_days").over(w)).withColumn(
+        "_first", F.row_number().over(w) == 1
+    )
+    alert = (F.col("float_days") < 0) & (F.col("_first") | F.col("_prev").isNull() | (F.col("_prev") >= 0))
+    return marked.filter(F.coalesce(alert, F.lit(False))).select(
+        "task_code_1", "project_code", "task_code", "update_date", "float_days"
+    )
+
+
+def hour_start(ts):
+    """Start of the UTC hour holding ``ts`` (epoch arithmetic, so the session time zone does not matter)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+def hourly_update_counts(task: DataFrame) -> DataFrame:
+    """Per project and UTC hour of extraction: rows (repeats included) and distinct task ids."""
+    rows = task.withColumn("window_start", hour_start(F.col("update_date")))
+    agg = rows.groupBy("project_code", "window_start").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("task_code_1").alias("distinct_tasks")
+    )
+    return agg.select(
+        "project_code",
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "rows",
+        "distinct_tasks",
+    )
+
+
+def update_sessions(task: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per project, extracts grouped into sessions separated by more than ``gap_minutes``.
+
+    Sessions are first found within each (project, UTC day), so a project holding a
+    large share of all rows is spread over many tasks; the per-day sessions, a much
+    smaller table, are then stitched across day boundaries."""
+    gap = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros(F.col("update_date"))
+    day = F.floor(F.unix_seconds(F.col("update_date")) / F.lit(86400))
+    rows = task.select("project_code", F.col("update_date"), micros.alias("_us"), day.alias("_day"))
+    w = Window.partitionBy("project_code", "_day").orderBy("_us")
+    opened = F.when(F.col("_us") - F.lag("_us").over(w) <= gap, 0).otherwise(1)
+    local = (
+        rows.withColumn("_open", opened)
+        .withColumn("_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("project_code", "_day", "_sid")
+        .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n"))
+    )
+    w2 = Window.partitionBy("project_code").orderBy("_s")
+    stitched = (
+        local.withColumn("_open", F.when(F.col("_s") - F.lag("_e").over(w2) <= gap, 0).otherwise(1))
+        .withColumn("_gid", F.sum("_open").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("project_code", "_gid")
+        .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("rows"))
+    )
+    return stitched.select(
+        "project_code",
+        F.timestamp_micros(F.col("_s")).alias("session_start"),
+        F.timestamp_micros(F.col("_e")).alias("session_end"),
+        F.col("rows").cast("bigint").alias("rows"),
+    )
