@@ -9,16 +9,19 @@ checkpoint folder and return a scan of what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gantry.functions.milestones import DEFAULT_RULES, MilestoneRules
 from gantry.plans import report as rp
 from gantry.plans import schedule as sch
 from gantry.plans import sites as st
+from gantry.plans import audits as au
+from gantry.plans import portfolio as pf
 from gantry.plans import snapshots as sn
 from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
 from gantry.session import run_dir
-from gantry.sources.tables import ScheduleTables, load_tables, table_path, write_table
+from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, table_path, write_table
 from gantry.streaming import tasks as stream
 
 # Default parameters of the parameterised jobs.
@@ -295,3 +298,91 @@ def streaming_site_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream.late_update_audit(spark, _task_source(base_dir), run_dir(spark, "late_update_audit"))
+
+
+# --- per-site views of the current schedules -----------------------------------------
+
+
+def _current(spark: SparkSession, base_dir: str):
+    t = load_tables(spark, base_dir)
+    return t, tk.current_tasks(t.task)
+
+
+def month_over_month_task_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.month_over_month_task_changes(cur, t.wbs, site_map_of(t))
+
+
+def baseline_task_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.baseline_task_variance(cur, t.wbs, site_map_of(t))
+
+
+def site_portfolio_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.site_portfolio_summary(tk.with_float_days(cur, t.calendar), t.wbs, site_map_of(t))
+
+
+def overdue_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.overdue_tasks(cur, t.wbs, site_map_of(t))
+
+
+def upcoming_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.upcoming_milestones(cur, t.wbs, site_map_of(t))
+
+
+def snapshot_structure_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return pf.snapshot_structure_diff(sch.wbs_path_index(t.wbs), t.wbs, site_map_of(t))
+
+
+DEFAULT_AS_OF = "2026-01-01 00:00:00"
+
+
+def as_of_site_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The report over the current version of each task as extracted at ``as_of`` (UTC)."""
+    t = load_tables(spark, base_dir)
+    cutoff = F.to_utc_timestamp(F.lit(as_of).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
+    known = tk.current_tasks(t.task.filter(F.col("update_date") <= cutoff))
+    return report_of(spark, t.replace(task=known))
+
+
+# --- audits --------------------------------------------------------------------
+
+
+def task_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write distinct passing task rows to a clean table and failing ones to a quarantine table;
+    return the quarantine."""
+    t = load_tables(spark, base_dir)
+    checked = store(spark, au.task_checks(t.task, t.wbs, t.calendar), "task_checks")
+    clean, quarantine = au.split_valid(checked)
+    store(spark, clean, "task_clean")
+    return store(spark, quarantine, "task_quarantine")
+
+
+def wbs_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write distinct passing WBS rows to a clean node table and failing ones to a quarantine table;
+    return the quarantine."""
+    t = load_tables(spark, base_dir)
+    checked = store(spark, au.wbs_checks(t.wbs), "wbs_checks")
+    clean, quarantine = au.split_valid(checked)
+    store(spark, clean, "wbs_clean")
+    return store(spark, quarantine, "wbs_quarantine")
+
+
+def register_date_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return au.register_date_audit(load_tables(spark, base_dir).register)
+
+
+def exact_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts over the raw extracts as stored (all columns, stored types)."""
+    frames = [
+        au.duplicate_counts(TABLE_FILES[name].removesuffix(".parquet"), spark.read.parquet(table_path(base_dir, name)))
+        for name in TABLE_FILES
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

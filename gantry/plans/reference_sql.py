@@ -527,3 +527,230 @@ SELECT c.site_code, c.site_name, r.wbs_code, c.date, c.lv1_name AS project_name,
        CASE WHEN c.task_code IN ('A00000', 'A90000', 'Z10000', 'Z90000') THEN 'y' ELSE 'n' END AS task_label
 FROM cells c LEFT JOIN roots r ON r.obs_code = c.obs_code AND r.project_code = c.project_code"""
 )
+
+# Projects with a tagged root and the snapshot of that root.
+SNAPSHOTS_CTE = """
+snaps AS (
+  SELECT DISTINCT project_code,
+         CASE WHEN contains(wbs_name, '[Baseline]') THEN 'baseline'
+              WHEN contains(wbs_name, '[전월]') THEN 'previous'
+              WHEN contains(wbs_name, '[당월]') OR contains(wbs_name, '[금월]') THEN 'current' ELSE '' END AS snapshot
+  FROM project_wbs WHERE project_node_flag = 'Y'
+),
+tagged AS (SELECT * FROM snaps WHERE snapshot <> ''),
+sp AS (SELECT DISTINCT site_code, project_code FROM site_map)"""
+
+_SITE_TASKS = "WITH " + SITE_MAP_CTE + "," + CURRENT_TASKS_CTE + "," + SNAPSHOTS_CTE
+
+
+def _paired(first: str, second: str) -> str:
+    return f"""
+ends AS (
+  SELECT sp.site_code, c.task_code,
+         min(c.target_end_date) FILTER (WHERE g.snapshot = '{first}') AS a,
+         min(c.target_end_date) FILTER (WHERE g.snapshot = '{second}') AS b
+  FROM cur c JOIN tagged g ON g.project_code = c.project_code JOIN sp ON sp.project_code = c.project_code
+  WHERE g.snapshot IN ('{first}', '{second}')
+  GROUP BY sp.site_code, c.task_code
+)"""
+
+
+MONTH_OVER_MONTH_TASK_CHANGES_SQL = (
+    _SITE_TASKS
+    + ","
+    + _paired("previous", "current")
+    + """
+SELECT site_code, task_code, a AS prev_end, b AS cur_end, CAST(date_diff('day', a, b) AS INTEGER) AS shift_days
+FROM ends WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b"""
+)
+
+BASELINE_TASK_VARIANCE_SQL = (
+    _SITE_TASKS
+    + ","
+    + _paired("baseline", "current")
+    + """
+SELECT site_code, task_code, a AS baseline_end, b AS current_end, CAST(date_diff('day', a, b) AS INTEGER) AS variance_days
+FROM ends WHERE a IS NOT NULL AND b IS NOT NULL"""
+)
+
+SITE_PORTFOLIO_SUMMARY_SQL = (
+    _SITE_TASKS
+    + ","
+    + CALENDAR_CTE
+    + f""",
+pt AS (
+  SELECT t.project_code, count(*) AS n, count(*) FILTER (WHERE ({_TF}) < 0) AS neg
+  FROM cur t LEFT JOIN cal c ON c.clndr_code = t.clndr_code GROUP BY t.project_code
+)
+SELECT sp.site_code, (SELECT min(site_name) FROM site_map m WHERE m.site_code = sp.site_code) AS site_name,
+       count(*) AS projects,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tagged g WHERE g.project_code = sp.project_code AND g.snapshot = 'baseline')) AS baseline_projects,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tagged g WHERE g.project_code = sp.project_code AND g.snapshot = 'previous')) AS previous_projects,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM tagged g WHERE g.project_code = sp.project_code AND g.snapshot = 'current')) AS current_projects,
+       CAST(coalesce(sum(pt.n), 0) AS BIGINT) AS tasks, CAST(coalesce(sum(pt.neg), 0) AS BIGINT) AS negative_float_tasks
+FROM sp LEFT JOIN pt ON pt.project_code = sp.project_code
+GROUP BY sp.site_code"""
+)
+
+OVERDUE_TASKS_SQL = (
+    _SITE_TASKS
+    + """
+SELECT DISTINCT sp.site_code, c.project_code, c.task_code_1, c.task_code, c.target_end_date,
+       CAST(date_diff('day', c.target_end_date, DATE '2026-07-01') AS INTEGER) AS days_overdue
+FROM cur c JOIN tagged g ON g.project_code = c.project_code AND g.snapshot = 'current'
+JOIN sp ON sp.project_code = c.project_code
+WHERE c.act_end_date IS NULL AND c.target_end_date < DATE '2026-07-01'"""
+)
+
+UPCOMING_MILESTONES_SQL = (
+    _SITE_TASKS
+    + """,
+d AS (
+  SELECT c.*, coalesce(c.target_end_date, c.target_begin_date) AS due_date FROM cur c
+  WHERE c.task_type IN ('TT_Mile', 'TT_FinMile') AND c.act_end_date IS NULL
+)
+SELECT DISTINCT sp.site_code, d.project_code, d.task_code_1, d.task_code, d.due_date,
+       CAST(date_diff('day', DATE '2026-07-01', d.due_date) AS INTEGER) AS days_left
+FROM d JOIN tagged g ON g.project_code = d.project_code AND g.snapshot = 'current'
+JOIN sp ON sp.project_code = d.project_code
+WHERE d.due_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-01' + INTERVAL 90 DAY"""
+)
+
+SNAPSHOT_STRUCTURE_DIFF_SQL = (
+    "WITH RECURSIVE "
+    + WBS_PATHS_CTE
+    + ","
+    + SITE_MAP_CTE
+    + ","
+    + SNAPSHOTS_CTE
+    + """,
+ss AS (SELECT sp.site_code, sp.project_code, g.snapshot FROM sp JOIN tagged g ON g.project_code = sp.project_code
+       WHERE g.snapshot IN ('baseline', 'current')),
+both_sides AS (SELECT site_code FROM ss GROUP BY site_code HAVING count(DISTINCT snapshot) = 2),
+codes AS (SELECT DISTINCT project_code, code FROM wpaths WHERE code IS NOT NULL),
+f AS (
+  SELECT ss.site_code, c.code, bool_or(ss.snapshot = 'baseline') AS b, bool_or(ss.snapshot = 'current') AS cu
+  FROM ss JOIN codes c ON c.project_code = ss.project_code
+  WHERE ss.site_code IN (SELECT site_code FROM both_sides)
+  GROUP BY ss.site_code, c.code
+)
+SELECT site_code, code, CASE WHEN b THEN 'baseline_only' ELSE 'current_only' END AS side FROM f WHERE b <> cu"""
+)
+
+REGISTER_DATE_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT project_code, add_date, creation_date, update_date FROM project_register),
+i AS (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN creation_date < add_date THEN 'created_before_added' END,
+      CASE WHEN update_date < creation_date THEN 'updated_before_created' END,
+      CASE WHEN update_date IS NULL THEN 'null_update' END], lambda x: x IS NOT NULL)) AS issues
+  FROM r
+)
+SELECT * FROM i WHERE len(issues) > 0"""
+
+TASK_VALIDATION_SQL = (
+    "WITH "
+    + CALENDAR_CTE
+    + f""",
+d AS (
+  SELECT project_code, task_code_1, wbs_code, task_code, task_name, task_type, target_begin_date, target_end_date,
+         act_begin_date, act_end_date, early_end_date, expect_end_date, total_float_hr_count, clndr_code,
+         update_date, count(*) AS copies
+  FROM project_task GROUP BY ALL
+),
+r AS (
+  SELECT d.*, list_sort(list_filter([
+      CASE WHEN d.wbs_code IS NULL THEN 'null_wbs' END,
+      CASE WHEN d.wbs_code IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM project_wbs w WHERE w.project_code = d.project_code AND w.wbs_code = d.wbs_code) THEN 'unknown_wbs' END,
+      CASE WHEN d.target_begin_date IS NULL OR d.target_end_date IS NULL THEN 'null_target_date' END,
+      CASE WHEN d.target_end_date < d.target_begin_date THEN 'end_before_begin' END,
+      CASE WHEN d.act_begin_date IS NOT NULL AND ({_ACT_BEGIN.replace('t.act_begin_date', 'd.act_begin_date')}) IS NULL
+           THEN 'bad_act_begin' END,
+      CASE WHEN d.act_end_date IS NOT NULL AND d.act_begin_date IS NULL THEN 'finish_without_start' END,
+      CASE WHEN d.total_float_hr_count IS NULL OR isnan(d.total_float_hr_count)
+                OR abs(d.total_float_hr_count) > 100000 THEN 'bad_float' END,
+      CASE WHEN d.clndr_code NOT IN (SELECT clndr_code FROM cal WHERE clndr_code IS NOT NULL) OR d.clndr_code IS NULL
+           THEN 'unknown_calendar' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM d
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+)
+
+
+def _dup(name: str, first: str) -> str:
+    return f"""SELECT '{name}' AS table_name, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows,
+       count(DISTINCT {first}) AS distinct_keys
+FROM {name}"""
+
+
+# First stored column of each raw table.
+_FIRST_COLUMNS = {
+    "project_wbs": "project_code",
+    "project_task": "project_code",
+    "work_calendar": "clndr_code",
+    "org_unit": "obs_code",
+    "org_project": "obs_code",
+    "site_master": "site_code",
+    "project_register": "project_code",
+}
+
+EXACT_DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(_dup(n, c) for n, c in _FIRST_COLUMNS.items())
+
+MILESTONE_CHANGES_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (task_code_1, update_date) * FROM project_task
+  WHERE task_code IN ('A00000', 'A90000', 'Z10000', 'Z90000') OR starts_with(task_code, 'A90')
+), s AS (
+  SELECT *, lag(target_end_date) OVER (PARTITION BY task_code_1 ORDER BY update_date) AS old_end,
+         row_number() OVER (PARTITION BY task_code_1 ORDER BY update_date) AS k
+  FROM v
+)
+SELECT task_code_1, project_code, task_code, update_date, old_end, target_end_date AS new_end,
+       CAST(date_diff('day', old_end, target_end_date) AS INTEGER) AS shift_days
+FROM s WHERE k > 1 AND old_end IS DISTINCT FROM target_end_date"""
+
+NEGATIVE_FLOAT_ALERTS_SQL = (
+    "WITH "
+    + CALENDAR_CTE
+    + f""",
+v AS (SELECT DISTINCT ON (task_code_1, update_date) * FROM project_task),
+f AS (SELECT t.*, {_TF} AS float_days FROM v t LEFT JOIN cal c ON c.clndr_code = t.clndr_code),
+s AS (
+  SELECT *, lag(float_days) OVER (PARTITION BY task_code_1 ORDER BY update_date) AS prev,
+         row_number() OVER (PARTITION BY task_code_1 ORDER BY update_date) AS k
+  FROM f
+)
+SELECT task_code_1, project_code, task_code, update_date, float_days FROM s
+WHERE float_days < 0 AND (k = 1 OR prev IS NULL OR prev >= 0)"""
+)
+
+HOURLY_UPDATE_COUNTS_SQL = """
+WITH h AS (SELECT *, to_timestamp(floor(epoch(update_date) / 3600) * 3600) AS window_start FROM project_task)
+SELECT project_code, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS rows,
+       count(DISTINCT task_code_1) AS distinct_tasks
+FROM h GROUP BY project_code, window_start"""
+
+PROJECT_UPDATE_SESSIONS_SQL = """
+WITH o AS (
+  SELECT project_code, update_date,
+         CASE WHEN epoch_us(update_date) - lag(epoch_us(update_date)) OVER w <= 1800000000 THEN 0 ELSE 1 END AS opened
+  FROM project_task WINDOW w AS (PARTITION BY project_code ORDER BY update_date)
+), g AS (
+  SELECT *, sum(opened) OVER (PARTITION BY project_code ORDER BY update_date RANGE UNBOUNDED PRECEDING) AS sid FROM o
+)
+SELECT project_code, min(update_date) AS session_start, max(update_date) AS session_end, count(*) AS rows
+FROM g GROUP BY project_code, sid"""
+
+AS_OF_SITE_REPORT_SQL = SITE_REPORT_SQL.replace(
+    "FROM project_task t\n  JOIN wpaths p",
+    "FROM (SELECT * FROM project_task WHERE update_date <= TIMESTAMPTZ '2026-01-01 00:00:00+00'\n"
+    "        QUALIFY row_number() OVER (PARTITION BY task_code_1 ORDER BY update_date DESC) = 1) t\n  JOIN wpaths p",
+)
+
+STREAMING_SITE_REPORT_SQL = SITE_REPORT_SQL.replace(
+    "FROM project_task t\n  JOIN wpaths p",
+    "FROM (SELECT * FROM project_task\n"
+    "        QUALIFY row_number() OVER (PARTITION BY task_code_1 ORDER BY update_date DESC) = 1) t\n  JOIN wpaths p",
+)

@@ -238,14 +238,14 @@ def update_sessions(task: DataFrame, gap_minutes: int = 30) -> DataFrame:
     opened = F.when(F.col("_us") - F.lag("_us").over(w) <= gap, 0).otherwise(1)
     local = (
         rows.withColumn("_open", opened)
-        .withColumn("_sid", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_sid", F.sum("_open").over(w.rangeBetween(Window.unboundedPreceding, 0)))
         .groupBy("project_code", "_day", "_sid")
         .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n"))
     )
     w2 = Window.partitionBy("project_code").orderBy("_s")
     stitched = (
         local.withColumn("_open", F.when(F.col("_s") - F.lag("_e").over(w2) <= gap, 0).otherwise(1))
-        .withColumn("_gid", F.sum("_open").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_gid", F.sum("_open").over(w2.rangeBetween(Window.unboundedPreceding, 0)))
         .groupBy("project_code", "_gid")
         .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("rows"))
     )

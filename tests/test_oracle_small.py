@@ -39,6 +39,22 @@ CASES = [
     ("schedule_code_search", jobs.schedule_code_search, ref.SCHEDULE_CODE_SEARCH_SQL),
     ("project_hierarchy_subset", jobs.project_hierarchy_subset, ref.PROJECT_HIERARCHY_SUBSET_SQL),
     ("milestone_detail_view", jobs.milestone_detail_view, ref.MILESTONE_DETAIL_VIEW_SQL),
+    ("month_over_month_task_changes", jobs.month_over_month_task_changes, ref.MONTH_OVER_MONTH_TASK_CHANGES_SQL),
+    ("baseline_task_variance", jobs.baseline_task_variance, ref.BASELINE_TASK_VARIANCE_SQL),
+    ("site_portfolio_summary", jobs.site_portfolio_summary, ref.SITE_PORTFOLIO_SUMMARY_SQL),
+    ("overdue_tasks", jobs.overdue_tasks, ref.OVERDUE_TASKS_SQL),
+    ("upcoming_milestones", jobs.upcoming_milestones, ref.UPCOMING_MILESTONES_SQL),
+    ("snapshot_structure_diff", jobs.snapshot_structure_diff, ref.SNAPSHOT_STRUCTURE_DIFF_SQL),
+    ("register_date_audit", jobs.register_date_audit, ref.REGISTER_DATE_AUDIT_SQL),
+    ("task_validation", jobs.task_validation, ref.TASK_VALIDATION_SQL),
+    ("exact_duplicate_audit", jobs.exact_duplicate_audit, ref.EXACT_DUPLICATE_AUDIT_SQL),
+    ("milestone_change_stream", jobs.milestone_change_stream, ref.MILESTONE_CHANGES_SQL),
+    ("negative_float_alerts", jobs.negative_float_alerts, ref.NEGATIVE_FLOAT_ALERTS_SQL),
+    ("hourly_update_counts", jobs.hourly_update_counts, ref.HOURLY_UPDATE_COUNTS_SQL),
+    ("project_update_sessions", jobs.project_update_sessions, ref.PROJECT_UPDATE_SESSIONS_SQL),
+    ("as_of_site_report", jobs.as_of_site_report, ref.AS_OF_SITE_REPORT_SQL),
+    ("streaming_site_report", jobs.streaming_site_report, ref.STREAMING_SITE_REPORT_SQL),
+    ("task_stream_latest", jobs.task_stream_latest, ref.TASK_LATEST_VERSION_SQL),
 ]
 
 
