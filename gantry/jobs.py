@@ -16,6 +16,8 @@ from gantry.plans import report as rp
 from gantry.plans import schedule as sch
 from gantry.plans import sites as st
 from gantry.plans import audits as au
+from gantry.plans import estimates as es
+from gantry.plans import models as md
 from gantry.plans import portfolio as pf
 from gantry.plans import snapshots as sn
 from gantry.plans import structure as ws
@@ -386,3 +388,116 @@ def exact_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- tables kept up to date in place ----------------------------------------------
+
+MERGE_START = "2026-01-01 00:00:00"
+MERGE_END = "2026-07-01 00:00:00"
+REFRESH_CUTOFF = "2026-04-01 00:00:00"
+
+
+def _utc(spark: SparkSession, text: str):
+    return F.to_utc_timestamp(F.lit(text).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
+
+
+def _epoch(text: str) -> int:
+    import datetime as dt
+
+    return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def task_upsert_merge(
+    spark: SparkSession, base_dir: str, start: str = MERGE_START, end: str = MERGE_END, batches: int = 10
+) -> DataFrame:
+    """Load tasks extracted before ``start``, then merge ``batches`` change batches cut at equal
+    extraction-time intervals up to ``end`` (later rows join the last batch), in time order."""
+    t = load_tables(spark, base_dir)
+    table = run_dir(spark, "current_tasks_merged")
+    first, last = _epoch(start), _epoch(end)
+    step = (last - first) / batches
+    ts = F.unix_seconds(F.col("update_date"))
+    stream.merge_current(spark, table, t.task.filter(ts < first))
+    for k in range(batches):
+        lo = first + k * step
+        cond = ts >= F.lit(lo)
+        if k < batches - 1:
+            cond = cond & (ts < F.lit(first + (k + 1) * step))
+        stream.merge_current(spark, table, t.task.filter(cond))
+    return spark.read.parquet(table).select(*t.task.columns)
+
+
+def hierarchy_incremental_refresh(spark: SparkSession, base_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Store the hierarchy built from tasks extracted before ``cutoff``, then rebuild only the
+    projects that received later task rows and rewrite just their buckets."""
+    t = load_tables(spark, base_dir)
+    table = run_dir(spark, "schedule_hierarchy_buckets")
+    ts = F.unix_seconds(F.col("update_date"))
+    old = t.task.filter(ts < _epoch(cutoff))
+    arrived = t.task.filter(ts >= _epoch(cutoff))
+    sch.store_hierarchy_buckets(spark, table, sch.schedule_hierarchy(t.wbs, old, t.calendar))
+    sch.refresh_projects(spark, table, t.wbs, t.task, t.calendar, arrived.select("project_code").distinct())
+    return spark.read.parquet(table).select(*[name for name, _ in sch.hierarchy_columns()])
+
+
+# --- estimates and samples ---------------------------------------------------------
+
+
+def approx_distinct_task_codes_per_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return es.approx_distinct_task_codes_per_site(t.task, site_map_of(t))
+
+
+def approx_float_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return es.approx_float_quantiles(tk.with_float_days(cur, t.calendar))
+
+
+def approx_slip_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return es.approx_slip_quantiles(site_report(spark, base_dir))
+
+
+def frequent_task_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return es.frequent_task_codes(load_tables(spark, base_dir).task)
+
+
+def stratified_task_sample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    _, cur = _current(spark, base_dir)
+    return es.stratified_task_sample(cur, seed)
+
+
+def float_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return es.float_outliers(tk.with_float_days(cur, t.calendar))
+
+
+def similar_task_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, cur = _current(spark, base_dir)
+    return es.similar_task_names(cur)
+
+
+# --- models --------------------------------------------------------------------------
+
+
+def slip_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    hierarchy = stored_hierarchy(spark, t)
+    site_map = site_map_of(t)
+    matrix = rp.site_milestone_matrix(hierarchy, site_map)
+    report = rp.report_from_matrix(matrix)
+    names = site_map.select("site_name", "project_code").distinct()
+    per_project = t.task.groupBy("project_code").agg(F.count(F.lit(1)).alias("_tasks"))
+    counts = names.join(per_project, "project_code", "left").groupBy("site_name").agg(
+        F.countDistinct("project_code").alias("projects"), F.sum("_tasks").alias("tasks")
+    )
+    return md.slip_risk_model(md.slip_features(matrix, counts), report)
+
+
+def task_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return md.task_duration_model(md.duration_rows(cur, sch.calendar_hours(t.calendar)))
+
+
+def task_name_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, cur = _current(spark, base_dir)
+    return md.task_name_topics(cur)

@@ -55,6 +55,8 @@ CASES = [
     ("as_of_site_report", jobs.as_of_site_report, ref.AS_OF_SITE_REPORT_SQL),
     ("streaming_site_report", jobs.streaming_site_report, ref.STREAMING_SITE_REPORT_SQL),
     ("task_stream_latest", jobs.task_stream_latest, ref.TASK_LATEST_VERSION_SQL),
+    ("task_upsert_merge", jobs.task_upsert_merge, ref.TASK_LATEST_VERSION_SQL),
+    ("hierarchy_incremental_refresh", jobs.hierarchy_incremental_refresh, ref.SCHEDULE_HIERARCHY_SQL),
 ]
 
 
