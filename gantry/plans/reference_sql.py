@@ -430,9 +430,9 @@ WITH v AS (
   FROM v
 )
 SELECT task_code_1, max(project_code) AS project_code,
-       arg_min(target_end_date, update_date) AS first_forecast,
-       arg_max(target_end_date, update_date) AS last_forecast,
-       CAST(date_diff('day', arg_min(target_end_date, update_date), arg_max(target_end_date, update_date)) AS INTEGER)
+       first(target_end_date ORDER BY update_date) AS first_forecast,
+       last(target_end_date ORDER BY update_date) AS last_forecast,
+       CAST(date_diff('day', first(target_end_date ORDER BY update_date), last(target_end_date ORDER BY update_date)) AS INTEGER)
          AS drift_days,
        count(*) AS versions,
        count(*) FILTER (WHERE k > 1 AND prev_end IS DISTINCT FROM target_end_date) AS changes
