@@ -30,6 +30,10 @@ def _on(left: DataFrame, right: DataFrame, scope: list[str], pairs: list[tuple[s
     return cond
 
 
+def _parallelism(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _prefixed(df: DataFrame, scope: list[str]) -> DataFrame:
     return df.select(*[F.col(s).alias(f"_r_{s}") for s in scope], *[c for c in df.columns if c not in scope])
 
@@ -61,7 +65,7 @@ def reach_depths(
         fresh = step.distinct().join(seen, [*scope, "id"], "left_anti")
         frontier = cut_lineage(fresh)
         levels.append(frontier.withColumn("min_lv", F.lit(depth)))
-    return reduce(DataFrame.unionByName, levels)
+    return reduce(DataFrame.unionByName, levels).coalesce(_parallelism(nodes))
 
 
 def ancestor_closure(
@@ -89,7 +93,7 @@ def ancestor_closure(
         )
         frontier = cut_lineage(step)
         out.append(frontier.drop("_seen"))
-    return reduce(DataFrame.unionByName, out).distinct()
+    return reduce(DataFrame.unionByName, out).coalesce(_parallelism(nodes)).distinct()
 
 
 def endless_chains(nodes: DataFrame, *, scope: list[str], node_id: str, parent: str) -> DataFrame:

@@ -82,7 +82,9 @@ def expand_paths(
         levels.append(level)
         depth += 1
 
-    out = reduce(DataFrame.unionByName, levels)
+    # Each checkpointed level keeps its own partitions; merging them without a shuffle
+    # keeps later stages from running one task per level and partition.
+    out = reduce(DataFrame.unionByName, levels).coalesce(n_parts)
     return out.select(*scoped, "path")
 
 

@@ -118,7 +118,10 @@ def attach_tasks(task: DataFrame, paths: DataFrame, calendar: DataFrame, max_dep
     parents = paths.filter(F.size("path") < max_depth).select(
         F.col("project_code").alias("_p_project"), tip("path")["id"].alias("_p_wbs"), F.col("path").alias("_p_path")
     )
-    tasks = task.join(calendar_hours(calendar), "clndr_code", "left")
+    # Both sides grow with the data and the checkpointed paths carry no size statistics,
+    # so a sort-merge join is asked for instead of letting a file-size estimate of the
+    # compressed task table trigger a broadcast of it.
+    tasks = task.join(calendar_hours(calendar), "clndr_code", "left").hint("merge")
     joined = tasks.join(
         parents,
         (tasks["project_code"] == parents["_p_project"]) & (tasks["wbs_code"] == parents["_p_wbs"]),
