@@ -23,6 +23,7 @@ from gantry.functions.floats import float_days
 from gantry.functions.text import join_codes
 from gantry.operators.hierarchy import at_level, expand_paths, tip
 from gantry.operators.materialize import broadcast_if_small
+from gantry.operators.upsert import BUCKET, hash_bucket, replace_in_buckets, write_buckets
 
 MAX_DEPTH = 9
 
@@ -260,15 +261,11 @@ HIERARCHY_BUCKETS = 64
 
 
 def _project_bucket(c):
-    from gantry.operators.upsert import hash_bucket
-
     return hash_bucket(c.cast("string"), HIERARCHY_BUCKETS)
 
 
 def store_hierarchy_buckets(spark, table: str, hierarchy: DataFrame) -> None:
     """Write a hierarchy partitioned by project bucket, so projects can be refreshed in place."""
-    from gantry.operators.upsert import BUCKET, write_buckets
-
     write_buckets(hierarchy.withColumn(BUCKET, _project_bucket(F.col("project_code"))), table)
 
 
@@ -277,8 +274,6 @@ def refresh_projects(
 ) -> None:
     """Rebuild the hierarchy of the ``changed`` projects (column ``project_code``) from the full
     inputs and rewrite only the buckets holding them; other projects' rows are copied as stored."""
-    from gantry.operators.upsert import BUCKET, replace_in_buckets
-
     keys = changed.select(F.col("project_code").cast("bigint").alias("project_code")).distinct()
     rebuilt = schedule_hierarchy(
         wbs.join(keys, "project_code", "left_semi"), task.join(keys, "project_code", "left_semi"), calendar
