@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantry.operators.materialize import cut_lineage
+from gantry.operators.materialize import broadcast_if_small, cut_lineage
 
 
 def _on(left: DataFrame, right: DataFrame, scope: list[str], pairs: list[tuple[str, str]]) -> Column:
@@ -59,7 +59,7 @@ def reach_depths(
     while not frontier.isEmpty():
         depth += 1
         seen = reduce(DataFrame.unionByName, [lv.drop("min_lv") for lv in levels])
-        step = frontier.join(edges, _on(frontier, edges, scope, [("id", "parent")]), "inner").select(
+        step = broadcast_if_small(frontier).join(edges, _on(frontier, edges, scope, [("id", "parent")]), "inner").select(
             *[frontier[s] for s in scope], edges["child"].alias("id")
         )
         fresh = step.distinct().join(seen, [*scope, "id"], "left_anti")
@@ -84,7 +84,7 @@ def ancestor_closure(
     )
     out = [frontier.drop("_seen")]
     while not frontier.isEmpty():
-        step = frontier.join(edges, _on(frontier, edges, scope, [("ancestor", "child")]), "inner")
+        step = broadcast_if_small(frontier).join(edges, _on(frontier, edges, scope, [("ancestor", "child")]), "inner")
         step = step.filter(~F.array_contains(frontier["_seen"], edges["parent"])).select(
             *[frontier[s] for s in scope],
             frontier["node"],

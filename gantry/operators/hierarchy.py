@@ -8,10 +8,12 @@ the path as an array of structs. Each frontier is cut from its lineage with a
 checkpoint, so level ``k`` costs one join instead of ``k - 1``, and the loop stops
 as soon as a frontier is empty.
 
-The node table is hash-partitioned by ``(scope, parent)`` once and checkpointed,
-so every level shuffles only the (usually much smaller) frontier. Join keys
-always include the node's parent id, never the scope alone, so a scope holding a
-large share of all rows spreads over many tasks.
+Each level joins the frontier to the node table on ``(scope, parent)``. A
+frontier shown by a row count to be small is broadcast, so the node table is
+only scanned; a larger one is shuffled with the node table, and adaptive
+execution splits a parent holding a large share of all children over several
+tasks. Join keys always include the node's parent id, never the scope alone, so
+a scope holding a large share of all rows spreads over many tasks.
 
 Repeated input rows multiply paths. With ``cut_cycles=False`` a parent cycle is
 walked again and again until ``max_depth``; with ``cut_cycles=True`` a link back to
@@ -25,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantry.operators.materialize import cut_lineage
+from gantry.operators.materialize import broadcast_if_small, cut_lineage
 
 
 def expand_paths(
@@ -63,14 +65,13 @@ def expand_paths(
         node,
     )
     n_parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    children = cut_lineage(children.repartition(n_parts, *child_scope, "_parent"))
 
     levels = [level]
     depth = 1
     while (max_depth is None or depth < max_depth) and not level.isEmpty():
         cond = [level[s] == children[c] for s, c in zip(scope, child_scope)]
         cond.append(level["_tip"] == children["_parent"])
-        joined = level.join(children, cond, "inner")
+        joined = broadcast_if_small(level).join(children, cond, "inner")
         if cut_cycles:
             joined = joined.filter(~F.exists("path", lambda x: x[node_id] == F.col("_node")[node_id]))
         nxt = joined.select(
