@@ -100,3 +100,34 @@ def milestone_type(task_code: Column, rules: MilestoneRules = DEFAULT_RULES) ->
 def is_revision_candidate(task_code: Column, task_type: Column, rules: MilestoneRules = DEFAULT_RULES) -> Column:
     """Finish milestones whose code starts with the revision prefix."""
     return task_code.startswith(rules.revision_prefix) & (task_type == rules.revision_task_type)
+
+
+def revision_type(task_label: Column) -> Column:
+    """On latest-revision rows: 'revised_end' unless the code is a fixed milestone (then NULL)."""
+    return F.when(task_label == "n", F.lit("revised_end"))
+
+
+def cell_key(milestone: Column, snapshot: Column) -> Column:
+    """'<milestone>_<snapshot>'; a NULL part is skipped."""
+    return F.concat_ws("_", milestone, snapshot)
+
+
+def milestone_date(milestone: Column, snapshot: Column, rules: MilestoneRules = DEFAULT_RULES) -> Column:
+    """The planned date a listed cell takes (start for contract start, else finish); NULL otherwise."""
+    out = None
+    for m, s, date_col in rules.cells:
+        hit = (milestone == m) & (snapshot == s)
+        out = F.when(hit, F.col(date_col)) if out is None else out.when(hit, F.col(date_col))
+    return out
+
+
+def contract_start(cells_prefix: str = "contract_start") -> Column:
+    """Baseline contract start, else this month's, else last month's."""
+    return F.coalesce(
+        F.col(f"{cells_prefix}_baseline"), F.col(f"{cells_prefix}_current"), F.col(f"{cells_prefix}_previous")
+    )
+
+
+def contract_end() -> Column:
+    """This month's revised contract end, else the baseline's original end."""
+    return F.coalesce(F.col("revised_end_current"), F.col("original_end_baseline"))

@@ -85,8 +85,12 @@ def expand_paths(
 
     # Each checkpointed level keeps its own partitions; merging them without a shuffle
     # keeps later stages from running one task per level and partition.
-    out = reduce(DataFrame.unionByName, levels).coalesce(n_parts)
-    return out.select(*scoped, "path")
+    return stack_levels(levels).coalesce(n_parts).select(*scoped, "path")
+
+
+def stack_levels(levels: list[DataFrame]) -> DataFrame:
+    """Stack per-level tables by column name, keeping repeats."""
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _path_schema(nodes: DataFrame, scope: list[str], node_id: str, payload: list[str]):

@@ -84,6 +84,26 @@ def wbs_nodes(wbs: DataFrame) -> DataFrame:
     )
 
 
+def task_nodes(task: DataFrame) -> DataFrame:
+    """Task rows in node shape: id ``task_code_1``, parent ``wbs_code``, path piece ``task_code``.
+    A task is never a root and never a parent."""
+    return task.select(
+        F.col("project_code"),
+        F.col("task_code_1").alias("id"),
+        F.col("wbs_code").alias("parent"),
+        F.col("task_code").alias("code"),
+        F.col("task_name").alias("name"),
+        F.lit(False).alias("is_root"),
+    )
+
+
+def unify_nodes(wbs_node_rows: DataFrame, task_node_rows: DataFrame) -> DataFrame:
+    """WBS and task nodes in one table, with a flag telling them apart; repeats stay."""
+    return wbs_node_rows.withColumn("is_task", F.lit(False)).unionByName(
+        task_node_rows.withColumn("is_task", F.lit(True))
+    )
+
+
 def wbs_paths(wbs: DataFrame, max_depth: int = MAX_DEPTH, cut_cycles: bool = False) -> DataFrame:
     """Root-to-node WBS paths: ``project_code, path`` with path nodes ``(id, code, name, parent)``."""
     nodes = wbs_nodes(wbs)
@@ -99,7 +119,8 @@ def wbs_paths(wbs: DataFrame, max_depth: int = MAX_DEPTH, cut_cycles: bool = Fal
     )
 
 
-def _level_columns(path: Column, max_depth: int) -> list[Column]:
+def level_columns(path: Column, max_depth: int = MAX_DEPTH) -> list[Column]:
+    """``lvK_id`` and ``lvK_name`` for K = 1 .. max_depth from a path; NULL beyond its length."""
     cols = []
     for k in range(1, max_depth + 1):
         node = at_level(path, k)
@@ -108,12 +129,22 @@ def _level_columns(path: Column, max_depth: int) -> list[Column]:
     return cols
 
 
+def nodes_at_depth(paths: DataFrame, depth: int) -> DataFrame:
+    """Paths of exactly ``depth`` nodes from a root."""
+    return paths.filter(F.size("path") == depth)
+
+
 def calendar_hours(calendar: DataFrame) -> DataFrame:
     """One row per calendar code with its hours per working day, broadcast behind a row-count check."""
     cal = calendar.groupBy("clndr_code").agg(F.max("day_hr_count").alias("day_hr_count"))
     return broadcast_if_small(cal)
 
 
+def attach_day_hours(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``day_hr_count`` by the row's own ``clndr_code``; NULL for an unknown calendar."""
+    return df.join(calendar_hours(calendar), "clndr_code", "left")
+
+
 def attach_tasks(task: DataFrame, paths: DataFrame, calendar: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Task rows of the hierarchy: each task joined to every WBS path ending at its parent node."""
     parents = paths.filter(F.size("path") < max_depth).select(
@@ -122,7 +153,7 @@ def attach_tasks(task: DataFrame, paths: DataFrame, calendar: DataFrame, max_dep
     # Both sides grow with the data and the checkpointed paths carry no size statistics,
     # so a sort-merge join is asked for instead of letting a file-size estimate of the
     # compressed task table trigger a broadcast of it.
-    tasks = task.join(calendar_hours(calendar), "clndr_code", "left").hint("merge")
+    tasks = attach_day_hours(task, calendar).hint("merge")
     joined = tasks.join(
         parents,
         (tasks["project_code"] == parents["_p_project"]) & (tasks["wbs_code"] == parents["_p_wbs"]),
@@ -149,7 +180,7 @@ def attach_tasks(task: DataFrame, paths: DataFrame, calendar: DataFrame, max_dep
         text_to_date(F.col("act_begin_date")).alias("act_begin_date"),
         F.col("act_end_date"),
         F.col("total_float_hr_count").alias("total_float"),
-        *_level_columns(path, max_depth),
+        *level_columns(path, max_depth),
         F.col("task_code"),
         F.col("task_type"),
         F.col("early_end_date"),
@@ -179,7 +210,7 @@ def wbs_rows(paths: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         _null("date").alias("act_begin_date"),
         _null("date").alias("act_end_date"),
         F.lit(0.0).alias("total_float"),
-        *_level_columns(F.col("path"), max_depth),
+        *level_columns(F.col("path"), max_depth),
         _null("string").alias("task_code"),
         _null("string").alias("task_type"),
         _null("date").alias("early_end_date"),

@@ -46,6 +46,32 @@ def key_normalization(org_project: DataFrame) -> DataFrame:
     return links.withColumn("valid", F.col("obs_key").isNotNull() & F.col("project_key").isNotNull())
 
 
+def child_org_units(units: DataFrame) -> DataFrame:
+    """Units that have a parent (top-level division units are not sites)."""
+    return units.filter(F.col("upper_obs_code").isNotNull())
+
+
+def named_sites(site: DataFrame) -> DataFrame:
+    """Sites with a name; a nameless site cannot appear in the report."""
+    return site.filter(F.col("site_name").isNotNull()).select("site_code", "site_name")
+
+
+def org_projects(units: DataFrame, links: DataFrame) -> DataFrame:
+    """Units paired with the projects the bridge links them to, by normalised unit key."""
+    pairs = links.select(F.col("obs_key").alias("obs_code"), F.col("project_key").alias("project_code"))
+    return units.select("obs_code", "site_key").join(pairs, "obs_code", "inner")
+
+
+def attach_site(df: DataFrame, sites: DataFrame) -> DataFrame:
+    """Match the cleaned unit name to a site code exactly; unmatched rows go."""
+    return df.join(sites, F.col("site_key") == F.col("site_code"), "inner")
+
+
+def registered_projects(df: DataFrame, register: DataFrame) -> DataFrame:
+    """Keep rows whose project is in the register (a semi-join: the register adds no rows)."""
+    return df.join(register.select("project_code"), "project_code", "left_semi")
+
+
 def site_project_map(
     org_unit: DataFrame, org_project: DataFrame, site: DataFrame, register: DataFrame, suffix: str = "-1"
 ) -> DataFrame:
@@ -54,17 +80,9 @@ def site_project_map(
     A unit counts when it has a parent; its cleaned name must equal a site code
     exactly; the site must have a name; the project must be registered.
     """
-    units = normalized_units(org_unit, suffix).filter(F.col("upper_obs_code").isNotNull())
-    links = normalized_links(org_project).select(
-        F.col("obs_key").alias("obs_code"), F.col("project_key").alias("project_code")
-    )
-    sites = site.filter(F.col("site_name").isNotNull()).select("site_code", "site_name")
-    registered = register.select("project_code")
-    pairs = (
-        units.select("obs_code", "site_key")
-        .join(links, "obs_code", "inner")
-        .join(sites, F.col("site_key") == F.col("site_code"), "inner")
-        .join(registered, "project_code", "left_semi")
+    units = child_org_units(normalized_units(org_unit, suffix))
+    pairs = registered_projects(
+        attach_site(org_projects(units, normalized_links(org_project)), named_sites(site)), register
     )
     return pairs.select(
         F.col("obs_code"), F.col("project_code"), F.col("site_code"), F.col("site_name")

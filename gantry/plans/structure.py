@@ -14,7 +14,7 @@ from gantry.functions.keys import normalize_key_of
 from gantry.functions.text import join_codes
 from gantry.operators.graph import ancestor_closure, cycle_members, endless_chains, reach_depths
 from gantry.operators.hierarchy import expand_paths, tip
-from gantry.plans.schedule import MAX_DEPTH, wbs_nodes, wbs_paths
+from gantry.plans.schedule import MAX_DEPTH, task_nodes, unify_nodes, wbs_nodes, wbs_paths
 
 SCOPE = ["project_code"]
 
@@ -81,11 +81,8 @@ def unreachable_nodes(wbs: DataFrame, task: DataFrame) -> DataFrame:
     'null_parent', 'missing_parent', 'cycle' or 'ancestor_unreachable'."""
     g = _wbs_graph(wbs)
     reached = node_depths(wbs, task).select("project_code", "id", "is_task")
-    wbs_all = g.select("project_code", "id", "parent", F.lit(False).alias("is_task")).distinct()
-    task_all = task.select(
-        "project_code", F.col("task_code_1").alias("id"), F.col("wbs_code").alias("parent"), F.lit(True).alias("is_task")
-    ).distinct()
-    lost = wbs_all.unionByName(task_all).join(reached, ["project_code", "id", "is_task"], "left_anti")
+    everything = unify_nodes(wbs_nodes(wbs), task_nodes(task)).select("project_code", "id", "parent", "is_task").distinct()
+    lost = everything.join(reached, ["project_code", "id", "is_task"], "left_anti")
     ids = g.select(F.col("project_code").alias("_p"), F.col("id").alias("_pid")).distinct()
     endless = endless_chains(g, scope=SCOPE, node_id="id", parent="parent").select(
         F.col("project_code").alias("_ep"), F.col("id").alias("_eid"), F.lit(True).alias("_endless")

@@ -259,3 +259,22 @@ def test_shared_site_name_gives_one_row(spark):
         [(1, 1, "S1", "Same"), (2, 1, "S2", "Same")], "obs_code bigint, project_code bigint, site_code string, site_name string"
     )
     assert rp.site_report(hierarchy, site_map).count() == 1
+
+
+def test_lookup_joins(spark, bridge):
+    from gantry.operators.lookups import attach_calendar_code, attach_task_attributes, attach_wbs_attributes
+
+    wbs, task, cal = bridge
+    rows = spark.createDataFrame([("1", "101"), ("1", "11"), ("2", "101")], "project_code string, id string")
+    got = {(r["project_code"], r["id"]): r["task_code"] for r in attach_task_attributes(rows, task).collect()}
+    assert got == {("1", "101"): "T1", ("1", "11"): None, ("2", "101"): None}
+    got = {(r["project_code"], r["id"]): r["prj_code"] for r in attach_wbs_attributes(rows, wbs).collect()}
+    assert got == {("1", "101"): None, ("1", "11"): "CIV", ("2", "101"): None}
+    got = {(r["project_code"], r["id"]): r["clndr_code"] for r in attach_calendar_code(rows, task).collect()}
+    assert got == {("1", "101"): 1, ("1", "11"): None, ("2", "101"): 1}
+
+
+def test_nodes_at_depth(spark, bridge):
+    wbs, _, _ = bridge
+    paths = sch.wbs_paths(wbs)
+    assert sorted(r["path"][-1]["id"] for r in sch.nodes_at_depth(paths, 2).collect()) == [11, 13]
