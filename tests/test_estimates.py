@@ -8,7 +8,7 @@ import math
 import pytest
 
 from gantry import jobs
-from gantry.plans import reference_sql as ref
+from gantry.plans import duckdb_sql as ref
 from tests.conftest import data_dir, duck
 
 FOLDER = "sf0.01"

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from gantry import jobs
-from gantry.plans import reference_sql as ref
+from gantry.plans import duckdb_sql as ref
 from tests.conftest import assert_same_rows, data_dir, duck
 from tests.test_graph_bruteforce import load, simple_paths
 

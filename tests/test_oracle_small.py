@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gantry import jobs
-from gantry.plans import reference_sql as ref
+from gantry.plans import duckdb_sql as ref
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -62,6 +62,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(ansi_spark, folder, name, job, sql):
+def test_query_matches_duckdb_statement(ansi_spark, folder, name, job, sql):
     path = data_dir(folder)
     assert_same_rows(job(ansi_spark, path), duck(path), sql)
