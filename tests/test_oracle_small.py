@@ -56,6 +56,7 @@ CASES = [
     ("streaming_site_report", jobs.streaming_site_report, ref.STREAMING_SITE_REPORT_SQL),
     ("task_stream_latest", jobs.task_stream_latest, ref.TASK_LATEST_VERSION_SQL),
     ("task_upsert_merge", jobs.task_upsert_merge, ref.TASK_LATEST_VERSION_SQL),
+    ("streaming_project_progress", jobs.streaming_project_progress, ref.PROJECT_PROGRESS_SQL),
     ("hierarchy_incremental_refresh", jobs.hierarchy_incremental_refresh, ref.SCHEDULE_HIERARCHY_SQL),
 ]
 
