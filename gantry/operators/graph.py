@@ -56,14 +56,16 @@ def reach_depths(
     frontier = cut_lineage(nodes.filter(is_root).select(*scope, F.col(node_id).alias("id")).distinct())
     levels = [frontier.withColumn("min_lv", F.lit(1))]
     depth = 1
-    while not frontier.isEmpty():
+    size = frontier.count()
+    while size > 0:
         depth += 1
         seen = reduce(DataFrame.unionByName, [lv.drop("min_lv") for lv in levels])
-        step = broadcast_if_small(frontier).join(edges, _on(frontier, edges, scope, [("id", "parent")]), "inner").select(
+        step = broadcast_if_small(frontier, rows=size).join(edges, _on(frontier, edges, scope, [("id", "parent")]), "inner").select(
             *[frontier[s] for s in scope], edges["child"].alias("id")
         )
         fresh = step.distinct().join(seen, [*scope, "id"], "left_anti")
         frontier = cut_lineage(fresh)
+        size = frontier.count()
         levels.append(frontier.withColumn("min_lv", F.lit(depth)))
     return reduce(DataFrame.unionByName, levels).coalesce(_parallelism(nodes))
 
@@ -83,8 +85,9 @@ def ancestor_closure(
         starts.select(*scope, "node", F.col("node").alias("ancestor"), F.array(F.col("node")).alias("_seen"))
     )
     out = [frontier.drop("_seen")]
-    while not frontier.isEmpty():
-        step = broadcast_if_small(frontier).join(edges, _on(frontier, edges, scope, [("ancestor", "child")]), "inner")
+    size = frontier.count()
+    while size > 0:
+        step = broadcast_if_small(frontier, rows=size).join(edges, _on(frontier, edges, scope, [("ancestor", "child")]), "inner")
         step = step.filter(~F.array_contains(frontier["_seen"], edges["parent"])).select(
             *[frontier[s] for s in scope],
             frontier["node"],
@@ -92,6 +95,7 @@ def ancestor_closure(
             F.concat(frontier["_seen"], F.array(edges["parent"])).alias("_seen"),
         )
         frontier = cut_lineage(step)
+        size = frontier.count()
         out.append(frontier.drop("_seen"))
     return reduce(DataFrame.unionByName, out).coalesce(_parallelism(nodes)).distinct()
 

@@ -68,10 +68,11 @@ def expand_paths(
 
     levels = [level]
     depth = 1
-    while (max_depth is None or depth < max_depth) and not level.isEmpty():
+    size = level.count()
+    while (max_depth is None or depth < max_depth) and size > 0:
         cond = [level[s] == children[c] for s, c in zip(scope, child_scope)]
         cond.append(level["_tip"] == children["_parent"])
-        joined = broadcast_if_small(level).join(children, cond, "inner")
+        joined = broadcast_if_small(level, rows=size).join(children, cond, "inner")
         if cut_cycles:
             joined = joined.filter(~F.exists("path", lambda x: x[node_id] == F.col("_node")[node_id]))
         nxt = joined.select(
@@ -80,6 +81,7 @@ def expand_paths(
             children["_node"][node_id].alias("_tip"),
         )
         level = cut_lineage(nxt)
+        size = level.count()
         levels.append(level)
         depth += 1
 

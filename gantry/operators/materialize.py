@@ -26,10 +26,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned unhinted and Spark plans a shuffle join.
+    ``rows`` passes a count already known. Beyond the bound the frame is returned
+    unhinted and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.limit(max_rows + 1).count() if rows is None else rows
     return F.broadcast(df) if n <= max_rows else df
