@@ -22,6 +22,7 @@ from gantry.plans import sites as st
 from gantry.plans import snapshots as sn
 from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
+from gantry.operators.versions import versions_before
 from gantry.session import run_dir
 from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, table_path, write_table
 from gantry.streaming import tasks as stream
@@ -347,7 +348,7 @@ def as_of_site_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
     """The report over the current version of each task as extracted at ``as_of`` (UTC)."""
     t = load_tables(spark, base_dir)
     cutoff = F.to_utc_timestamp(F.lit(as_of).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
-    known = tk.current_tasks(t.task.filter(F.col("update_date") <= cutoff))
+    known = tk.current_tasks(versions_before(t.task, cutoff))
     return report_of(spark, t.replace(task=known))
 
 

@@ -67,8 +67,8 @@ def hierarchy_columns(max_depth: int = MAX_DEPTH) -> list[tuple[str, object]]:
     ]
 
 
-def root_nodes(wbs: DataFrame) -> Column:
-    """Roots are WBS rows flagged exactly 'Y'."""
+def root_nodes() -> Column:
+    """Roots are WBS rows flagged exactly 'Y', whatever their parent."""
     return F.col("project_node_flag") == F.lit("Y")
 
 
@@ -80,7 +80,7 @@ def wbs_nodes(wbs: DataFrame) -> DataFrame:
         F.col("upper_wbs_code").alias("parent"),
         F.col("wbs_short_name").alias("code"),
         F.col("wbs_name").alias("name"),
-        (F.col("project_node_flag") == F.lit("Y")).alias("is_root"),
+        root_nodes().alias("is_root"),
     )
 
 

@@ -170,13 +170,6 @@ def subtree_pairs(wbs: DataFrame) -> DataFrame:
     ).select("project_code", F.col("ancestor").alias("wbs_code"), F.col("node").alias("member"))
 
 
-def _reachable_wbs(wbs: DataFrame) -> DataFrame:
-    g = _wbs_graph(wbs)
-    return reach_depths(g, scope=SCOPE, node_id="id", parent="parent", is_root=F.col("is_root")).select(
-        "project_code", F.col("id").alias("wbs_code")
-    )
-
-
 def wbs_rollup_dates(wbs: DataFrame, current: DataFrame) -> DataFrame:
     """Per reachable WBS node: tasks in its subtree, earliest planned start, latest planned finish.
 
