@@ -164,3 +164,16 @@ def test_task_name_topics_cover_named_tasks(spark):
     ).fetchall()[0][0]
     assert len(out) == named
     assert all(0 <= r["topic"] < 8 and 0.0 <= r["topic_weight"] <= 1.0 and r["top_words"] for r in out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_task_validation_splits_every_distinct_row_once(spark, folder):
+    from gantry.plans import audits as au
+
+    t = jobs.load_tables(spark, data_dir(folder))
+    clean, quarantine = au.split_valid(au.task_checks(t.task, t.wbs, t.calendar))
+    distinct = t.task.distinct().count()
+    assert clean.count() == clean.distinct().count()
+    assert clean.count() + quarantine.count() == distinct
+    assert clean.join(quarantine.drop("copies", "reasons"), t.task.columns, "inner").count() == 0
+    assert quarantine.agg({"copies": "sum"}).first()[0] + clean.count() <= t.task.count()
