@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.llm import bpe, packing, shards, token_files
+from gantry.llm import bpe, licences, line_rules, packing, shards, token_files, url_templates
 from gantry.llm.tokens import tokenizer_file
 from gantry.session import run_dir
 
@@ -55,3 +55,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    judged = line_rules.judge_documents(table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "verdict.*").drop("cleaned")
+
+
+#: Verdicts given beforehand: a host with its subdomains, and the start of the path.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    judged = url_templates.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in all documents, with their family."""
+    return licences.find_licences(table(spark, folder, "documents"), licences.fit_licence_model(spark))
