@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.llm import bpe, licences, line_rules, packing, shards, token_files, url_templates
+from gantry.llm import bpe, licences, line_rules, packing, shards, token_files, toxicity, url_templates
 from gantry.llm.tokens import tokenizer_file
 from gantry.session import run_dir
 
@@ -82,3 +82,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements in all documents, with their family."""
     return licences.find_licences(table(spark, folder, "documents"), licences.fit_licence_model(spark))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labelled ones is held out of the fit."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
