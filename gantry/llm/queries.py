@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.llm import bpe, licences, line_rules, packing, shards, token_files, toxicity, url_templates
+from gantry.llm import bpe, licences, line_rules, near_copies, packing, shards, token_files, toxicity, url_templates, vector_copies
 from gantry.llm.tokens import tokenizer_file
 from gantry.session import run_dir
 
@@ -92,3 +92,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, named by its smallest doc_id."""
+    classes = near_copies.near_copy_classes(table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def vector_copies_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding at cosine 0.95."""
+    return vector_copies.vector_copies(table(spark, folder, "embeddings"))
