@@ -6,9 +6,10 @@ the points below the shingle's count belong to the document. Each signature slot
 earliest point, so two slots agree with the probability of the bags' weighted Jaccard
 similarity. Bands of slots give candidates, and the true overlap of the bags decides.
 
-Documents that share a band are not paired with each other. They are compared with a few
-hubs of the band first; only documents still outside the band's main component meet the
-rest, and only where the triangle inequality leaves a link possible.
+Documents that share a band are not paired with each other. They are compared with the
+band's smallest document first, which settles most bands. Where one still holds several
+components, the documents outside its main component are compared with all others, block
+by block, and only links leave a block.
 """
 
 from __future__ import annotations
@@ -28,7 +29,11 @@ from gantry.session import run_dir
 SHINGLE_WORDS = 5
 BANDS, BAND_SLOTS = 24, 5  # a pair at 0.8 shares no band once in 14,000 times
 SLOTS = BANDS * BAND_SLOTS
-HUBS = 8
+
+#: Members of a band compared in one go.
+BLOCK_ROWS = 512
+#: Shared elements counted at a time.
+ELEMENTS = 8192
 
 #: Words signed at a time.
 SLICE_WORDS = 400_000
@@ -154,6 +159,65 @@ def _open_bands(members: DataFrame, links: DataFrame) -> DataFrame:
     return cut_lineage(named.join(spread.select("band"), "band"))
 
 
+def overlaps(bags: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of each bag in ``rows`` with each in ``columns`` (places in ``bags``)."""
+    sizes = np.array([len(b) for b in bags])
+    _, element, times = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    shared = times[element] > 1
+    owner, element = owner[shared], np.unique(element[shared], return_inverse=True)[1]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    for start in range(0, int(element[-1]) + 1 if len(element) else 0, ELEMENTS):
+        a, b = np.searchsorted(element, [start, start + ELEMENTS])
+        has = np.zeros((len(bags), ELEMENTS), np.float32)
+        has[owner[a:b], element[a:b] - start] = 1
+        common += has[rows] @ has[columns].T
+    return common / (sizes[rows][:, None] + sizes[columns] - common)
+
+
+def _remaining_links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Links between the components of each band, as ``a, b``.
+
+    A band's documents are dealt into blocks. Every block of documents outside the main
+    component meets every block of the band in a cell of its own.
+    """
+    counts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    bands = counts.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    blocks, outer = F.ceil(F.col("all") / BLOCK_ROWS), F.ceil((F.col("all") - F.col("most")) / BLOCK_ROWS)
+    dealt = members.select("band", "key", "component").join(bands, "band").withColumns({
+        "blocks": blocks, "outer": outer, "outside": F.col("component") != F.col("main"),
+    }).withColumns({"column": F.pmod(F.xxhash64("key"), "blocks"), "row": F.pmod(F.xxhash64("key"), "outer")})
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1), lambda i: F.struct(i.alias("i"), F.col("column").alias("j")))
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda j: F.struct(F.col("row").alias("i"), j.alias("j")))
+    cells = dealt.withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(down, across)).otherwise(down)))
+    groups = max(1, members.count() // (2 * BLOCK_ROWS))
+    cells = cells.select(
+        "key", "component", F.xxhash64("band", "cell.i", "cell.j").alias("cell"),
+        (F.col("outside") & (F.col("row") == F.col("cell.i"))).alias("in_row"), (F.col("column") == F.col("cell.j")).alias("in_column"),
+    ).withColumn("group", F.pmod("cell", F.lit(groups)))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("cell")
+        cell, key, component = (group.column(c).to_numpy() for c in ("cell", "key", "component"))
+        in_row, in_column = (group.column(c).to_numpy() for c in ("in_row", "in_column"))
+        every = [np.frombuffer(b, "<u4") for b in group.column("bag").to_pylist()]
+        found = [np.empty((0, 2), np.int64)]
+        cuts = [0, *(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
+        for start, end in zip(cuts, cuts[1:]):
+            rows, columns = np.flatnonzero(in_row[start:end]), np.flatnonzero(in_column[start:end])
+            if len(rows) and len(columns):
+                near = overlaps(every[start:end], rows, columns) >= least - 1e-6
+                near &= component[start:end][rows][:, None] != component[start:end][columns]
+                a, b = np.nonzero(near)
+                found.append(np.column_stack([key[start + rows[a]], key[start + columns[b]]]))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return cut_lineage(cells.join(bags, "key").groupBy("group").applyInArrow(compare, "a long, b long").distinct())
+
+
 def near_copy_classes(docs: DataFrame, *, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``class_id`` of every row: the smallest key among the documents connected by
     links of similarity ``least`` or more.
@@ -179,29 +243,7 @@ def near_copy_classes(docs: DataFrame, *, least: float = 0.8, key: str = "doc_id
     near = lambda pairs: pairs.filter(F.col("similarity") >= least).select("a", "b")
     links = near(to_hub)
 
-    left = _open_bands(members, links)
-    hubs = left.groupBy("band", F.pmod(F.xxhash64("key"), F.lit(HUBS))).agg(F.max(F.struct("key", "component")).alias("_h"))
-    hubs = hubs.select("band", F.col("_h.key").alias("a"), F.col("_h.component").alias("_c"))
-    more = left.join(hubs, "band").filter(F.col("component") != F.col("_c")).select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
-    links = links.union(near(_compared(more, bags)))
-
-    left = _open_bands(left, links)
-    far = to_hub.select(F.col("a").alias("hub"), F.col("b").alias("key"), (1 - F.col("similarity")).alias("far"))
-    bands = exact.select(F.col("first").alias("key"), "bands").dropDuplicates(["key"])
-    rest = cut_lineage(left.join(far, ["hub", "key"], "left").fillna(0.0, ["far"]).join(bands, "key"))
-    main = rest.groupBy("band", "component").count().groupBy("band").agg(F.max_by("component", "count").alias("main"))
-    rest = rest.join(main, "band")
-    outside = rest.filter("component <> main").select(*[F.col(c).alias(f"_{c}") for c in ("band", "key", "component", "far", "bands")])
-    at = F.array_position("bands", F.col("band")).cast("int") - 1
-    open_pair = (
-        (F.col("band") == F.col("_band"))
-        & (F.col("component") != F.col("_component"))
-        & ((F.col("component") == F.col("main")) | (F.col("key") < F.col("_key")))
-        & (F.abs(F.col("far") - F.col("_far")) <= 1 - least + 1e-9)
-        & ~F.arrays_overlap(F.slice("bands", F.lit(1), at), F.slice("_bands", F.lit(1), at))  # once for each pair
-    )
-    last = rest.join(outside, open_pair).select(F.least("key", "_key").alias("a"), F.greatest("key", "_key").alias("b"))
-    links = links.union(near(_compared(last, bags)))
+    links = links.union(_remaining_links(_open_bands(members, links), bags, least))
 
     # Rows that share a key link the bags they have.
     same_key = sketches.filter("print is not null and key is not null").select("key", "print").join(exact.select("print", "first"), "print")
