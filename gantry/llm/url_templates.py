@@ -49,25 +49,33 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*fits, F.lit(None).cast("struct<verdict:string,rule:string>"))
 
 
+def _telling(counts: DataFrame, scope: list[str], significance: float) -> DataFrame:
+    """Segments whose share of blocked URLs differs clearly from that of all their siblings."""
+    own = counts.groupBy(*scope, "segment").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    parents = own.groupBy(*scope).agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
+    share = F.col("all_k") / F.greatest("all_n", F.lit(1))
+    clear = F.abs(F.col("k") - F.col("n") * share) > significance * F.sqrt(F.col("n") * share * (1 - share) + 1)
+    return own.join(parents, scope).filter(clear).select(*scope, "segment")
+
+
 def path_templates(shapes: DataFrame, significance: float = 2.0) -> DataFrame:
-    """Add ``template`` to rows of ``host, shape, labelled, blocked``, one tree level at a time."""
+    """Add ``template`` to rows of ``host, shape, labelled, blocked``, one tree level at a time.
+
+    A segment keeps its name if it tells blocked URLs apart on its host or over all hosts.
+    """
     segments = F.split(F.substring(F.col("shape"), 2, 1 << 30), "/", DEPTH + 1)
     rows = cut_lineage(shapes.withColumns({"_segments": segments, "template": F.lit("")}))
     for depth in range(DEPTH + 1):
-        rows = rows.withColumn("_segment", F.get("_segments", F.lit(depth)))
-        counts = rows.groupBy("host", "template", "_segment").agg(F.sum("labelled").alias("_n"), F.sum("blocked").alias("_k"))
-        parents = counts.groupBy("host", "template").agg(F.sum("_n").alias("_all_n"), F.sum("_k").alias("_all_k"))
-        share = F.col("_all_k") / F.greatest("_all_n", F.lit(1))
-        spread = F.sqrt(F.col("_n") * share * (1 - share) + 1)
-        own = F.abs(F.col("_k") - F.col("_n") * share) > significance * spread
-        step = F.when(F.col("_segment").isNull(), "").when(own, F.concat(F.lit("/"), "_segment")).otherwise("/*")
-        nodes = counts.join(parents, ["host", "template"]).select(
-            F.col("host").alias("_h"), F.col("template").alias("_t"), F.col("_segment").alias("_s"), step.alias("_step")
-        )
-        same = (F.col("host") == F.col("_h")) & (F.col("template") == F.col("_t")) & F.col("_segment").eqNullSafe(F.col("_s"))
-        rows = rows.join(nodes, same).withColumn("template", F.concat("template", "_step")).drop("_h", "_t", "_s", "_step")
-        rows = cut_lineage(rows)  # each level reads the last one twice
-    return rows.drop("_segments", "_segment")
+        rows = rows.withColumn("segment", F.coalesce(F.concat(F.lit("/"), F.get("_segments", F.lit(depth))), F.lit("")))
+        counts = rows.groupBy("host", "template", "segment").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+        here = _telling(counts, ["host", "template"], significance).withColumn("_here", F.lit(True))
+        anywhere = _telling(counts, ["template"], significance).withColumn("_anywhere", F.lit(True))
+        rows = rows.join(here, ["host", "template", "segment"], "left").join(anywhere, ["template", "segment"], "left")
+        named = F.coalesce("_here", "_anywhere", F.col("segment") == "")
+        step = F.when(named, F.col("segment")).otherwise("/*")
+        # Each level reads the last one several times.
+        rows = cut_lineage(rows.withColumn("template", F.concat("template", step)).drop("_here", "_anywhere", "segment"))
+    return rows.drop("_segments")
 
 
 def judge_urls(
