@@ -4,7 +4,7 @@ from gantry.functions.dates import days_between, text_to_date
 from gantry.functions.floats import float_days
 from gantry.functions.keys import key_from_number, key_from_text, normalize_key
 from gantry.functions.milestones import DEFAULT_RULES, MilestoneRules, snapshot_class
-from gantry.functions.text import clean_site_code, join_codes, path_code
+from gantry.functions.text import clean_site_code, join_codes
 
 __all__ = [
     "DEFAULT_RULES",
@@ -16,7 +16,6 @@ __all__ = [
     "key_from_number",
     "key_from_text",
     "normalize_key",
-    "path_code",
     "snapshot_class",
     "text_to_date",
 ]

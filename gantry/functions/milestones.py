@@ -59,10 +59,6 @@ class MilestoneRules:
     cells: tuple[tuple[str, str, str], ...] = DEFAULT_CELLS
     excluded_sites: tuple[str, ...] = ()
 
-    @property
-    def cell_names(self) -> list[str]:
-        return [f"{m}_{s}" for m, s, _ in self.cells]
-
 
 DEFAULT_RULES = MilestoneRules()
 

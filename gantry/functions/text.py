@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def path_code(parent: Column, code: Column, sep: str = ".") -> Column:
-    """Extend a dotted path code by one node; NULL when either part is NULL."""
-    return F.concat(parent, F.lit(sep), code)
-
-
 def join_codes(codes: Column, sep: str = ".") -> Column:
     """Join an array of codes root to node with ``sep``; NULL if any element is NULL."""
     return F.when(F.exists(codes, lambda x: x.isNull()), F.lit(None).cast("string")).otherwise(

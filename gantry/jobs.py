@@ -300,7 +300,8 @@ def streaming_site_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream.late_update_audit(spark, _task_source(base_dir), run_dir(spark, "late_update_audit"))
+    """Task versions stored after much later ones, with the watermark they missed."""
+    return tk.late_versions(spark.read.parquet(_task_source(base_dir)))
 
 
 # --- per-site views of the current schedules -----------------------------------------
@@ -347,8 +348,7 @@ DEFAULT_AS_OF = "2026-01-01 00:00:00"
 def as_of_site_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The report over the current version of each task as extracted at ``as_of`` (UTC)."""
     t = load_tables(spark, base_dir)
-    cutoff = F.to_utc_timestamp(F.lit(as_of).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
-    known = tk.current_tasks(versions_before(t.task, cutoff))
+    known = tk.current_tasks(versions_before(t.task, F.timestamp_seconds(F.lit(_epoch(as_of)))))
     return report_of(spark, t.replace(task=known))
 
 
@@ -398,10 +398,6 @@ MERGE_END = "2026-07-01 00:00:00"
 REFRESH_CUTOFF = "2026-04-01 00:00:00"
 
 
-def _utc(spark: SparkSession, text: str):
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp"), spark.conf.get("spark.sql.session.timeZone"))
-
-
 def _epoch(text: str) -> int:
     import datetime as dt
 
@@ -487,8 +483,10 @@ def slip_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     matrix = rp.site_milestone_matrix(hierarchy, site_map)
     report = rp.report_from_matrix(matrix)
     names = site_map.select("site_name", "project_code").distinct()
-    per_project = t.task.groupBy("project_code").agg(F.count(F.lit(1)).alias("_tasks"))
-    counts = names.join(per_project, "project_code", "left").groupBy("site_name").agg(
+    # Only what was known before this month's snapshots.
+    earlier = sn.project_snapshots(t.wbs).filter(F.col("snapshot").isin("baseline", "previous")).select("project_code").distinct()
+    per_project = tk.current_tasks(t.task).groupBy("project_code").agg(F.count(F.lit(1)).alias("_tasks"))
+    counts = names.join(earlier, "project_code").join(per_project, "project_code", "left").groupBy("site_name").agg(
         F.countDistinct("project_code").alias("projects"), F.sum("_tasks").alias("tasks")
     )
     return md.slip_risk_model(md.slip_features(matrix, counts), report)

@@ -1,16 +1,12 @@
-"""Lineage cuts and size-checked broadcasts."""
+"""Lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gantry.session import shared_dir
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and store it as a reliable checkpoint in the shared folder.
@@ -24,13 +20,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist(blocking=False)
     return out
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows`` rows.
-
-    ``rows`` passes a count already known. Beyond the bound the frame is returned
-    unhinted and Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df

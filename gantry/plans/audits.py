@@ -47,20 +47,23 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+#: Longest WBS name that passes, in characters.
+MAX_NAME_LENGTH = 1000
+
+
 def wbs_checks(wbs: DataFrame) -> DataFrame:
-    """Distinct WBS rows with copies and failing rules: NULL short name, NULL or unknown parent
-    on a non-root, parent equal to itself, flag other than 'Y'/'N', blank-padded name."""
+    """Distinct WBS rows with copies and failing rules: NULL short name, flag other than 'Y'/'N',
+    NULL or unknown parent on a row not flagged 'Y', white space around the name, overlong name."""
     rows = wbs.groupBy(*wbs.columns).agg(F.count(F.lit(1)).alias("copies"))
     ids = wbs.select(F.col("project_code").alias("_p"), F.col("wbs_code").alias("_id")).distinct()
     joined = rows.join(ids, (rows["project_code"] == ids["_p"]) & (rows["upper_wbs_code"] == ids["_id"]), "left")
-    root = F.col("project_node_flag") == "Y"
+    flag = F.coalesce("project_node_flag", F.lit(""))
     reasons = _reasons(
         (F.col("wbs_short_name").isNull(), "null_short_name"),
-        (~F.coalesce(root, F.lit(False)) & F.col("upper_wbs_code").isNull(), "null_parent"),
-        (~F.coalesce(root, F.lit(False)) & F.col("upper_wbs_code").isNotNull() & F.col("_id").isNull(), "unknown_parent"),
-        (F.col("upper_wbs_code") == F.col("wbs_code"), "self_parent"),
-        (~F.coalesce(F.col("project_node_flag").isin("Y", "N"), F.lit(False)), "bad_flag"),
-        (F.col("wbs_name") != F.trim(F.col("wbs_name")), "padded_name"),
+        (~flag.isin("Y", "N"), "bad_flag"),
+        ((flag != "Y") & F.col("_id").isNull(), "missing_parent"),
+        (F.col("wbs_name").rlike(r"(?U)^\s|\s$"), "padded_name"),
+        (F.length("wbs_name") > MAX_NAME_LENGTH, "long_name"),
     )
     return joined.select(*wbs.columns, "copies", reasons.alias("reasons"))
 

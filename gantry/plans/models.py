@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantry.functions.dates import days_between, text_to_date
@@ -99,7 +99,7 @@ def task_duration_model(rows: DataFrame) -> DataFrame:
         "actual_days",
         *_filled(F.col("planned_days"), "planned"),
         *_filled(F.col("day_hr_count"), "day_hours"),
-        *_filled(F.when(F.abs(F.col("total_float_hr_count")) < 1e6, F.col("total_float_hr_count")), "float_hours"),
+        *_filled(F.col("total_float_hr_count"), "float_hours"),
     ).withColumn("in_test", held_out(F.col("task_code_1")))
     numeric = ["planned", "planned_missing", "day_hours", "day_hours_missing", "float_hours", "float_hours_missing"]
     pipeline = Pipeline(
@@ -116,29 +116,18 @@ def task_duration_model(rows: DataFrame) -> DataFrame:
     return test.select("task_code_1", F.col("actual_days").cast("int").alias("actual_days"), F.col("prediction").alias("predicted_days"))
 
 
-def task_name_topics(current: DataFrame, topics: int = 8, vocabulary: int = 2000, seed: int = 3) -> DataFrame:
+def task_name_topics(current: DataFrame, topics: int = 8, features: int = 1 << 14, seed: int = 3) -> DataFrame:
     """Latent topics of task names (LDA over word counts of whole names): per task its most
-    likely topic, that topic's weight and the topic's leading words."""
+    likely topic, that topic's weight and the topic's most frequent words.
+
+    Words are hashed into ``features`` columns, so every word counts, however rare."""
     docs = current.select("project_code", "task_code_1", "task_name", name_tokens(F.col("task_name")).alias("words"))
-    docs = docs.filter(F.size("words") > 0)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, minDF=2.0)
-    vec_model = vectorizer.fit(docs)
-    counted = vec_model.transform(docs)
-    lda = LDA(k=topics, maxIter=20, seed=seed, featuresCol="counts", optimizer="online")
-    model = lda.fit(counted)
-    mix = vector_to_array(F.col("topicDistribution"))
-    scored = model.transform(counted).withColumn("_mix", mix)
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=features).transform(docs.filter(F.size("words") > 0))
+    model = LDA(k=topics, maxIter=20, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
+    scored = model.transform(counted).withColumn("_mix", vector_to_array(F.col("topicDistribution")))
     best = F.array_position(F.col("_mix"), F.array_max(F.col("_mix"))) - 1
-    vocab = vec_model.vocabulary
-    terms = model.describeTopics(5).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1)).alias("top_words"),
-    )
-    out = scored.select(
-        "project_code",
-        "task_code_1",
-        "task_name",
-        best.cast("int").alias("topic"),
-        F.array_max("_mix").alias("topic_weight"),
-    )
-    return out.join(F.broadcast(terms), "topic", "left")
+    named = scored.select("project_code", "task_code_1", "task_name", "words", best.cast("int").alias("topic"), F.array_max("_mix").alias("topic_weight"))
+    uses = named.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    ranked = uses.withColumn("_n", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("count"), "word"))).filter("_n <= 5")
+    leading = ranked.groupBy("topic").agg(F.transform(F.array_sort(F.collect_list(F.struct("_n", "word"))), lambda x: x["word"]).alias("top_words"))
+    return named.drop("words").join(F.broadcast(leading), "topic", "left")  # one row for each topic

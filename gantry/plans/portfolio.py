@@ -26,7 +26,9 @@ def site_projects(site_map: DataFrame) -> DataFrame:
 def snapshot_tasks(current: DataFrame, wbs: DataFrame, site_map: DataFrame, snapshots: list[str]) -> DataFrame:
     """Current tasks of projects whose snapshot is one of ``snapshots``, with their site codes."""
     snaps = project_snapshots(wbs).filter(F.col("snapshot").isin(snapshots))
-    return current.join(snaps, "project_code", "inner").join(site_projects(site_map), "project_code", "inner")
+    # The tasks are joined once, so that adaptive execution can split a project with very many.
+    projects = snaps.join(site_projects(site_map), "project_code")
+    return current.join(projects, "project_code")
 
 
 def _paired_ends(current, wbs, site_map, first: str, second: str) -> DataFrame:

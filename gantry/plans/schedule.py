@@ -22,7 +22,6 @@ from gantry.functions.dates import text_to_date
 from gantry.functions.floats import float_days
 from gantry.functions.text import join_codes
 from gantry.operators.hierarchy import at_level, expand_paths, tip
-from gantry.operators.materialize import broadcast_if_small
 from gantry.operators.upsert import BUCKET, hash_bucket, replace_in_buckets, write_buckets
 
 MAX_DEPTH = 9
@@ -135,9 +134,9 @@ def nodes_at_depth(paths: DataFrame, depth: int) -> DataFrame:
 
 
 def calendar_hours(calendar: DataFrame) -> DataFrame:
-    """One row per calendar code with its hours per working day, broadcast behind a row-count check."""
+    """One row per calendar code with its hours per working day, broadcast because work calendars are few and don't grow with the tasks."""
     cal = calendar.groupBy("clndr_code").agg(F.max("day_hr_count").alias("day_hr_count"))
-    return broadcast_if_small(cal)
+    return F.broadcast(cal)
 
 
 def attach_day_hours(df: DataFrame, calendar: DataFrame) -> DataFrame:

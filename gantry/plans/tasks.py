@@ -255,3 +255,27 @@ def update_sessions(task: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.timestamp_micros(F.col("_e")).alias("session_end"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def late_versions(stored: DataFrame, delay_seconds: int = 3600, block_rows: int = 10_000) -> DataFrame:
+    """Task versions extracted before the watermark of the rows stored ahead of them.
+
+    ``stored`` is a Parquet scan. Its rows are taken in storage order, in blocks of
+    ``block_rows`` within each file and file after file; a block's watermark is the latest
+    extraction time of all earlier blocks less ``delay_seconds``. Running maxima are taken
+    over blocks within a file, then over files, so no task sees all rows.
+    """
+    rows = stored.select(
+        "task_code_1", "project_code", "update_date", F.col("_metadata.file_path").alias("_file"),
+        F.floor(F.col("_metadata.row_index") / block_rows).alias("block"),
+    )
+    tops = rows.groupBy("_file", "block").agg(F.max("update_date").alias("_top"))
+    earlier = Window.partitionBy("_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = tops.groupBy("_file").agg(F.max("_top").alias("_top")).select("_file", F.max("_top").over(files).alias("_before"))
+    seen = tops.withColumn("_seen", F.max("_top").over(earlier)).join(before, "_file")
+    delay = F.make_interval(secs=F.lit(delay_seconds))
+    marks = seen.select("_file", "block", (F.greatest("_seen", "_before") - delay).alias("watermark"))
+    late = rows.join(marks, ["_file", "block"]).filter(F.col("update_date") < F.col("watermark"))
+    by = F.unix_seconds("watermark") - F.unix_seconds("update_date")
+    return late.select("task_code_1", "project_code", "update_date", "watermark", by.alias("late_by_seconds"), "block")

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from gantry import jobs
+from gantry.plans import audits, tasks
 from gantry.plans import duckdb_sql as ref
 from tests.conftest import assert_same_rows, data_dir, duck
 from tests.test_graph_bruteforce import load, simple_paths
@@ -177,3 +178,45 @@ def test_task_validation_splits_every_distinct_row_once(spark, folder):
     assert clean.count() + quarantine.count() == distinct
     assert clean.join(quarantine.drop("copies", "reasons"), t.task.columns, "inner").count() == 0
     assert quarantine.agg({"copies": "sum"}).first()[0] + clean.count() <= t.task.count()
+
+
+def test_each_wbs_rule_flags_its_row(spark):
+    # Made-up rows, one fault each.
+    rows = {
+        "root": ((1, 10, 99, "R", "root", "Y"), []),
+        "child": ((1, 11, 10, "C", "x" * 1000, "N"), []),
+        "no_parent": ((1, 12, None, "C", "c", "N"), ["missing_parent"]),
+        "other_project": ((2, 13, 10, "C", "c", "N"), ["missing_parent"]),
+        "tab": ((1, 14, 10, "C", "c\t", "N"), ["padded_name"]),
+        "long": ((1, 15, 10, "C", "x" * 1001, "N"), ["long_name"]),
+        "flag": ((1, 16, 10, "C", "c", None), ["bad_flag"]),
+        "short": ((1, 17, 10, None, "c", "N"), ["null_short_name"]),
+        "many": ((1, 18, 5, None, " c", "y"), ["bad_flag", "missing_parent", "null_short_name", "padded_name"]),
+    }
+    schema = "project_code long, wbs_code long, upper_wbs_code long, wbs_short_name string, wbs_name string, project_node_flag string"
+    got = {r.wbs_code: list(r.reasons) for r in audits.wbs_checks(spark.createDataFrame([r for r, _ in rows.values()], schema)).collect()}
+    assert got == {r[1]: reasons for r, reasons in rows.values()}
+
+
+def test_late_versions_equal_a_pass_over_the_file(spark):
+    folder = data_dir("sf0.001")
+    times = pd.read_parquet(f"{folder}/project_task.parquet", columns=["task_code_1", "update_date"])
+    want, seen = [], None
+    for start in range(0, len(times), 500):
+        block = times.iloc[start : start + 500]
+        if seen is not None:
+            want += block.task_code_1[block.update_date < seen - pd.Timedelta(hours=1)].tolist()
+        seen = block.update_date.max() if seen is None else max(seen, block.update_date.max())
+    got = tasks.late_versions(spark.read.parquet(f"{folder}/project_task.parquet"), block_rows=500)
+    assert want and sorted(r.task_code_1 for r in got.collect()) == sorted(want)
+
+
+def test_as_of_report_does_not_depend_on_the_session_time_zone(spark):
+    folder, zone = data_dir("sf0.001"), spark.conf.get("spark.sql.session.timeZone")
+    moment = "2025-10-01 03:00:00"
+    here = sorted(map(str, jobs.as_of_site_report(spark, folder, moment).collect()))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        assert sorted(map(str, jobs.as_of_site_report(spark, folder, moment).collect())) == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
