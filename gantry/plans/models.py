@@ -9,7 +9,7 @@ are reproducible and independent of partitioning.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -54,8 +54,9 @@ def slip_features(matrix: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def slip_risk_model(features: DataFrame, report: DataFrame) -> DataFrame:
-    """Gradient-boosted depth-two trees for 'forecast beyond contract end this month' on the
-    features (shallow trees capture the missing-snapshot patterns a linear model misses);
+    """A forest of shallow trees for 'forecast beyond contract end this month' on the
+    features (shallow trees capture the missing-snapshot patterns a linear model misses, and a
+    forest's average holds up when few sites are labelled);
     returns every labelled site with its risk and whether it was held out."""
     labels = report.filter(F.col("slip_vs_contract_days").isNotNull()).select(
         "site_name", (F.col("slip_vs_contract_days") > 0).cast("double").alias("label")
@@ -65,7 +66,7 @@ def slip_risk_model(features: DataFrame, report: DataFrame) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxDepth=2, maxIter=60, seed=1),
+            RandomForestClassifier(featuresCol="features", labelCol="label", maxDepth=3, numTrees=100, seed=1),
         ]
     )
     train = rows.filter(~F.col("in_test"))
