@@ -103,13 +103,14 @@ def _newton(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 20) ->
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept that give 0.5 at the lowest margin where nearly the most labels come out right.
+    """Slope and intercept that give 0.5 in the middle of the margins where the most labels come out right.
 
     The slope makes the score 0.9 halfway from there to the mean of the toxic side.
     """
     order = np.argsort(-x, kind="stable")
     right = np.cumsum(np.where(y[order] == 1, 1, -1))
-    best = int(np.flatnonzero(right >= right.max() - 0.01 * y.sum())[-1])
+    most = np.flatnonzero(right == right.max())
+    best = int(most[len(most) // 2])
     edge = (x[order][best] + x[order][min(best + 1, len(x) - 1)]) / 2
     above = x[(x > edge) & (y == 1)]
     slope = 2 * np.log(9) / max(0.3, above.mean() - edge if len(above) else 1.0)
@@ -122,29 +123,47 @@ def fit(texts: list[str | None], labels: list[int], landmarks: int = 256, rounds
     if len(set(labels)) < 2:
         rate = float(np.clip(y.mean(), 0.001, 0.999)) if len(y) else 0.001
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0, float(np.log(rate / (1 - rate))))
-    bags = [sorted({w for w in map(letters, set(c)) if len(w) > 2}) for c in chunks_of(pa.array(texts, pa.string())).to_pylist()]
+    # Documents are kept as numbers of distinct words, which take far less memory than the words.
+    place: dict[str, int] = {}
+    members = []
+    for start in range(0, len(texts), 128):
+        for chunks in chunks_of(pa.array(texts[start : start + 128], pa.string())).to_pylist():
+            own = sorted({w for w in map(letters, set(chunks)) if len(w) > 2})
+            members.append(np.array([place.setdefault(w, len(place)) for w in own], np.int32))
+    words = list(place)
+    del place
+
+    # Every fifth document is kept out of the machine and sets its threshold.
+    learn = np.arange(len(members)) % 5 != 0
+    if len(set(y[learn])) < 2 or len(set(y[~learn])) < 2:
+        learn[:] = True
+    seen = np.unique(np.concatenate([m for m, own in zip(members, learn) if own]))
 
     # First evidence of a word: how much likelier its best stem is in toxic documents.
-    counts = [Counter(), Counter()]
-    for bag, label in zip(bags, labels):
-        counts[label].update({w[:n] for w in bag for n in range(3, min(len(w), 12) + 1)})
-    n1, n0 = y.sum(), (1 - y).sum()
-    rate = {s: (k / n1, counts[0][s] / n0) for s, k in counts[1].items() if k > 1}
+    stems = lambda word: (word[:n] for n in range(3, min(len(word), 12) + 1))
+    toxic_uses, clean_uses = Counter(), Counter()
+    for bag, label, own in zip(members, labels, learn):
+        if label and own:
+            toxic_uses.update({s for i in bag for s in stems(words[i])})
+    toxic_uses = Counter({s: k for s, k in toxic_uses.items() if k > 1})
+    for bag, label, own in zip(members, labels, learn):
+        if not label and own:
+            clean_uses.update({s for i in bag for s in stems(words[i]) if s in toxic_uses})
+    n1, n0 = y[learn].sum(), (1 - y[learn]).sum()
+    rate = {s: (k / n1, clean_uses[s] / n0) for s, k in toxic_uses.items()}
     evidence = {s: (p - q) / np.sqrt(p / n1 + q / n0 + 1 / n1**2) for s, (p, q) in rate.items() if p > 3 * q}
-    score = lambda word: max((evidence.get(word[:n], 0.0) for n in range(3, min(len(word), 12) + 1)), default=0.0)
+    score = lambda word: max((evidence.get(s, 0.0) for s in stems(word)), default=0.0)
+    del toxic_uses, clean_uses, rate
 
-    words = sorted({w for bag in bags for w in bag})
-    place = {w: i for i, w in enumerate(words)}
-    members = [np.array([place[w] for w in bag], dtype=int) for bag in bags]
     margin = np.array([score(w) for w in words]) - 2.5
     rng = np.random.default_rng(seed)
     model = None
     for _ in range(rounds):
         # The word that speaks most for toxicity stands for a document; clean ones also give others.
-        witness = np.array([m[np.argmax(margin[m])] if len(m) else -1 for m in members])
+        witness = np.array([m[np.argmax(margin[m])] if len(m) and own else -1 for m, own in zip(members, learn)])
         toxic = np.unique(witness[(y == 1) & (witness >= 0)])
         toxic = toxic[margin[toxic] > 0]
-        clean = np.unique(np.concatenate([witness[(y == 0) & (witness >= 0)], rng.integers(0, len(words), min(len(words), 20_000))]))
+        clean = np.unique(np.concatenate([witness[(y == 0) & (witness >= 0)], rng.choice(seen, min(len(seen), 20_000))]))
         clean = np.setdiff1d(clean, toxic)
         if not len(toxic):
             break
@@ -182,11 +201,11 @@ def fit(texts: list[str | None], labels: list[int], landmarks: int = 256, rounds
         weights[used] = table @ (whiten @ solved[:-1])
         weights[0] = 0
         model = ToxicityModel(weights, float(solved[-1]), 1.0, 0.0)
-        margin = np.concatenate([model.margins(words[a : a + 50_000]) for a in range(0, len(words), 50_000)])
+        margin = np.concatenate([model.margins(words[a : a + 10_000]) for a in range(0, len(words), 10_000)])
     if model is None:
         return fit([], [], landmarks)
     top = np.array([margin[m].max() if len(m) else -2.0 for m in members])
-    return ToxicityModel(model.weights, model.bias, *_calibrate(top, y))
+    return ToxicityModel(model.weights, model.bias, *(_calibrate(top, y) if learn.all() else _calibrate(top[~learn], y[~learn])))
 
 
 def fit_toxicity(labelled: DataFrame, *, max_documents: int = 6_000, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
