@@ -24,23 +24,29 @@ from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
 from gantry.operators.versions import versions_before
 from gantry.session import run_dir
-from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, table_path, write_table
+from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, newest_version, table_path, write_version
 from gantry.streaming import tasks as stream
 
 # Default parameters of the parameterised jobs.
 DEFAULT_SUBSET_PROJECTS = (7000000001, 7100000001, 7100000004)
 DEFAULT_SEARCH_TERM = "A90"
+DEFAULT_EXCLUDED_SITES = ("Halmae Crosslink 통합현장",)
 
 
-def store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new table in the shared folder and return a scan of it."""
-    path = run_dir(spark, name)
-    write_table(df, path)
-    return spark.read.parquet(path)
+def store(spark: SparkSession, df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write ``df`` as a table and return a scan of it.
 
+    With a ``target`` folder it replaces the version that ``newest_version`` finds there; without
+    one it is a new table in the shared folder."""
+    return spark.read.parquet(write_version(df, target or run_dir(spark, name)))
 
-def stored_hierarchy(spark: SparkSession, tables: ScheduleTables) -> DataFrame:
-    return store(spark, sch.schedule_hierarchy(tables.wbs, tables.task, tables.calendar), "schedule_hierarchy")
+
+def fresh_hierarchy(tables: ScheduleTables) -> DataFrame:
+    return sch.schedule_hierarchy(tables.wbs, tables.task, tables.calendar)
+
+
+def stored_hierarchy(spark: SparkSession, tables: ScheduleTables, target: str | None = None) -> DataFrame:
+    return store(spark, fresh_hierarchy(tables), "schedule_hierarchy", target)
 
 
 def site_map_of(tables: ScheduleTables) -> DataFrame:
@@ -50,9 +56,9 @@ def site_map_of(tables: ScheduleTables) -> DataFrame:
 # --- schedule hierarchy ----------------------------------------------------
 
 
-def schedule_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the flattened schedule hierarchy and store it, replacing any previous version."""
-    return stored_hierarchy(spark, load_tables(spark, base_dir))
+def schedule_hierarchy(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the flattened schedule hierarchy and store it, replacing any previous version in ``target``."""
+    return stored_hierarchy(spark, load_tables(spark, base_dir), target)
 
 
 def project_hierarchy_subset(
@@ -68,8 +74,7 @@ def task_type_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schedule_code_search(spark: SparkSession, base_dir: str, term: str = DEFAULT_SEARCH_TERM) -> DataFrame:
-    """Search the stored hierarchy, so the substring filter reaches the Parquet scan."""
-    return sch.search_codes(stored_hierarchy(spark, load_tables(spark, base_dir)), term)
+    return sch.search_codes(fresh_hierarchy(load_tables(spark, base_dir)), term)
 
 
 def level_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,26 +137,52 @@ def report_of(spark: SparkSession, tables: ScheduleTables, rules: MilestoneRules
     return store(spark, rp.site_report(hierarchy, site_map_of(tables), rules), "site_report")
 
 
-def site_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flagship job: store the hierarchy, read it back, and store the site slip report."""
-    return report_of(spark, load_tables(spark, base_dir))
+def fresh_report(tables: ScheduleTables) -> DataFrame:
+    """The report without storing the hierarchy, so only milestone rows leave the task scan."""
+    return rp.site_report(fresh_hierarchy(tables), site_map_of(tables))
+
+
+def site_report(spark: SparkSession, base_dir: str, target: str | None = None, hierarchy: str | None = None) -> DataFrame:
+    """The flagship job: store the hierarchy, read it back, and store the site slip report.
+
+    ``hierarchy`` names the folder of a stored hierarchy to report on instead of building one;
+    the report replaces any previous version in ``target``."""
+    tables = load_tables(spark, base_dir)
+    rows = newest_version(spark, hierarchy) if hierarchy else stored_hierarchy(spark, tables)
+    return store(spark, rp.site_report(rows, site_map_of(tables)), "site_report", target)
 
 
-def site_report_excluding(spark: SparkSession, base_dir: str, names: tuple[str, ...] = ()) -> DataFrame:
+def site_report_excluding(spark: SparkSession, base_dir: str, names: tuple[str, ...] = DEFAULT_EXCLUDED_SITES) -> DataFrame:
+    """The report without the sites of the given names, which must match exactly."""
     rules = MilestoneRules(excluded_sites=tuple(names))
     return report_of(spark, load_tables(spark, base_dir), rules)
 
 
+def project_report_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scheduled project, with the first step at which it drops out of the site report."""
+    t = load_tables(spark, base_dir)
+    site_map = site_map_of(t)
+    in_units = st.org_projects(st.child_org_units(st.normalized_units(t.org_unit)), st.normalized_links(t.org_project))
+    return rp.project_report_status(
+        scheduled=t.wbs.select("project_code").union(t.task.select("project_code")),
+        registered=t.register,
+        in_units=in_units,
+        site_map=site_map,
+        roots=sn.snapshot_classification(t.wbs),
+        cells=rp.site_milestone_cells(fresh_hierarchy(t), site_map),
+    )
+
+
 def top_slipping_sites(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.top_slipping_sites(site_report(spark, base_dir))
+    return rp.top_slipping_sites(fresh_report(load_tables(spark, base_dir)))
 
 
 def slip_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.slip_distribution(site_report(spark, base_dir))
+    return rp.slip_distribution(fresh_report(load_tables(spark, base_dir)))
 
 
 def monthly_forecast_finish(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rp.monthly_forecast_finish(site_report(spark, base_dir))
+    return rp.monthly_forecast_finish(fresh_report(load_tables(spark, base_dir)))
 
 
 # --- snapshots ---------------------------------------------------------------
@@ -177,10 +208,15 @@ def latest_revision_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
     return tk.latest_revision_milestones(load_tables(spark, base_dir).task)
 
 
-def task_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reduce task versions to the current one per task and store it, replacing any previous version."""
+def task_latest_version(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Reduce task versions to the current one per task and store it, replacing any previous version in ``target``."""
     t = load_tables(spark, base_dir)
-    return store(spark, tk.current_tasks(t.task), "current_tasks")
+    return store(spark, tk.current_tasks(t.task), "current_tasks", target)
+
+
+def task_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Store every task's history with validity periods, replacing any previous version in ``target``."""
+    return store(spark, tk.task_history(load_tables(spark, base_dir).task), "task_history", target)
 
 
 def task_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,6 +268,11 @@ def unreachable_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.unreachable_nodes(t.wbs, t.task)
 
 
+def lost_node_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ws.lost_node_details(t.wbs, t.task, t.calendar)
+
+
 def wbs_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.wbs_cycles(load_tables(spark, base_dir).wbs)
 
@@ -257,45 +298,48 @@ def org_unit_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def org_rollup_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return ws.org_rollup_report(t.org_unit, site_map_of(t), report_of(spark, t))
+    return ws.org_rollup_report(t.org_unit, site_map_of(t), fresh_report(t))
 
 
 # --- streams -------------------------------------------------------------------
+#
+# ``root`` is the folder of a stream's checkpoint and results. A job started again with the same
+# one goes on where it stopped; without one it starts afresh in the shared folder.
 
 
 def _task_source(base_dir: str) -> str:
     return table_path(base_dir, "task")
 
 
-def task_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream.task_stream_latest(spark, _task_source(base_dir), run_dir(spark, "task_stream_latest"))
+def task_stream_latest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return stream.task_stream_latest(spark, _task_source(base_dir), root or run_dir(spark, "task_stream_latest"))
 
 
-def hourly_update_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream.hourly_update_counts(spark, _task_source(base_dir), run_dir(spark, "hourly_update_counts"))
+def hourly_update_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return stream.hourly_update_counts(spark, _task_source(base_dir), root or run_dir(spark, "hourly_update_counts"))
 
 
-def streaming_project_progress(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream.streaming_project_progress(spark, _task_source(base_dir), run_dir(spark, "streaming_project_progress"))
+def streaming_project_progress(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return stream.streaming_project_progress(spark, _task_source(base_dir), root or run_dir(spark, "streaming_project_progress"))
 
 
-def negative_float_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def negative_float_alerts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return stream.negative_float_alerts(spark, _task_source(base_dir), t.calendar, run_dir(spark, "negative_float_alerts"))
+    return stream.negative_float_alerts(spark, _task_source(base_dir), t.calendar, root or run_dir(spark, "negative_float_alerts"))
 
 
-def milestone_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream.milestone_change_stream(spark, _task_source(base_dir), run_dir(spark, "milestone_change_stream"))
+def milestone_change_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return stream.milestone_change_stream(spark, _task_source(base_dir), root or run_dir(spark, "milestone_change_stream"))
 
 
-def project_update_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream.project_update_sessions(spark, _task_source(base_dir), run_dir(spark, "project_update_sessions"))
+def project_update_sessions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return stream.project_update_sessions(spark, _task_source(base_dir), root or run_dir(spark, "project_update_sessions"))
 
 
-def streaming_site_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_site_report(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     t = load_tables(spark, base_dir)
     return stream.streaming_site_report(
-        spark, _task_source(base_dir), t.wbs, t.calendar, site_map_of(t), run_dir(spark, "streaming_site_report")
+        spark, _task_source(base_dir), t.wbs, t.calendar, site_map_of(t), root or run_dir(spark, "streaming_site_report")
     )
 
 
@@ -337,6 +381,16 @@ def upcoming_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.upcoming_milestones(cur, t.wbs, site_map_of(t))
 
 
+def work_package_slip(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.work_package_slip(sch.wbs_path_index(t.wbs), t.wbs, ws.wbs_rollup_dates(t.wbs, cur), site_map_of(t))
+
+
+def site_progress_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return pf.site_progress_curve(cur, t.wbs, site_map_of(t))
+
+
 def snapshot_structure_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return pf.snapshot_structure_diff(sch.wbs_path_index(t.wbs), t.wbs, site_map_of(t))
@@ -451,7 +505,7 @@ def approx_float_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_slip_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return es.approx_slip_quantiles(site_report(spark, base_dir))
+    return es.approx_slip_quantiles(fresh_report(load_tables(spark, base_dir)))
 
 
 def frequent_task_codes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,9 +532,8 @@ def similar_task_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def slip_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
-    hierarchy = stored_hierarchy(spark, t)
     site_map = site_map_of(t)
-    matrix = rp.site_milestone_matrix(hierarchy, site_map)
+    matrix = rp.site_milestone_matrix(fresh_hierarchy(t), site_map)
     report = rp.report_from_matrix(matrix)
     names = site_map.select("site_name", "project_code").distinct()
     # Only what was known before this month's snapshots.

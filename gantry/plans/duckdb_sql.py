@@ -218,6 +218,26 @@ SITE_REPORT_SQL = (
     + "\nSELECT * FROM report"
 )
 
+SITE_REPORT_EXCLUDING_SQL = SITE_REPORT_SQL + " WHERE site_name <> 'Halmae Crosslink 통합현장'"
+
+PROJECT_REPORT_STATUS_SQL = (
+    "WITH RECURSIVE " + HIERARCHY_CTE + "," + SITE_MAP_CTE + "," + CELLS_CTE + """,
+root_tags AS (
+  SELECT project_code, wbs_name SIMILAR TO '.*(\\[Baseline\\]|\\[전월\\]|\\[당월\\]|\\[금월\\]).*' AS tagged
+  FROM project_wbs WHERE project_node_flag = 'Y'
+)
+SELECT p.project_code, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM project_register r WHERE r.project_code = p.project_code) THEN 'unregistered'
+    WHEN NOT EXISTS (SELECT 1 FROM links l JOIN units u ON u.obs_code = l.obs_code
+                     WHERE u.upper_obs_code IS NOT NULL AND l.project_code = p.project_code) THEN 'no_unit'
+    WHEN NOT EXISTS (SELECT 1 FROM site_map m WHERE m.project_code = p.project_code) THEN 'no_site'
+    WHEN NOT EXISTS (SELECT 1 FROM root_tags t WHERE t.project_code = p.project_code) THEN 'no_root'
+    WHEN NOT EXISTS (SELECT 1 FROM root_tags t WHERE t.project_code = p.project_code AND t.tagged) THEN 'no_snapshot'
+    WHEN NOT EXISTS (SELECT 1 FROM cells c WHERE c.project_code = p.project_code) THEN 'no_milestone'
+    ELSE 'reported' END AS status
+FROM (SELECT project_code FROM project_wbs UNION SELECT project_code FROM project_task) p"""
+)
+
 WBS_PATH_INDEX_SQL = (
     "WITH RECURSIVE "
     + WBS_PATHS_CTE
@@ -516,10 +536,7 @@ MILESTONE_DETAIL_VIEW_SQL = (
         "SELECT m.site_code, m.site_name, m.obs_code, r.project_code, r.snapshot, r.milestone, r.task_code,\n         r.lv1_name, r.task_type, r.code, r.name, r.act_begin_date, r.act_end_date, r.early_end_date,\n         r.total_float, r.target_begin_date, r.target_end_date,",
     )
     + """,
-roots AS (
-  SELECT obs_code, project_code, max(wbs_code) AS wbs_code FROM links
-  WHERE obs_code IS NOT NULL AND project_code IS NOT NULL GROUP BY obs_code, project_code
-)
+roots AS (SELECT DISTINCT obs_code, project_code, wbs_code FROM links)
 SELECT c.site_code, c.site_name, r.wbs_code, c.date, c.lv1_name AS project_name, c.snapshot AS class, c.code,
        c.milestone || '_' || c.snapshot AS class_code, c.task_code, c.name, c.milestone AS activity_type,
        c.task_type, c.project_code, c.early_end_date, c.target_begin_date, c.target_end_date,
@@ -637,6 +654,78 @@ f AS (
 SELECT site_code, code, CASE WHEN b THEN 'baseline_only' ELSE 'current_only' END AS side FROM f WHERE b <> cu"""
 )
 
+WORK_PACKAGE_SLIP_SQL = (
+    "WITH RECURSIVE " + WBS_PATHS_CTE + "," + SITE_MAP_CTE + "," + CURRENT_TASKS_CTE + """,
+below AS (
+  SELECT DISTINCT project_code, wbs_code AS top, wbs_code AS node FROM project_wbs
+  UNION
+  SELECT b.project_code, b.top, c.wbs_code
+  FROM below b JOIN project_wbs c ON c.project_code = b.project_code AND c.upper_wbs_code = b.node
+),
+ends AS (
+  SELECT b.project_code, b.top, max(t.target_end_date) AS last_end
+  FROM below b JOIN cur t ON t.project_code = b.project_code AND t.wbs_code = b.node GROUP BY ALL
+),
+packages AS (
+  SELECT m.site_code, w.code, e.last_end,
+         CASE WHEN contains(w.names[1], '[Baseline]') THEN 'baseline'
+              WHEN contains(w.names[1], '[전월]') THEN 'previous'
+              WHEN contains(w.names[1], '[당월]') OR contains(w.names[1], '[금월]') THEN 'current' END AS snapshot
+  FROM wpaths w
+  JOIN ends e ON e.project_code = w.project_code AND e.top = w.tip
+  JOIN site_map m ON m.project_code = w.project_code
+  WHERE w.code IS NOT NULL
+),
+latest AS (
+  SELECT site_code, code, max(last_end) FILTER (WHERE snapshot = 'baseline') AS baseline_end,
+         max(last_end) FILTER (WHERE snapshot = 'previous') AS previous_end,
+         max(last_end) FILTER (WHERE snapshot = 'current') AS current_end
+  FROM packages GROUP BY site_code, code
+)
+SELECT *, CAST(date_diff('day', previous_end, current_end) AS INTEGER) AS slip_vs_previous_days,
+       CAST(date_diff('day', baseline_end, current_end) AS INTEGER) AS slip_vs_baseline_days
+FROM latest WHERE current_end IS NOT NULL AND (previous_end IS NOT NULL OR baseline_end IS NOT NULL)"""
+)
+
+SITE_PROGRESS_CURVE_SQL = (
+    _SITE_TASKS + """,
+pairs AS (SELECT DISTINCT m.site_code, m.project_code, s.snapshot FROM site_map m JOIN snaps s ON s.project_code = m.project_code),
+work AS (
+  SELECT p.site_code, p.snapshot, CAST(date_trunc('month', c.target_end_date) AS DATE) AS due,
+         CAST(date_trunc('month', c.act_end_date) AS DATE) AS done
+  FROM cur c JOIN pairs p ON p.project_code = c.project_code
+  WHERE p.snapshot IN ('baseline', 'current') AND coalesce(c.task_type, '') NOT IN ('TT_WBS', 'TT_LOE')
+),
+months AS (
+  SELECT site_code, due AS month FROM work WHERE due IS NOT NULL
+  UNION SELECT site_code, done FROM work WHERE snapshot = 'current' AND done IS NOT NULL
+)
+SELECT m.site_code, m.month,
+       100.0 * count(*) FILTER (WHERE snapshot = 'baseline' AND due <= month)
+         / CAST(nullif(count(*) FILTER (WHERE snapshot = 'baseline'), 0) AS DOUBLE) AS baseline_pct,
+       100.0 * count(*) FILTER (WHERE snapshot = 'current' AND due <= month)
+         / CAST(nullif(count(*) FILTER (WHERE snapshot = 'current'), 0) AS DOUBLE) AS planned_pct,
+       100.0 * count(*) FILTER (WHERE snapshot = 'current' AND done <= month)
+         / CAST(nullif(count(*) FILTER (WHERE snapshot = 'current'), 0) AS DOUBLE) AS actual_pct
+FROM months m JOIN work w ON w.site_code = m.site_code GROUP BY m.site_code, m.month"""
+)
+
+# Rows of a task that follow each other without any change but the extraction time count once.
+_TASK_STATE = """struct_pack(project_code, wbs_code, task_code, task_name, task_type, target_begin_date, target_end_date,
+    act_begin_date, act_end_date, early_end_date, expect_end_date, total_float_hr_count, clndr_code)"""
+
+TASK_HISTORY_SQL = f"""
+WITH states AS (SELECT DISTINCT task_code_1, update_date, {_TASK_STATE} AS state FROM project_task),
+starts AS (
+  SELECT * FROM states
+  QUALIFY lag(state) OVER (PARTITION BY task_code_1 ORDER BY update_date) IS DISTINCT FROM state
+)
+SELECT state.project_code, task_code_1, state.wbs_code, state.task_code, state.task_name, state.task_type,
+       state.target_begin_date, state.target_end_date, state.act_begin_date, state.act_end_date, state.early_end_date,
+       state.expect_end_date, state.total_float_hr_count, state.clndr_code, update_date AS valid_from,
+       lead(update_date) OVER (PARTITION BY task_code_1 ORDER BY update_date) AS valid_to
+FROM starts"""
+
 REGISTER_DATE_AUDIT_SQL = """
 WITH r AS (SELECT DISTINCT project_code, add_date, creation_date, update_date FROM project_register),
 i AS (

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantry.functions.dates import days_between
-from gantry.plans.snapshots import project_snapshots
+from gantry.plans.snapshots import project_snapshots, snapshot_classification
+from gantry.plans.tasks import is_work
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
@@ -131,6 +132,55 @@ def upcoming_milestones(
     ).distinct()
 
 
+def work_package_slip(path_index: DataFrame, wbs: DataFrame, rollup: DataFrame, site_map: DataFrame) -> DataFrame:
+    """Per site and WBS path code, this month's latest planned finish against last month's and the baseline's.
+
+    ``rollup`` has the ``last_end`` of every WBS node's subtree. A path belongs to the snapshot of its root."""
+    roots = snapshot_classification(wbs).select("project_code", F.col("root_wbs_code").alias("_root"), "snapshot").distinct()
+    packages = path_index.filter(F.col("code").isNotNull()).select(
+        "project_code", "wbs_code", "code", F.col("path_ids")[0].alias("_root")
+    )
+    ends = rollup.filter(F.col("last_end").isNotNull()).select("project_code", "wbs_code", "last_end")
+    finishes = (
+        packages.join(ends, ["project_code", "wbs_code"])
+        .join(roots, ["project_code", "_root"])
+        .groupBy("project_code", "snapshot", "code")
+        .agg(F.max("last_end").alias("_end"))
+    )
+    latest = finishes.join(site_projects(site_map), "project_code").groupBy("site_code", "code").agg(
+        *[F.max(F.when(F.col("snapshot") == s, F.col("_end"))).alias(f"{s}_end") for s in ("baseline", "previous", "current")]
+    )
+    comparable = F.col("current_end").isNotNull() & (F.col("previous_end").isNotNull() | F.col("baseline_end").isNotNull())
+    return latest.filter(comparable).select(
+        "*",
+        days_between(F.col("current_end"), F.col("previous_end")).alias("slip_vs_previous_days"),
+        days_between(F.col("current_end"), F.col("baseline_end")).alias("slip_vs_baseline_days"),
+    )
+
+
+def site_progress_curve(current: DataFrame, wbs: DataFrame, site_map: DataFrame) -> DataFrame:
+    """Per site and month, the cumulative percentage of work tasks due by the baseline, due by this
+    month's schedule, and finished.
+
+    Tasks are counted per project and month first, so the later steps see months, not tasks."""
+    month = lambda kind, date: F.struct(F.lit(kind).alias("kind"), F.trunc(date, "month").alias("month"))
+    marks = current.filter(is_work(F.col("task_type"))).select(
+        "project_code", F.explode(F.array(month("due", "target_end_date"), month("done", "act_end_date"))).alias("_m")
+    )
+    counts = marks.groupBy("project_code", "_m.kind", "_m.month").agg(F.count(F.lit(1)).alias("_n"))
+    snaps = project_snapshots(wbs).filter(F.col("snapshot").isin("baseline", "current"))
+    dealt = counts.join(snaps.join(site_projects(site_map), "project_code"), "project_code")
+    curves = {"baseline_pct": ("baseline", "due"), "planned_pct": ("current", "due"), "actual_pct": ("current", "done")}
+    months = dealt.filter((F.col("snapshot") == "current") | (F.col("kind") == "due")).groupBy("site_code", "month").agg(
+        *[F.sum(F.when((F.col("snapshot") == s) & (F.col("kind") == k), F.col("_n"))).alias(c) for c, (s, k) in curves.items()]
+    )
+    # Tasks without the date stand in the row without a month, which comes last and counts in the total only.
+    whole = Window.partitionBy("site_code")
+    so_far = whole.orderBy(F.col("month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    shares = [(F.coalesce(F.sum(c).over(so_far), F.lit(0)) * 100.0 / F.sum(c).over(whole)).alias(c) for c in curves]
+    return months.select("site_code", "month", *shares).filter(F.col("month").isNotNull())
+
+
 def snapshot_structure_diff(path_index: DataFrame, wbs: DataFrame, site_map: DataFrame) -> DataFrame:
     """Per site with both a baseline and a current schedule, WBS path codes found on one side only."""
     snaps = project_snapshots(wbs).filter(F.col("snapshot").isin("baseline", "current"))

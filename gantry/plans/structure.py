@@ -14,6 +14,7 @@ from gantry.functions.keys import normalize_key_of
 from gantry.functions.text import join_codes
 from gantry.operators.graph import ancestor_closure, cycle_members, endless_chains, reach_depths
 from gantry.operators.hierarchy import expand_paths, tip
+from gantry.operators.materialize import cut_lineage
 from gantry.plans.schedule import MAX_DEPTH, task_nodes, unify_nodes, wbs_nodes, wbs_paths
 
 SCOPE = ["project_code"]
@@ -69,22 +70,29 @@ def node_depths(wbs: DataFrame, task: DataFrame) -> DataFrame:
 
 def depth_overflow_nodes(wbs: DataFrame, task: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Nodes reachable only by paths longer than ``max_depth`` nodes."""
-    return (
-        node_depths(wbs, task)
-        .filter(F.col("min_lv") > max_depth)
-        .select("project_code", "id", "is_task", F.col("min_lv").cast("int").alias("min_lv"))
+    return _too_deep(node_depths(wbs, task), max_depth)
+
+
+def _too_deep(depths: DataFrame, max_depth: int) -> DataFrame:
+    return depths.filter(F.col("min_lv") > max_depth).select(
+        "project_code", "id", "is_task", F.col("min_lv").cast("int").alias("min_lv")
     )
 
 
 def unreachable_nodes(wbs: DataFrame, task: DataFrame) -> DataFrame:
     """Nodes no root reaches, with the first reason that applies:
     'null_parent', 'missing_parent', 'cycle' or 'ancestor_unreachable'."""
+    return _unreached(wbs, task, node_depths(wbs, task))
+
+
+def _unreached(wbs: DataFrame, task: DataFrame, depths: DataFrame) -> DataFrame:
     g = _wbs_graph(wbs)
-    reached = node_depths(wbs, task).select("project_code", "id", "is_task")
+    reached = depths.select("project_code", "id", "is_task")
     everything = unify_nodes(wbs_nodes(wbs), task_nodes(task)).select("project_code", "id", "parent", "is_task").distinct()
-    lost = everything.join(reached, ["project_code", "id", "is_task"], "left_anti")
+    lost = cut_lineage(everything.join(reached, ["project_code", "id", "is_task"], "left_anti"))
     ids = g.select(F.col("project_code").alias("_p"), F.col("id").alias("_pid")).distinct()
-    endless = endless_chains(g, scope=SCOPE, node_id="id", parent="parent").select(
+    # All ancestors of a lost node are lost too, so only lost nodes can lie on an endless chain of one.
+    endless = endless_chains(lost.filter(~F.col("is_task")), scope=SCOPE, node_id="id", parent="parent").select(
         F.col("project_code").alias("_ep"), F.col("id").alias("_eid"), F.lit(True).alias("_endless")
     )
     known = ids.withColumn("_known", F.lit(True))
@@ -110,6 +118,43 @@ def unreachable_nodes(wbs: DataFrame, task: DataFrame) -> DataFrame:
     return best.select("project_code", "id", "is_task", reason.alias("reason"))
 
 
+def lost_node_details(wbs: DataFrame, task: DataFrame, calendar: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """The nodes that the ``max_depth``-level hierarchy drops, with the reason and what planners need
+    to find them: code, name and parent, and for tasks their type, end dates and calendar.
+
+    The reason is that of ``unreachable_nodes``, or 'too_deep'. A task is described by its latest row."""
+    depths = cut_lineage(node_depths(wbs, task))
+    key = ["project_code", "id", "is_task"]
+    lost = cut_lineage(
+        _unreached(wbs, task, depths).unionByName(_too_deep(depths, max_depth).select(*key, F.lit("too_deep").alias("reason")))
+    )
+    nodes = wbs.groupBy("project_code", F.col("wbs_code").alias("id")).agg(
+        F.max(F.struct(
+            F.col("wbs_short_name").alias("code"), F.col("wbs_name").alias("name"), F.col("upper_wbs_code").alias("upper_id")
+        )).alias("_d")
+    )
+    details = ["task_type", "early_end_date", "expect_end_date", "clndr_code"]
+    rows = task.withColumn("id", F.col("task_code_1")).join(
+        lost.filter("is_task").select("project_code", "id"), ["project_code", "id"], "left_semi"
+    )
+    tasks = rows.groupBy("project_code", "id").agg(
+        F.max(F.struct(
+            "update_date", F.col("task_code").alias("code"), F.col("task_name").alias("name"),
+            F.col("wbs_code").alias("upper_id"), *details,
+        )).alias("_d")
+    )
+    calendars = calendar.groupBy("clndr_code").agg(F.max(F.struct("clndr_name", "day_hr_count")).alias("_c"))
+    same = ["code", "name", "upper_id"]
+    lost_wbs = lost.filter(~F.col("is_task")).join(nodes, ["project_code", "id"], "left").select(*key, "reason", *[f"_d.{c}" for c in same])
+    lost_tasks = (
+        lost.filter("is_task").join(tasks, ["project_code", "id"], "left")
+        .select(*key, "reason", *[f"_d.{c}" for c in [*same, *details]])
+        .join(calendars, "clndr_code", "left")
+        .select(*key, "reason", *same, *details, "_c.clndr_name", "_c.day_hr_count")
+    )
+    return lost_tasks.unionByName(lost_wbs, allowMissingColumns=True)
+
+
 def wbs_cycles(wbs: DataFrame) -> DataFrame:
     """WBS nodes on a parent loop, with the loop's size and smallest id."""
     g = _wbs_graph(wbs)
@@ -180,17 +225,11 @@ def wbs_rollup_dates(wbs: DataFrame, current: DataFrame) -> DataFrame:
         F.min("target_begin_date").alias("_b"),
         F.max("target_end_date").alias("_e"),
     )
-    pairs = subtree_pairs(wbs)
-    rolled = pairs.join(per_node, ["project_code", "member"], "inner").groupBy("project_code", "wbs_code").agg(
-        F.sum("_n").alias("tasks"), F.min("_b").alias("first_begin"), F.max("_e").alias("last_end")
-    )
-    out = pairs.select("project_code", "wbs_code").distinct().join(rolled, ["project_code", "wbs_code"], "left")
-    return out.select(
-        "project_code",
-        "wbs_code",
-        F.coalesce(F.col("tasks"), F.lit(0)).cast("bigint").alias("tasks"),
-        "first_begin",
-        "last_end",
+    # Every node is in its own subtree, so a left join keeps nodes without tasks.
+    return subtree_pairs(wbs).join(per_node, ["project_code", "member"], "left").groupBy("project_code", "wbs_code").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tasks"),
+        F.min("_b").alias("first_begin"),
+        F.max("_e").alias("last_end"),
     )
 
 
@@ -199,16 +238,9 @@ def wbs_rollup_float(wbs: DataFrame, current_with_float: DataFrame) -> DataFrame
     per_node = current_with_float.groupBy("project_code", F.col("wbs_code").alias("member")).agg(
         F.min("float_days").alias("_m"), F.count(F.when(F.col("float_days") < 0, 1)).alias("_neg")
     )
-    pairs = subtree_pairs(wbs)
-    rolled = pairs.join(per_node, ["project_code", "member"], "inner").groupBy("project_code", "wbs_code").agg(
-        F.min("_m").alias("min_float_days"), F.sum("_neg").alias("negative_tasks")
-    )
-    out = pairs.select("project_code", "wbs_code").distinct().join(rolled, ["project_code", "wbs_code"], "left")
-    return out.select(
-        "project_code",
-        "wbs_code",
-        F.col("min_float_days").cast("int").alias("min_float_days"),
-        F.coalesce(F.col("negative_tasks"), F.lit(0)).cast("bigint").alias("negative_tasks"),
+    return subtree_pairs(wbs).join(per_node, ["project_code", "member"], "left").groupBy("project_code", "wbs_code").agg(
+        F.min("_m").cast("int").alias("min_float_days"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).cast("bigint").alias("negative_tasks"),
     )
 
 

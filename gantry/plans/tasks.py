@@ -128,6 +128,23 @@ def distinct_versions(task: DataFrame) -> DataFrame:
     return task.dropDuplicates(["task_code_1", "update_date"])
 
 
+def task_history(task: DataFrame) -> DataFrame:
+    """Every task's rows with the period in which they held, from ``valid_from`` until before ``valid_to``.
+
+    Successive versions that differ in nothing but ``update_date`` form one period; a task's last
+    period has no end. Of different rows with one task id and time the greatest counts, as in
+    ``current_tasks``."""
+    key, kept = ["task_code_1", "update_date"], [c for c in task.columns if c not in ("task_code_1", "update_date")]
+    versions = task.groupBy(*key).agg(F.max(F.struct(*kept)).alias("_row"))
+    w = Window.partitionBy("task_code_1").orderBy("update_date")
+    starts = versions.withColumn("_last", F.lag("_row").over(w)).filter(~F.col("_row").eqNullSafe(F.col("_last")))
+    return starts.select(
+        *[F.col(c) if c == "task_code_1" else F.col(f"_row.{c}") for c in task.columns if c != "update_date"],
+        F.col("update_date").alias("valid_from"),
+        F.lead("update_date").over(w).alias("valid_to"),
+    )
+
+
 def forecast_drift(task: DataFrame, code: str = "Z90000") -> DataFrame:
     """Per forecast-finish task: first and last forecast, drift, versions and changes."""
     versions = distinct_versions(task.filter(F.col("task_code") == code))

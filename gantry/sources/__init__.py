@@ -6,7 +6,7 @@ from gantry.sources.tables import (
     ScheduleTables,
     load_tables,
     read_table,
-    write_table,
+    write_version,
 )
 
-__all__ = ["SCHEMAS", "TABLE_FILES", "ScheduleTables", "load_tables", "read_table", "write_table"]
+__all__ = ["SCHEMAS", "TABLE_FILES", "ScheduleTables", "load_tables", "read_table", "write_version"]

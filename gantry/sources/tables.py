@@ -9,6 +9,7 @@ pushed down by Catalyst.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,9 +142,24 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_fi
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Store a job's full result as Parquet, replacing any previous version at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def write_version(df: DataFrame, target: str) -> str:
+    """Store ``df`` as the newest version of the table in the folder ``target`` and return its path.
+
+    Each version has a folder of its own, so a reader of an earlier one is not disturbed, and a
+    write that stops halfway changes nothing. Old versions stay until their owner removes them.
+    """
+    path = f"{target.rstrip('/')}/version={time.time_ns():020d}"
+    df.write.parquet(path)
+    return path
+
+
+def newest_version(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete version of the table that ``write_version`` keeps in ``target``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/version=*/_SUCCESS")
+    done = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    if not done:
+        raise FileNotFoundError(f"no stored version of a table in {target}")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in done))
 
 
 @dataclass(frozen=True)

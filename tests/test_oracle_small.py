@@ -57,6 +57,11 @@ CASES = [
     ("task_stream_latest", jobs.task_stream_latest, ref.TASK_LATEST_VERSION_SQL),
     ("task_upsert_merge", jobs.task_upsert_merge, ref.TASK_LATEST_VERSION_SQL),
     ("streaming_project_progress", jobs.streaming_project_progress, ref.PROJECT_PROGRESS_SQL),
+    ("site_report_excluding", jobs.site_report_excluding, ref.SITE_REPORT_EXCLUDING_SQL),
+    ("project_report_status", jobs.project_report_status, ref.PROJECT_REPORT_STATUS_SQL),
+    ("work_package_slip", jobs.work_package_slip, ref.WORK_PACKAGE_SLIP_SQL),
+    ("site_progress_curve", jobs.site_progress_curve, ref.SITE_PROGRESS_CURVE_SQL),
+    ("task_history", jobs.task_history, ref.TASK_HISTORY_SQL),
     ("hierarchy_incremental_refresh", jobs.hierarchy_incremental_refresh, ref.SCHEDULE_HIERARCHY_SQL),
 ]
 
