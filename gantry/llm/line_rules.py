@@ -104,7 +104,8 @@ def judge_documents(df: DataFrame, rules: LineRules = LineRules(), *, text: str
         columns = zip(*rows) if rows else [[] for _ in MEASURES]
         return pa.StructArray.from_arrays([pa.array(list(c), t) for c, (_, t) in zip(columns, MEASURES)], [n for n, _ in MEASURES])
 
-    return df.withColumn(verdict, judged(F.col(text)))
+    # As a plain expression it would run a second time for every filter on the verdict.
+    return df.withColumn(verdict, judged.asNondeterministic()(F.col(text)))
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
