@@ -39,8 +39,6 @@ ELEMENTS = 8192
 SLICE_WORDS = 400_000
 REMEMBERED = 1_000_000
 
-_words: dict[str, int] = {}
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit hash of 64-bit integers."""
@@ -89,15 +87,15 @@ SKETCH = "key long, print binary, bands array<long>, bag binary"
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple[int | None, np.ndarray]] = []
-    size = 0
+    size, hashes = 0, {}
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = (text.as_py() or "").lower().split()
-            if len(_words) > REMEMBERED:
-                _words.clear()
-            for w in set(words).difference(_words):
-                _words[w] = xxhash.xxh3_64_intdigest(w)
-            held.append((key, np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))))
+            if len(hashes) > REMEMBERED:
+                hashes.clear()
+            for w in set(words).difference(hashes):
+                hashes[w] = xxhash.xxh3_64_intdigest(w)
+            held.append((key, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))))
             size += len(words)
             if size >= SLICE_WORDS:
                 yield _signed(held)
