@@ -33,7 +33,8 @@ SPELLED = re.compile(r"(?<!\S)(\w)[ .*_-]+(?=\w(?!\S))")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 DIGIT_LETTERS = str.maketrans("01345$@", "oieassa")
 
-_known: dict[int, dict[str, float]] = {}
+#: The model this worker scores with, and the margins of the chunks it has met.
+_latest: list = [None, {}]
 REMEMBERED = 1_000_000
 
 
@@ -230,7 +231,9 @@ def score_documents(df: DataFrame, model: ToxicityModel, *, text: str = "text",
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        known = _known.setdefault(id(sent.value), {})
+        if _latest[0] is not sent.value:
+            _latest[:] = sent.value, {}
+        known = _latest[1]
         out = []
         for start in range(0, len(texts), 512):
             chunks = chunks_of(texts.slice(start, 512))
