@@ -22,10 +22,12 @@ from gantry.plans import sites as st
 from gantry.plans import snapshots as sn
 from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
+from gantry.operators.upsert import CurrentRows
 from gantry.operators.versions import versions_before
 from gantry.session import run_dir
 from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, newest_version, table_path, write_version
 from gantry.streaming import tasks as stream
+from gantry.streaming.store import KeyedResults
 
 # Default parameters of the parameterised jobs.
 DEFAULT_SUBSET_PROJECTS = (7000000001, 7100000001, 7100000004)
@@ -464,31 +466,32 @@ def task_upsert_merge(
     """Load tasks extracted before ``start``, then merge ``batches`` change batches cut at equal
     extraction-time intervals up to ``end`` (later rows join the last batch), in time order."""
     t = load_tables(spark, base_dir)
-    table = run_dir(spark, "current_tasks_merged")
+    current = CurrentRows(run_dir(spark, "current_tasks_merged"), t.task.schema)
     first, last = _epoch(start), _epoch(end)
     step = (last - first) / batches
     ts = F.unix_seconds(F.col("update_date"))
-    stream.merge_current(spark, table, t.task.filter(ts < first))
+    current.merge(t.task.filter(ts < first), 0)
     for k in range(batches):
         lo = first + k * step
         cond = ts >= F.lit(lo)
         if k < batches - 1:
             cond = cond & (ts < F.lit(first + (k + 1) * step))
-        stream.merge_current(spark, table, t.task.filter(cond))
-    return spark.read.parquet(table).select(*t.task.columns)
+        current.merge(t.task.filter(cond), k + 1)
+    return current.read(spark)
 
 
 def hierarchy_incremental_refresh(spark: SparkSession, base_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
-    """Store the hierarchy built from tasks extracted before ``cutoff``, then rebuild only the
-    projects that received later task rows and rewrite just their buckets."""
+    """Store the hierarchy built from tasks extracted before ``cutoff``, then rebuild and store only
+    the projects that received later task rows; a reader takes each project's newest rows."""
     t = load_tables(spark, base_dir)
-    table = run_dir(spark, "schedule_hierarchy_buckets")
     ts = F.unix_seconds(F.col("update_date"))
-    old = t.task.filter(ts < _epoch(cutoff))
-    arrived = t.task.filter(ts >= _epoch(cutoff))
-    sch.store_hierarchy_buckets(spark, table, sch.schedule_hierarchy(t.wbs, old, t.calendar))
-    sch.refresh_projects(spark, table, t.wbs, t.task, t.calendar, arrived.select("project_code").distinct())
-    return spark.read.parquet(table).select(*[name for name, _ in sch.hierarchy_columns()])
+    changed = t.task.filter((ts >= _epoch(cutoff)) & F.col("project_code").isNotNull()).select("project_code").distinct()
+    before = sch.schedule_hierarchy(t.wbs, t.task.filter(ts < _epoch(cutoff)), t.calendar)
+    stored = KeyedResults(run_dir(spark, "schedule_hierarchy_by_project"), ["project_code"], before.schema)
+    as_stored = F.col("project_code").cast(before.schema["project_code"].dataType).alias("project_code")
+    stored.write(0, t.wbs.select(as_stored), before)
+    stored.write(1, changed.select(as_stored), sch.hierarchy_of_projects(t.wbs, t.task, t.calendar, changed))
+    return stored.read(spark)
 
 
 # --- estimates and samples ---------------------------------------------------------

@@ -1,63 +1,49 @@
-"""Rewriting only the touched parts of a stored table.
+"""Tables kept current by adding to them.
 
-Tables that are updated in place are written as Parquet partitioned by a hash
-bucket of their key. An update computes the new rows of the buckets it touches
-and replaces just those partitions (dynamic partition overwrite), so untouched
-buckets keep their stored files. The number of touched buckets is bounded by the
-bucket count, so listing them on the driver is bounded too.
+An update writes only the rows it brings, in a folder of its own number, and a reader takes
+the latest version of each task. No stored file is ever replaced: an update that stops
+halfway loses nothing, and one that is applied again adds rows that are already known.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gantry.operators.materialize import cut_lineage
-
-BUCKET = "bucket"
-
-
-def hash_bucket(c: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
+import uuid
 
-def write_buckets(df: DataFrame, table: str) -> None:
-    """Replace the bucket partitions present in ``df``; other partitions stay as stored.
-
-    The rebalance hint lets adaptive execution cluster rows by bucket into few, evenly
-    sized files per bucket, splitting a large bucket over several tasks."""
-    (
-        df.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
-
-
-def touched_buckets(df: DataFrame) -> list[int]:
-    return [r[0] for r in df.select(BUCKET).distinct().collect()]
-
-
-def replace_in_buckets(spark: SparkSession, table: str, fresh: DataFrame, merge) -> None:
-    """Merge ``fresh`` rows (with a bucket column) into ``table``.
-
-    ``merge(stored, fresh)`` returns the new content of the touched buckets from
-    their stored rows and the fresh rows. The merged rows are cut from their lineage
-    before the write, so the job never reads the partitions it is replacing.
-    """
-    if not path_exists(spark, table):
-        write_buckets(fresh, table)
-        return
-    touched = touched_buckets(fresh)
-    if not touched:
-        return
-    stored = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-    write_buckets(cut_lineage(merge(stored, fresh)), table)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gantry.operators.versions import latest_version
+from gantry.sources.tables import complete_folders, path_exists
+
+#: After so many updates the current rows are written out whole, so a read covers fewer than that.
+COMPACT_EVERY = 32
+
+
+class CurrentRows:
+    """The latest version of every task over all updates merged into the folder ``path``."""
+
+    def __init__(self, path: str, schema: StructType, compact_every: int = COMPACT_EVERY):
+        self.changes, self.whole = f"{path}/changes", f"{path}/whole"
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def merge(self, update: DataFrame, number: int) -> None:
+        """Add the rows of update ``number``; updates are numbered from 0 in the order they come."""
+        latest_version(update.select(*self.schema.fieldNames())).write.mode("append").parquet(f"{self.changes}/number={number}")
+        if (number + 1) % self.compact_every == 0:
+            # A folder of its own for each attempt; one without its success mark is never read.
+            self.read(update.sparkSession).write.parquet(f"{self.whole}/upto={number:012d}/{uuid.uuid4().hex}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.changes):
+            return spark.createDataFrame([], self.schema)
+        names = self.schema.fieldNames()
+        changes = spark.read.parquet(self.changes)
+        stored = complete_folders(spark, f"{self.whole}/upto=*/*")
+        if not stored:
+            return latest_version(changes.select(*names))
+        newest = max(stored)
+        upto = int(newest.split("/upto=")[-1].split("/")[0])
+        later = changes.filter(F.col("number") > upto).select(*names)
+        return latest_version(spark.read.parquet(newest).select(*names).unionByName(later))

@@ -22,7 +22,6 @@ from gantry.functions.dates import text_to_date
 from gantry.functions.floats import float_days
 from gantry.functions.text import join_codes
 from gantry.operators.hierarchy import at_level, expand_paths, tip
-from gantry.operators.upsert import BUCKET, hash_bucket, replace_in_buckets, write_buckets
 
 MAX_DEPTH = 9
 
@@ -286,31 +285,8 @@ def wbs_path_index(wbs: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     )
 
 
-# Stored hierarchies are partitioned by a hash bucket of the project code.
-HIERARCHY_BUCKETS = 64
-
-
-def _project_bucket(c):
-    return hash_bucket(c.cast("string"), HIERARCHY_BUCKETS)
-
-
-def store_hierarchy_buckets(spark, table: str, hierarchy: DataFrame) -> None:
-    """Write a hierarchy partitioned by project bucket, so projects can be refreshed in place."""
-    write_buckets(hierarchy.withColumn(BUCKET, _project_bucket(F.col("project_code"))), table)
-
-
-def refresh_projects(
-    spark, table: str, wbs: DataFrame, task: DataFrame, calendar: DataFrame, changed: DataFrame
-) -> None:
-    """Rebuild the hierarchy of the ``changed`` projects (column ``project_code``) from the full
-    inputs and rewrite only the buckets holding them; other projects' rows are copied as stored."""
-    keys = changed.select(F.col("project_code").cast("bigint").alias("project_code")).distinct()
-    rebuilt = schedule_hierarchy(
-        wbs.join(keys, "project_code", "left_semi"), task.join(keys, "project_code", "left_semi"), calendar
-    ).withColumn(BUCKET, _project_bucket(F.col("project_code")))
-    names = keys.select(F.col("project_code").cast("string").alias("project_code"))
-
-    def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return stored.join(names, "project_code", "left_anti").unionByName(fresh)
-
-    replace_in_buckets(spark, table, rebuilt, merge)
+def hierarchy_of_projects(wbs: DataFrame, task: DataFrame, calendar: DataFrame, projects: DataFrame) -> DataFrame:
+    """The hierarchy of the projects in the column ``project_code`` of ``projects``."""
+    return schedule_hierarchy(
+        wbs.join(projects, "project_code", "left_semi"), task.join(projects, "project_code", "left_semi"), calendar
+    )

@@ -142,6 +142,28 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_fi
     return reader.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and the file system that holds it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place, system = _file_system(spark, path)
+    return system.exists(place)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    place, system = _file_system(spark, path)
+    return system.exists(place) and system.getFileStatus(place).isFile()
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write came to its end."""
+    marks, system = _file_system(spark, f"{pattern}/_SUCCESS")
+    return [f.getPath().getParent().toString() for f in system.globStatus(marks) or []]
+
+
 def write_version(df: DataFrame, target: str) -> str:
     """Store ``df`` as the newest version of the table in the folder ``target`` and return its path.
 
@@ -155,11 +177,10 @@ def write_version(df: DataFrame, target: str) -> str:
 
 def newest_version(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete version of the table that ``write_version`` keeps in ``target``."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/version=*/_SUCCESS")
-    done = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    done = complete_folders(spark, f"{target.rstrip('/')}/version=*")
     if not done:
         raise FileNotFoundError(f"no stored version of a table in {target}")
-    return spark.read.parquet(max(f.getPath().getParent().toString() for f in done))
+    return spark.read.parquet(max(done))
 
 
 @dataclass(frozen=True)

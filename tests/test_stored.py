@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from gantry import jobs
+from gantry.operators.upsert import CurrentRows
 from gantry.plans import structure, tasks
 from gantry.sources.tables import TABLE_FILES, newest_version
+from gantry.streaming.store import KeyedResults
 from tests.conftest import data_dir, normalise
 
 FOLDER = "sf0.001"
@@ -37,6 +40,29 @@ def test_the_report_reads_a_stored_hierarchy(spark):
     assert normalise(got.collect()) == normalise(jobs.site_report(spark, data_dir(FOLDER)).collect())
 
 
+def test_current_rows_survive_replays_and_compaction(spark):
+    schema = "task_code_1 long, update_date timestamp, task_name string"
+    row = lambda task, day, name: (task, datetime(2026, 1, day), name)
+    updates = [[row(1, 1, "a"), row(2, 5, "b")], [row(1, 3, "c")], [row(2, 2, "late")], [], [row(3, 4, "d"), row(None, 1, "e")]]
+    frames = [spark.createDataFrame(u, schema) for u in updates]
+    current = CurrentRows(tempfile.mkdtemp(prefix="gantry-current-"), frames[0].schema, compact_every=2)
+    assert current.read(spark).count() == 0
+    for number, frame in enumerate(frames):
+        current.merge(frame, number)
+        current.merge(frame, number)  # as after a stop
+    got = {(r["task_code_1"], r["task_name"]) for r in current.read(spark).collect()}
+    assert got == {(1, "c"), (2, "b"), (3, "d"), (None, "e")}
+    assert current.read(spark).count() == 4
+
+
+def test_a_recomputed_key_without_rows_is_cleared(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "key int, name string")
+    stored = KeyedResults(tempfile.mkdtemp(prefix="gantry-keyed-"), ["key"], rows.schema)
+    stored.write(0, rows, rows)
+    stored.write(1, rows.filter("key = 1"), rows.limit(0))
+    assert {tuple(r) for r in stored.read(spark).collect()} == {(2, "b"), (None, "c")}
+
+
 STREAMS = [
     jobs.task_stream_latest, jobs.hourly_update_counts, jobs.streaming_project_progress, jobs.negative_float_alerts,
     jobs.milestone_change_stream, jobs.project_update_sessions, jobs.streaming_site_report,
