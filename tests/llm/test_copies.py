@@ -94,3 +94,17 @@ def test_vectors_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(x))] == linked.sum(1).tolist()
     assert [got[i].component_id for i in range(len(x))] == label.tolist()
     assert all(got[len(x) + i][1:] == (0, len(x) + i, True) for i in range(len(odd)))
+
+
+def test_links_between_crowds_are_kept(spark):
+    rng = np.random.default_rng(8)
+    a, side = np.eye(32)[0], np.eye(32)[1]
+    b = 0.96 * a + np.sqrt(1 - 0.96**2) * side
+    near = lambda v: v + 1e-4 * rng.standard_normal(32)
+    equal = [a] * 20 + [b] * 20
+    rows = equal + [near(-a) for _ in range(1500)] + [near(-b) for _ in range(30)]  # more than a block of one leaf
+    data = [(i, v.tolist()) for i, v in enumerate(rows)] + [(9000, a.tolist()), (9000, b.tolist())]
+    got = {r.vec_id: r[1:] for r in vector_copies(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in range(40)] == [(41, 0, i == 0) for i in range(40)]
+    assert {got[i] for i in range(40, len(rows))} == {(1529, 40, True), (1529, 40, False)}
+    assert got[9000] == (80, 0, False)
