@@ -5,8 +5,9 @@ hyperplane trees. Lists that aren't full are refined with the neighbours of thei
 neighbours until that finds nothing new. Lists are short, but no link is lost with what
 they leave out: whatever links connect within a leaf, or are found later, is tied together
 in a table of its own. Its components are then compared block by block, which counts all
-links. A sample of vectors is compared with all others; while links are missing, more
-trees are added.
+links. There are as many trees as a lone pair needs to share a leaf, which grows with their
+depth. A sample of vectors is compared with all others; while links are missing, more trees
+are added.
 
 No list needs a neighbour farther than a link of a link can be: for links at cosine t,
 that is 2t² - 1.
@@ -27,7 +28,10 @@ from gantry.operators.materialize import cut_lineage
 NEIGHBOURS = 12
 LEAF_ROWS = 256
 BLOCK_ROWS = 1024
+#: Trees searched at a time.
 TREES = 8
+#: Chance that a pair just near enough to be linked shares no leaf.
+MISSED = 0.001
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -49,6 +53,14 @@ def _unit(vectors: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
+def trees_needed(depth: int, link: float) -> int:
+    """Trees of ``depth`` planes after which a pair at cosine ``link`` is ``MISSED`` at most."""
+    together = (1 - math.acos(max(-1.0, min(1.0, link))) / math.pi) ** depth
+    if together == 0:
+        raise ValueError("opposite vectors share no leaf: link must be above -1")
+    return 1 if together >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
 def _leaves(unit: DataFrame, depth: int, trees: range) -> DataFrame:
     """Every vector once for each tree, with its leaf; overfull leaves are dealt into blocks.
 
@@ -196,7 +208,11 @@ def _count_links(unit: DataFrame, names: DataFrame, link: float) -> DataFrame:
 
 
 def _recall(unit: DataFrame, counts: DataFrame, link: float, queries: int) -> float:
-    """Share of the true links of ``queries`` sampled vectors that were counted."""
+    """Share of its true links that was counted for a sampled vector, on average.
+
+    Vectors with few links and those with many are averaged apart, and the lower figure is
+    given, so that a crowd doesn't hide lost pairs. Vectors without links don't count.
+    """
     sample = unit.orderBy(F.xxhash64("id")).limit(queries).toPandas()
 
     def compare(batches):
@@ -206,12 +222,14 @@ def _recall(unit: DataFrame, counts: DataFrame, link: float, queries: int) -> fl
                 own, asked = np.array([len(r) == size for r in rows]), sample[sample["v"].map(len) == size]
                 x = np.frombuffer(b"".join(r for r in rows if len(r) == size)).reshape(own.sum(), -1)
                 q = np.frombuffer(b"".join(map(bytes, asked["v"]))).reshape(len(asked), x.shape[1])
-                linked = (q @ x.T >= link) & (asked["id"].to_numpy()[:, None] != ids[own])
+                linked = (q @ x.T >= link + 1e-12) & (asked["id"].to_numpy()[:, None] != ids[own])
                 yield pa.RecordBatch.from_pydict({"id": asked["id"].to_numpy(), "links": linked @ copies[own]})
 
     true = unit.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    row = true.join(counts, "id", "left").agg(F.sum("links"), F.sum("n_links")).first()
-    return 1.0 if not row[0] else (row[1] or 0) / row[0]
+    # A cosine within rounding of the limit may be taken either way.
+    share = F.least(F.lit(1.0), F.coalesce("n_links", F.lit(0)) / F.col("links"))
+    each = true.filter("links > 0").join(counts, "id", "left").groupBy(F.col("links") <= NEIGHBOURS).agg(F.avg(share).alias("share"))
+    return min((row["share"] for row in each.collect()), default=1.0)
 
 
 def vector_copies(
@@ -224,7 +242,8 @@ def vector_copies(
     key that links connect, and ``kept`` marks its row. Vectors that are null, empty, zero,
     or hold null or non-finite components link with nothing, nor do rows with a null key,
     whose component is null. ``key`` must be an integer column. Comparing a component costs
-    the square of its size, spread over blocks.
+    the square of its size, spread over blocks. Links are searched for until ``queries``
+    sampled vectors have ``least_recall`` of theirs.
     """
     rows = df.select(F.col(key).cast("long").alias("id"), F.arrow_udf(_unit, "binary")(F.col(vector)).alias("v"))
     rows = cut_lineage(rows.filter("id is not null and v is not null").distinct())
@@ -234,17 +253,23 @@ def vector_copies(
     unit = cut_lineage(rows.groupBy("v", "alone").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
     reach, depth = 2 * link**2 - 1, max(0, math.ceil(math.log2(max(1, unit.count()) / LEAF_ROWS)))
     graph = ties = None
-    trees = 0
+    trees, wanted = 0, trees_needed(depth, link)
     while True:
-        found = _nearest(_leaves(unit, depth, range(trees, trees + TREES)), link, reach)
-        trees += TREES
-        near, tied = found.filter("cosine is not null"), found.filter("cosine is null").select("id", "other")
-        graph, links = _descend(_shortened(near if graph is None else graph.union(near)), unit, link, reach)
-        ties = cut_lineage((tied if ties is None else ties.union(tied)).union(links).distinct())
+        while trees < wanted:
+            upto = min(trees + TREES, wanted)
+            found = _nearest(_leaves(unit, depth, range(trees, upto)), link, reach)
+            near, tied = found.filter("cosine is not null"), found.filter("cosine is null").select("id", "other")
+            graph = _shortened(near if graph is None else graph.union(near))
+            ties = tied if ties is None else ties.union(tied)
+            trees = upto
+        graph, links = _descend(graph, unit, link, reach)
+        ties = cut_lineage(ties.union(links).distinct())
         names = components(ties, "id", "other")
         counts = cut_lineage(_count_links(unit, names, link))
-        if _recall(unit, counts, link, queries) >= least_recall or trees >= 8 * TREES:
+        # Every further tree can join any pair, so this ends.
+        if _recall(unit, counts, link, queries) >= least_recall:
             break
+        wanted = 2 * trees
     each = unit.join(counts, "id", "left").join(names.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("v").alias("_v"), F.col("alone").alias("_alone"), F.coalesce("component", "id").alias("component"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

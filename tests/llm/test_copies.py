@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from gantry.llm import vector_copies as search
 from gantry.llm.near_copies import SLOTS, bag_min_hash, drop_near_copies, near_copy_classes
 from gantry.llm.vector_copies import vector_copies
 
@@ -108,3 +109,17 @@ def test_links_between_crowds_are_kept(spark):
     assert [got[i] for i in range(40)] == [(41, 0, i == 0) for i in range(40)]
     assert {got[i] for i in range(40, len(rows))} == {(1529, 40, True), (1529, 40, False)}
     assert got[9000] == (80, 0, False)
+
+
+def test_lone_pairs_are_found_beside_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(search, "LEAF_ROWS", 4)  # trees as deep as those of a large table
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first, side = unit(rng.standard_normal((1000, 64))), rng.standard_normal((1000, 64))
+    side = unit(side - (side * first).sum(1, keepdims=True) * first)
+    second = 0.951 * first + np.sqrt(1 - 0.951**2) * side
+    crowd = unit(rng.standard_normal((1, 64))) + 0.001 * rng.standard_normal((1000, 64))
+    data = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second, crowd]))]
+    got = {r.vec_id: r for r in vector_copies(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    assert sum(got[1000 + i].component_id == i for i in range(1000)) >= 995
+    assert all(got[i].n_links == 999 for i in range(2000, 3000))
