@@ -3,8 +3,9 @@
 A sparse logistic regression over word n-grams classifies paragraphs into licence
 families and an unknown class. It is trained on passages of standard notices and on
 other sentences that mention licensing terms. Its limit of certainty is set on held-out
-sentences of the unknown class, and a family is reported only if the paragraph also
-shares enough n-grams with that family's notices.
+sentences of the unknown class, and a family is reported only if the passage also shares
+enough n-grams with that family's notices. Paragraphs are judged by short runs of words
+around whatever speaks of licensing, so a statement counts wherever it stands.
 
 Training and scoring use Spark ML and DataFrame expressions only.
 """
@@ -12,7 +13,6 @@ Training and scoring use Spark ML and DataFrame expressions only.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,23 +29,30 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "This project is available under the Apache 2.0 license.",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This software is licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         "SPDX-License-Identifier: MIT",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU General Public License along with this program.",
         "Distributed under the GNU GPL v2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
@@ -66,6 +73,18 @@ NOTICES = {
     ],
 }
 
+#: What the licences are called where a text only names them.
+NAMES = {
+    "Apache": ["Apache 2.0", "Apache License 2.0", "the Apache License", "Apache-2.0"],
+    "MIT": ["MIT", "the MIT License", "the MIT terms"],
+    "BSD": ["BSD", "the BSD License", "the 2-Clause BSD License", "BSD-3-Clause"],
+    "GPL": ["GPL", "GPLv2", "GPLv3", "the GPL, version 2 or later", "the GNU GPL", "the LGPL", "the AGPL", "GPL-3.0"],
+    "CC-BY": ["CC BY", "CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution"],
+    "CC-BY-NC": ["CC BY-NC", "CC BY-NC 4.0", "CC BY NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial"],
+}
+VERBS = ("Licensed", "Released", "Distributed", "Available", "Published")
+STATEMENTS = {c: texts + [f"{verb} under {name}." for name in NAMES.get(c, []) for verb in VERBS] for c, texts in NOTICES.items()}
+
 #: Sentences that use the same words without stating a licence.
 OTHER_SENTENCES = [
     "You need a driving licence to rent a car in this country.",
@@ -84,25 +103,50 @@ OTHER_SENTENCES = [
     "Redistribution of income was the topic of the debate.",
     "Under the terms of the agreement both sides withdraw.",
     "The common attribution of the painting to his pupil is wrong.",
+    "She studied physics at MIT before she moved to Boston.",
+    "The Apache helicopter landed near the village under fire.",
+    "Er kam mit dem Hund und ging mit der Katze.",
+    "The letter went to the director with his assistant in cc.",
 ]
 
-#: A paragraph without any of these states no licence.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "cc by", "cc-by", "creative commons", "gnu ")
+#: What every statement of a licence holds: a word about licensing.
+CUES = r"(?i)licen[cs]|copyright|\brights reserved|permission|redistribut|creative commons|\b(?:gnu|cc)\b"
+#: The same for a single word.
+CUE_WORDS = r"licen[cs]|copyright|^reserved$|permission|redistribut|^(?:creative|gnu|cc)$"
+
+#: Words judged together, and those up to which a line is also judged as a whole.
+WINDOW, WHOLE = 5, 40
 
 
 def has_cue(text: Column) -> Column:
-    lower = F.lower(text)
-    return reduce(Column.__or__, [lower.contains(cue) for cue in CUES])
+    return text.rlike(CUES)
 
 
-def ngrams(text: Column) -> Column:
-    """Words and word pairs of a text, lower-cased, with edge markers."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![0-9])"), lambda w: w != "")
+def words_of(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![0-9])"), lambda w: w != "")
+
+
+def ngrams_of(words: Column) -> Column:
+    """Words and word pairs, with edge markers."""
     framed = F.concat(F.array(F.lit("^")), words, F.array(F.lit("$")))
     pairs = F.zip_with(F.slice(framed, F.lit(1), F.size(framed) - 1), F.slice(framed, F.lit(2), F.size(framed)), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(words, pairs)
 
 
+def ngrams(text: Column) -> Column:
+    """Lower-cased words and word pairs of a text, with edge markers."""
+    return ngrams_of(words_of(text))
+
+
+def windows(words: Column) -> Column:
+    """All runs of ``WINDOW`` words around a cue, and a line of up to ``WHOLE`` words itself."""
+    last = F.greatest(F.size(words) - WINDOW + 1, F.lit(1))
+    at = F.filter(F.transform(words, lambda w, i: F.when(w.rlike(CUE_WORDS), i + 1)), lambda i: i.isNotNull())
+    starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(F.least(last, F.greatest(i - WINDOW + 1, F.lit(1))), F.least(last, i)))))
+    whole = F.when((F.size(words) <= WHOLE) | (F.size(at) == 0), F.array(F.slice(words, 1, WHOLE))).otherwise(F.array().cast("array<array<string>>"))
+    return F.concat(whole, F.transform(starts, lambda i: F.slice(words, i, F.lit(WINDOW))))
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """A fitted classifier, its classes in label order, and the least probability to accept."""
@@ -130,7 +174,7 @@ def fit_licence_model(spark: SparkSession, false_alarms: float = 0.01) -> Licenc
     unknown passages stay below, and 0.5 at least.
     """
     classes = (UNKNOWN, *NOTICES)
-    known = [(float(classes.index(c)), i, t) for c, texts in NOTICES.items() for i, t in enumerate(texts)]
+    known = [(float(classes.index(c)), i, t) for c, texts in STATEMENTS.items() for i, t in enumerate(texts)]
     rows = known + [(0.0, i, t) for i, t in enumerate(OTHER_SENTENCES)]
     passages = _passages(spark.createDataFrame(rows, "label double, i int, text string").coalesce(1)).withColumn("grams", ngrams(F.col("text")))
     held_out = (F.col("label") == 0) & (F.col("i") % 4 == 0)
@@ -144,20 +188,35 @@ def fit_licence_model(spark: SparkSession, false_alarms: float = 0.01) -> Licenc
 
 def find_licences(docs: DataFrame, model: LicenceModel, *, key: str = "doc_id", text: str = "text", least_shared: float = 0.5) -> DataFrame:
     """One row for each paragraph that speaks of licensing: key, ``paragraph`` (its line number
-    from 0), ``family``, ``probability``, ``shared`` (part of its n-grams in the family's
-    notices) and ``passage``.
+    from 0), ``family``, ``probability``, ``shared`` (part of the n-grams in the family's
+    notices) and ``passage``. Both measures are those of the best run of words.
 
-    ``family`` is unknown if the classifier isn't certain or the notices don't confirm it.
+    ``family`` is the one that most of the paragraph speaks for, and unknown if the classifier
+    isn't certain of any run of words or the notices don't confirm it.
     Null and empty texts have no such paragraph. Repeated rows give repeated results.
     """
-    notices = F.create_map(*[x for c, texts in NOTICES.items() for x in (F.lit(c), F.array_distinct(F.flatten(F.array(*[ngrams(F.lit(t)) for t in texts]))))])
-    lines = docs.filter(has_cue(F.col(text))).select(F.col(key), F.posexplode(F.split(text, "\n")).alias("paragraph", "passage"))
-    found = model.pipeline.transform(lines.filter(has_cue(F.col("passage"))).withColumn("grams", ngrams(F.col("passage"))))
+    notices = F.create_map(*[x for c, texts in STATEMENTS.items() for x in (F.lit(c), F.array_distinct(F.flatten(F.array(*[ngrams(F.lit(t)) for t in texts]))))])
+    lines = docs.filter(has_cue(F.col(text))).select(F.col(key).alias("_key"), F.posexplode(F.split(text, "\n")).alias("paragraph", "passage"))
+    lines = lines.filter(has_cue(F.col("passage"))).withColumn("_row", F.monotonically_increasing_id())
+    parts = lines.withColumn("_part", F.explode(windows(words_of(F.col("passage"))))).withColumn("grams", ngrams_of(F.col("_part")))
     names = F.array(*[F.lit(c) for c in model.classes])
     guess = F.element_at(names, F.col("prediction").cast("int") + 1)
     grams = F.array_distinct("grams")
-    scored = found.withColumns({"_guess": guess, "probability": F.array_max(vector_to_array("probability"))}).withColumn(
+    scored = model.pipeline.transform(parts).withColumns({"_guess": guess, "probability": F.array_max(vector_to_array("probability"))}).withColumn(
         "shared", F.coalesce(F.size(F.array_intersect(grams, notices[F.col("_guess")])) / F.size(grams), F.lit(0.0))
     )
     sure = (F.col("_guess") != UNKNOWN) & (F.col("probability") >= model.least) & (F.col("shared") >= least_shared)
-    return scored.select(key, "paragraph", F.when(sure, F.col("_guess")).otherwise(UNKNOWN).alias("family"), "probability", "shared", "passage")
+    measures = [F.max("probability").alias("_p"), F.max("shared").alias("_s")]
+    for i, c in enumerate(NOTICES):
+        own = sure & (F.col("_guess") == c)
+        measures += [
+            F.sum(F.when(own, F.col("probability"))).alias(f"_votes{i}"), F.max(F.when(own, F.col("probability"))).alias(f"_p{i}"),
+            F.max(F.when(own, F.col("shared"))).alias(f"_s{i}"),
+        ]
+    judged = scored.groupBy("_row", "_key", "paragraph", "passage").agg(*measures)
+    each = [F.struct(F.col(f"_votes{i}").alias("votes"), F.lit(c).alias("family"), F.col(f"_p{i}").alias("p"), F.col(f"_s{i}").alias("s")) for i, c in enumerate(NOTICES)]
+    best = F.array_max(F.filter(F.array(*each), lambda e: e["votes"].isNotNull()))
+    return judged.withColumn("_best", best).select(
+        F.col("_key").alias(key), "paragraph", F.coalesce("_best.family", F.lit(UNKNOWN)).alias("family"),
+        F.coalesce("_best.p", "_p").alias("probability"), F.coalesce("_best.s", "_s").alias("shared"), "passage",
+    )

@@ -98,6 +98,24 @@ def test_licences_are_named_and_other_uses_are_not(spark):
     assert {r.paragraph for r in found} == {1}
 
 
+def test_licences_are_named_in_long_lines(spark):
+    # Standard notices and made-up sentences around them.
+    permission = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions:"
+    )
+    story = "the old mill by the river was painted again last summer and many people came to see it"
+    cases = {
+        permission: "MIT",
+        f"All photos of {story} are licensed under CC BY 4.0 and {story}.": "CC-BY",
+        f"All photos of {story} are licensed under CC BY-NC 4.0 and {story}.": "CC-BY-NC",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    assert {r.passage: r.family for r in find_licences(docs, fit_licence_model(spark)).collect()} == cases
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(5)
     texts = ["copy"] * 400 + ["".join(rng.choice("abc") for _ in range(rng.randint(0, 90))) for _ in range(900)] + [None, ""]
