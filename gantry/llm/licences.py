@@ -109,10 +109,10 @@ OTHER_SENTENCES = [
     "The letter went to the director with his assistant in cc.",
 ]
 
-#: What every statement of a licence holds: a word about licensing.
-CUES = r"(?i)licen[cs]|copyright|\brights reserved|permission|redistribut|creative commons|\b(?:gnu|cc)\b"
+#: What every statement of a licence holds: a word about licensing, or a licence's name.
+CUES = r"(?i)licen[cs]|copyright|\brights reserved|permission|redistribut|creative commons|\b(?:spdx|gnu|apache|mit|bsd|cc|[al]?gpl(?:v?[0-9.]+)?)\b"
 #: The same for a single word.
-CUE_WORDS = r"licen[cs]|copyright|^reserved$|permission|redistribut|^(?:creative|gnu|cc)$"
+CUE_WORDS = r"licen[cs]|copyright|^reserved$|permission|redistribut|^(?:creative|spdx|gnu|apache|mit|bsd|cc|[al]?gpl(?:v?[0-9.]+)?)$"
 
 #: Words judged together, and those up to which a line is also judged as a whole.
 WINDOW, WHOLE = 5, 40

@@ -98,7 +98,7 @@ def test_licences_are_named_and_other_uses_are_not(spark):
     assert {r.paragraph for r in found} == {1}
 
 
-def test_licences_are_named_in_long_lines(spark):
+def test_licences_are_named_in_long_lines_and_by_name_only(spark):
     # Standard notices and made-up sentences around them.
     permission = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -111,6 +111,12 @@ def test_licences_are_named_in_long_lines(spark):
         permission: "MIT",
         f"All photos of {story} are licensed under CC BY 4.0 and {story}.": "CC-BY",
         f"All photos of {story} are licensed under CC BY-NC 4.0 and {story}.": "CC-BY-NC",
+        "Released under GPLv3.": "GPL",
+        "Distributed under the GPL, version 2 or later.": "GPL",
+        "Available under Apache 2.0.": "Apache",
+        "Published under the MIT terms.": "MIT",
+        f"He met a professor from MIT when {story}.": "unknown",
+        "Sie fuhr mit dem Rad unter der alten Brücke durch.": "unknown",
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
     assert {r.passage: r.family for r in find_licences(docs, fit_licence_model(spark)).collect()} == cases
