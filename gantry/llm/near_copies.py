@@ -175,11 +175,12 @@ def overlaps(bags: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> n
     return common / (sizes[rows][:, None] + sizes[columns] - common)
 
 
-def _remaining_links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
-    """Links between the components of each band, as ``a, b``.
+def comparison_cells(members: DataFrame) -> DataFrame:
+    """Where the documents of each band meet: ``key`` and its place in each ``cell``.
 
     A band's documents are dealt into blocks. Every block of documents outside the main
-    component meets every block of the band in a cell of its own.
+    component meets every block of the band in a cell of its own. Cells of bands with a
+    single block share a ``group``, so that small ones don't each cost a task's round trip.
     """
     counts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
     bands = counts.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
@@ -191,10 +192,14 @@ def _remaining_links(members: DataFrame, bags: DataFrame, least: float) -> DataF
     across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda j: F.struct(F.col("row").alias("i"), j.alias("j")))
     cells = dealt.withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(down, across)).otherwise(down)))
     groups = max(1, members.count() // (2 * BLOCK_ROWS))
-    cells = cells.select(
-        "key", "component", F.xxhash64("band", "cell.i", "cell.j").alias("cell"),
+    return cells.select(
+        "key", "component", "blocks", F.xxhash64("band", "cell.i", "cell.j").alias("cell"),
         (F.col("outside") & (F.col("row") == F.col("cell.i"))).alias("in_row"), (F.col("column") == F.col("cell.j")).alias("in_column"),
-    ).withColumn("group", F.pmod("cell", F.lit(groups)))
+    ).withColumn("group", F.when(F.col("blocks") > 1, F.col("cell")).otherwise(F.pmod("cell", F.lit(groups)))).drop("blocks")
+
+
+def _remaining_links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Links between the components of each band, as ``a, b``."""
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("cell")
@@ -213,7 +218,7 @@ def _remaining_links(members: DataFrame, bags: DataFrame, least: float) -> DataF
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return cut_lineage(cells.join(bags, "key").groupBy("group").applyInArrow(compare, "a long, b long").distinct())
+    return cut_lineage(comparison_cells(members).join(bags, "key").groupBy("group").applyInArrow(compare, "a long, b long").distinct())
 
 
 def near_copy_classes(docs: DataFrame, *, least: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:

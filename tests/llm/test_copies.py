@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from gantry.llm import vector_copies as search
-from gantry.llm.near_copies import SLOTS, bag_min_hash, drop_near_copies, near_copy_classes
+from gantry.llm.near_copies import BLOCK_ROWS, SLOTS, bag_min_hash, comparison_cells, drop_near_copies, near_copy_classes
 from gantry.llm.vector_copies import vector_copies
 
 
@@ -65,6 +65,12 @@ def test_null_and_repeated_keys(spark):
     assert near_copy_classes(docs.filter("doc_id > 9")).count() == 0
 
 
+def test_no_task_gets_a_whole_band(spark):
+    members = spark.range(8000).selectExpr("1L band", "id key", "id component")
+    groups = comparison_cells(members).groupBy("group").count().collect()
+    assert max(r["count"] for r in groups) < 3 * BLOCK_ROWS
+
+
 def test_signatures_estimate_weighted_similarity():
     shingles = np.arange(1, 401, dtype=np.uint64)
     a, b = np.where(shingles % 2 == 0, 3, 1), np.where(shingles % 2 == 0, 1, 2)
