@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantry.llm import bpe, licences, line_rules, near_copies, packing, shards, token_files, toxicity, url_templates, vector_copies
+from gantry.llm import (
+    bpe, licences, line_rules, near_copies, packing, resampling, shards, token_files, toxicity, url_templates, vector_copies, warc,
+)
 from gantry.llm.tokens import tokenizer_file
 from gantry.session import run_dir
 
@@ -103,3 +105,23 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def vector_copies_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding at cosine 0.95."""
     return vector_copies.vector_copies(table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and report the records that reading them back gives."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+
+    def page(name: str):
+        return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "target_uri",
+    )
+
+
+def draw_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights and ranks of all documents in a draw of a quarter that resembles the benchmark's texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
