@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantry.llm.tokens import ChunkEncoder, WordSplitter
+from gantry.llm.tokens import TextEncoder, WordSplitter
 
 #: Stands for the end-of-word suffix, so that it counts as one character.
 END = "￿"
@@ -155,23 +155,20 @@ class SpeculativeBpe:
                 proposed[i] = exact
         return proposed
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        return self.splitter.encode_chunks(chunks, self.encode_words)
-
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' own spelling, with blanks between, as a file without a decoder asks for."""
         return " ".join(self.names[ids])
 
 
-def codec(path: str) -> tuple[SpeculativeBpe, ChunkEncoder]:
+def codec(path: str) -> tuple[SpeculativeBpe, TextEncoder]:
     """This worker's codec of the file at ``path``."""
     if path not in _codecs:
         bpe = SpeculativeBpe(path)
-        _codecs[path] = bpe, ChunkEncoder(bpe.encode_chunks)
+        _codecs[path] = bpe, TextEncoder(bpe.splitter, bpe.encode_words)
     return _codecs[path]
 
 
-def id_lists(encoder: ChunkEncoder, texts: pa.Array) -> pa.Array:
+def id_lists(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
     """The ids of each text as one array of lists."""
     parts = [
         pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.view("<i4")))

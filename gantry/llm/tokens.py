@@ -1,34 +1,32 @@
-"""Token ids of whole texts, looked up chunk by chunk.
+"""Token ids of whole texts, looked up word by word.
 
 No token reaches over a blank or a line feed in the tokenizers used here, so a text's
-ids are the ids of its blank-separated chunks, one after the other. Most chunks of a
-corpus repeat; each Python worker keeps the ids of the chunks it has met and gives
-only new ones to the tokenizer.
+ids are the ids of its blank-separated chunks, one after the other. A slice of texts is cut
+into its distinct chunks and those into words as whole Arrow arrays; each Python worker keeps
+the ids of words it has met and gives only new ones to the tokenizer.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-#: Chunks that a worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 1_000_000
-#: Longer chunks seldom repeat and are encoded each time.
+#: Words that a worker remembers before it starts afresh (about 80 MB).
+REMEMBERED = 400_000
+#: Longer words seldom repeat and are encoded each time.
 LONGEST_REMEMBERED = 64
 #: Texts encoded at a time, in bytes; a longer text comes alone.
 SLICE_BYTES = 6_000_000
 
-_workers: dict[str, "ChunkEncoder"] = {}
+_workers: dict[str, "TextEncoder"] = {}
 
 
 def tokenizer_file(folder: str | None = None, name: str = DEFAULT_FILE) -> str:
@@ -36,12 +34,14 @@ def tokenizer_file(folder: str | None = None, name: str = DEFAULT_FILE) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class ChunkEncoder:
-    """Encodes texts through ``encode_new``, which turns a list of chunks into lists of ids."""
+class TextEncoder:
+    """Encodes texts through ``encode_words``, which turns a list of words into lists of ids."""
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
-        self.encode_new = encode_new
-        self.known: dict[str, bytes] = {}
+    def __init__(self, splitter: "WordSplitter", encode_words: Callable[[list[str]], list[list[int]]]):
+        self.splitter, self.encode_words = splitter, encode_words
+        # What stands between two blanks has no ids; added tokens have one.
+        self.fixed = {"": b""} | {name: array("I", [i]).tobytes() for name, i in splitter.added.items()}
+        self.known = dict(self.fixed)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Slices of the texts, in order: all their ids, and where each text's ids end.
@@ -58,36 +58,47 @@ class ChunkEncoder:
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = pc.dictionary_encode(chunks.flatten())
-        table = self._lookup(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        starts, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        ids, ends = np.frombuffer(b"".join(table), "<u4"), np.cumsum(sizes[codes])
-        ids = ids[np.repeat(starts[codes] - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1])]
-        return ids, ends[np.cumsum(pc.list_value_length(chunks).to_numpy()) - 1]
-
-    def _lookup(self, chunks: list[str]) -> list[bytes]:
+        words, of_word, n_words = self.splitter.split(coded.dictionary)
+        ids, sizes = gather(*self._lookup(words), of_word)
+        until = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(n_words))]  # ids before each chunk
+        ids, sizes = gather(ids, np.diff(until), coded.indices.to_numpy())
+        return ids, np.cumsum(sizes)[np.cumsum(pc.list_value_length(chunks).to_numpy()) - 1]
+
+    def _lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each has."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = dict(self.fixed)
         known = self.known
-        new = [c for c in chunks if c not in known]
-        for chunk, ids in zip(new, self.encode_new(new)):
-            known[chunk] = array("I", ids).tobytes()
-        found = [known[c] for c in chunks]
-        for chunk in new:
-            if len(chunk) > LONGEST_REMEMBERED:
-                del known[chunk]
-        return found
+        new = [w for w in words if w not in known]
+        known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode_words(new))))
+        found = [known[w] for w in words]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
+def strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def gather(ids: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with the given sizes, in the order of the numbers ``wanted``, and their sizes."""
+    starts, own = (np.cumsum(sizes) - sizes)[wanted], sizes[wanted]
+    ends = np.cumsum(own)
+    return ids[np.repeat(starts - ends + own, own) + np.arange(ends[-1] if len(ends) else 0)], own
 
 
 class WordSplitter:
-    """Normalises a chunk and cuts it into byte-level words as one tokenizer file does.
+    """Normalises chunks and cuts them into byte-level words as one tokenizer file does.
 
-    Chunks of ASCII and western European letters are cut here with the file's own pattern;
-    all others go through the library's normaliser and pre-tokenizer.
+    Chunks of ASCII and western European letters are cut all at once with the file's own
+    pattern; all others go through the library's normaliser and pre-tokenizer. Added tokens
+    that a chunk spells out are words of their own.
     """
 
     #: Characters that a file's normaliser can only change by lower-casing them.
-    PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
+    PLAIN = "^[!-~À-ÖØ-öø-ÿ]*$"
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -101,37 +112,40 @@ class WordSplitter:
         cuts = (self.spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         self.pattern = None
         if {s["type"] for s in steps} == {"NFC", "Replace", "Lowercase"} and [c["type"] for c in cuts] == ["Split", "ByteLevel"]:
-            self.pattern = regex.compile(cuts[0]["pattern"]["Regex"])
+            self.pattern = f"({cuts[0]['pattern']['Regex']})"
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.bytes = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
-    def split(self, chunk: str) -> list[str | int]:
-        """Byte-level words; ids stand for the added tokens that the chunk spells out."""
-        if self.pattern and chunk.isascii() and chunk.isalpha():
-            return [chunk.lower()]
-        for name, i in self.added.items():
+    def split(self, chunks: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Distinct words; the number of each chunk's words among them, in order; and each chunk's count."""
+        plain = np.zeros(len(chunks), bool)
+        if self.pattern:
+            plain = pc.match_substring_regex(chunks, self.PLAIN).to_numpy(zero_copy_only=False)
+            for name in self.added:
+                plain &= ~pc.match_substring(chunks, name).to_numpy(zero_copy_only=False)
+        lower = pc.utf8_lower(chunks.filter(pa.array(plain)))
+        mixed = pc.invert(pc.utf8_is_alpha(lower))  # letters alone are one word
+        spaced = pc.replace_substring_regex(lower.filter(mixed), self.pattern, "\\1 ") if self.pattern else lower
+        cut = pc.split_pattern(pc.utf8_rtrim(pc.replace_with_mask(lower, mixed, spaced), " "), " ")
+        coded = pc.dictionary_encode(cut.flatten())
+        words = [w if w.isascii() else w.translate(self.bytes) for w in strings(coded.dictionary)]
+        other = [self.split_one(c) for c in strings(chunks.filter(pa.array(~plain)))]
+        numbers = {w: len(words) + i for i, w in enumerate(dict.fromkeys(w for found in other for w in found))}
+        counts = np.zeros(len(chunks), np.int64)
+        counts[plain], counts[~plain] = pc.list_value_length(cut).to_numpy(), [len(found) for found in other]
+        of_word, mine = np.zeros(counts.sum(), np.int64), np.repeat(plain, counts)
+        of_word[mine], of_word[~mine] = coded.indices.to_numpy(), [numbers[w] for found in other for w in found]
+        return [*words, *numbers], of_word, counts
+
+    def split_one(self, chunk: str) -> list[str]:
+        for name in self.added:
             if name in chunk:
                 before, _, after = chunk.partition(name)
-                return [*self.split(before), i, *self.split(after)]
-        if self.pattern and self.PLAIN.fullmatch(chunk):
-            lower = chunk.lower()
-            words = self.pattern.findall(lower)
-            return words if lower.isascii() else [w.translate(self.bytes) for w in words]
+                return [*self.split_one(before), name, *self.split_one(after)]
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(chunk))]
 
-    def encode_chunks(self, chunks: list[str], encode_words: Callable[[list[str]], list[list[int]]]) -> list[list[int]]:
-        """Ids of each chunk, given a function from distinct words to their ids."""
-        split = [self.split(c) for c in chunks]
-        distinct = list({w for words in split for w in words if isinstance(w, str)})
-        ids = dict(zip(distinct, encode_words(distinct)))
-        return [
-            ids[words[0]] if len(words) == 1 and words[0] in ids
-            else [i for w in words for i in (ids[w] if isinstance(w, str) else [w])]
-            for words in split
-        ]
-
 
-def library_encoder(path: str) -> ChunkEncoder:
+def library_encoder(path: str) -> TextEncoder:
     """This worker's encoder around the BPE model of the tokenizers library, without special
     tokens, truncation or padding."""
     if path not in _workers:
@@ -141,5 +155,5 @@ def library_encoder(path: str) -> ChunkEncoder:
         def encode_words(words: list[str]) -> list[list[int]]:
             return [[t.id for t in model.tokenize(w)] for w in words]
 
-        _workers[path] = ChunkEncoder(lambda chunks: splitter.encode_chunks(chunks, encode_words))
+        _workers[path] = TextEncoder(splitter, encode_words)
     return _workers[path]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +34,7 @@ SPELLED = re.compile(r"(?<!\S)(\w)[ .*_-]+(?=\w(?!\S))")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 DIGIT_LETTERS = str.maketrans("01345$@", "oieassa")
 
-#: The model this worker scores with, and the margins of the chunks it has met.
-_latest: list = [None, {}]
+#: Chunks whose margins a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 
@@ -229,11 +229,7 @@ def score_documents(df: DataFrame, model: ToxicityModel, *, text: str = "text",
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
-        if _latest[0] is not sent.value:
-            _latest[:] = sent.value, {}
-        known = _latest[1]
+    def probabilities(texts: pa.Array, known: dict[str, float]) -> pa.Array:
         out = []
         for start in range(0, len(texts), 512):
             chunks = chunks_of(texts.slice(start, 512))
@@ -248,4 +244,10 @@ def score_documents(df: DataFrame, model: ToxicityModel, *, text: str = "text",
             out.append(np.maximum.reduceat(margins, np.cumsum(sizes) - sizes))
         return pa.array(sent.value.probability(np.concatenate(out)) if out else [], pa.float64())
 
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, float] = {}  # goes with the task, so later ones have the memory
+        for texts in batches:
+            yield probabilities(texts, known)
+
     return df.withColumn(score, scored(F.col(text)))
