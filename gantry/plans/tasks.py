@@ -101,16 +101,26 @@ def is_work(task_type):
     return ~F.coalesce(task_type.isin(list(NON_WORK_TYPES)), F.lit(False))
 
 
+def progress_marks(task: DataFrame) -> DataFrame:
+    """What each task row adds to its project's ``tasks``, ``started`` and ``finished``: 1 or 0."""
+    work, finished = is_work(F.col("task_type")), F.col("act_end_date").isNotNull()
+    started = finished | text_to_date(F.col("act_begin_date")).isNotNull()
+    marks = {"tasks": work, "started": work & started, "finished": work & finished}
+    return task.select("project_code", "task_code_1", "update_date", *[m.cast("long").alias(n) for n, m in marks.items()])
+
+
+def sum_progress(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("project_code").agg(*[F.sum(c).alias(c) for c in ("tasks", "started", "finished")])
+
+
+def with_share_finished(counts: DataFrame) -> DataFrame:
+    """Projects that have work tasks, with the percentage that is finished."""
+    return counts.filter("tasks > 0").withColumn("pct_finished", F.lit(100.0) * F.col("finished") / F.col("tasks"))
+
+
 def project_progress(current: DataFrame) -> DataFrame:
     """Per project, how many current work tasks have started and finished."""
-    work = current.filter(is_work(F.col("task_type")))
-    started = text_to_date(F.col("act_begin_date")).isNotNull() | F.col("act_end_date").isNotNull()
-    agg = work.groupBy("project_code").agg(
-        F.count(F.lit(1)).alias("tasks"),
-        F.count(F.when(started, 1)).alias("started"),
-        F.count(F.when(F.col("act_end_date").isNotNull(), 1)).alias("finished"),
-    )
-    return agg.withColumn("pct_finished", F.lit(100.0) * F.col("finished") / F.col("tasks"))
+    return with_share_finished(sum_progress(progress_marks(current)))
 
 
 def critical_tasks(current: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -183,7 +193,11 @@ def milestone_changes(task: DataFrame, rules: MilestoneRules = DEFAULT_RULES) ->
 
     Versions of a task are ordered by extraction time and exact repeats count once;
     a task's first version gives no row. NULL differs from a date."""
-    versions = distinct_versions(task.filter(is_milestone_code(F.col("task_code"), rules)))
+    return moved_finishes(distinct_versions(task.filter(is_milestone_code(F.col("task_code"), rules))))
+
+
+def moved_finishes(versions: DataFrame) -> DataFrame:
+    """Of distinct versions, those whose planned finish differs from the task's preceding one."""
     w = Window.partitionBy("task_code_1").orderBy("update_date")
     prev = F.lag("target_end_date").over(w)
     marked = versions.select(
@@ -210,7 +224,11 @@ def milestone_changes(task: DataFrame, rules: MilestoneRules = DEFAULT_RULES) ->
 def negative_float_alert_rows(task: DataFrame, calendar: DataFrame) -> DataFrame:
     """Versions whose float in days turns negative: below 0 while the preceding version of
     the task was 0 or more or NULL; a first version alerts when it is already below 0."""
-    versions = with_float_days(distinct_versions(task), calendar)
+    return turned_negative(with_float_days(distinct_versions(task), calendar))
+
+
+def turned_negative(versions: DataFrame) -> DataFrame:
+    """Of distinct versions with ``float_days``, those that alert."""
     w = Window.partitionBy("task_code_1").orderBy("update_date")
     marked = versions.withColumn("_prev", F.lag("float_days").over(w)).withColumn(
         "_first", F.row_number().over(w) == 1
@@ -226,12 +244,19 @@ def hour_start(ts):
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
-def hourly_update_counts(task: DataFrame) -> DataFrame:
-    """Per project and UTC hour of extraction: rows (repeats included) and distinct task ids."""
-    rows = task.withColumn("window_start", hour_start(F.col("update_date")))
-    agg = rows.groupBy("project_code", "window_start").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("task_code_1").alias("distinct_tasks")
-    )
+def task_hours(task: DataFrame) -> DataFrame:
+    """How many rows of each task were extracted in each UTC hour."""
+    hours = task.select("project_code", hour_start(F.col("update_date")).alias("window_start"), "task_code_1", F.lit(1).cast("long").alias("n"))
+    return merge_task_hours(hours)
+
+
+def merge_task_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("project_code", "window_start", "task_code_1").agg(F.sum("n").alias("n"))
+
+
+def count_hours(hours: DataFrame) -> DataFrame:
+    """Per project and hour: rows (repeats included) and distinct task ids."""
+    agg = hours.groupBy("project_code", "window_start").agg(F.sum("n").alias("rows"), F.count("task_code_1").alias("distinct_tasks"))
     return agg.select(
         "project_code",
         "window_start",
@@ -241,37 +266,46 @@ def hourly_update_counts(task: DataFrame) -> DataFrame:
     )
 
 
-def update_sessions(task: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per project, extracts grouped into sessions separated by more than ``gap_minutes``.
+def hourly_update_counts(task: DataFrame) -> DataFrame:
+    """Per project and UTC hour of extraction: rows (repeats included) and distinct task ids."""
+    return count_hours(task_hours(task))
 
-    Sessions are first found within each (project, UTC day), so a project holding a
-    large share of all rows is spread over many tasks; the per-day sessions, a much
-    smaller table, are then stitched across day boundaries."""
-    gap = gap_minutes * 60 * 1_000_000
-    micros = F.unix_micros(F.col("update_date"))
-    day = F.floor(F.unix_seconds(F.col("update_date")) / F.lit(86400))
-    rows = task.select("project_code", F.col("update_date"), micros.alias("_us"), day.alias("_day"))
-    w = Window.partitionBy("project_code", "_day").orderBy("_us")
-    opened = F.when(F.col("_us") - F.lag("_us").over(w) <= gap, 0).otherwise(1)
-    local = (
-        rows.withColumn("_open", opened)
-        .withColumn("_sid", F.sum("_open").over(w.rangeBetween(Window.unboundedPreceding, 0)))
-        .groupBy("project_code", "_day", "_sid")
-        .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"), F.count(F.lit(1)).alias("_n"))
-    )
-    w2 = Window.partitionBy("project_code").orderBy("_s")
-    stitched = (
-        local.withColumn("_open", F.when(F.col("_s") - F.lag("_e").over(w2) <= gap, 0).otherwise(1))
-        .withColumn("_gid", F.sum("_open").over(w2.rangeBetween(Window.unboundedPreceding, 0)))
-        .groupBy("project_code", "_gid")
-        .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("rows"))
+
+def update_slots(task: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per project and slot of ``gap_minutes``: first and last extraction (epoch microseconds) and rows.
+
+    Extractions within one slot are never further apart than the gap, so a slot lies in one session."""
+    us = F.unix_micros(F.col("update_date"))
+    slot = F.floor(us / F.lit(gap_minutes * 60 * 1_000_000))
+    rows = task.select("project_code", slot.alias("slot"), us.alias("first"), us.alias("last"), F.lit(1).cast("long").alias("rows"))
+    return merge_slots(rows)
+
+
+def merge_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy("project_code", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
     )
-    return stitched.select(
-        "project_code",
-        F.timestamp_micros(F.col("_s")).alias("session_start"),
-        F.timestamp_micros(F.col("_e")).alias("session_end"),
-        F.col("rows").cast("bigint").alias("rows"),
+
+
+def join_slots(slots: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions: runs of slots whose extractions are no further apart than the gap."""
+    in_time = Window.partitionBy("project_code").orderBy("slot")
+    opened = F.when(F.col("first") - F.lag("last").over(in_time) <= gap_minutes * 60 * 1_000_000, 0).otherwise(1)
+    sessions = slots.withColumn("_opened", opened).withColumn("_session", F.sum("_opened").over(in_time))
+    agg = sessions.groupBy("project_code", "_session").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"),
+        F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("rows").alias("rows"),
     )
+    return agg.drop("_session")
+
+
+def update_sessions(task: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per project, extracts grouped into sessions separated by more than ``gap_minutes``.
+
+    Rows are first summed up by slot, before any shuffle, so a project holding a large share
+    of all rows is a few dozen slots a day like any other."""
+    return join_slots(update_slots(task, gap_minutes), gap_minutes)
 
 
 def late_versions(stored: DataFrame, delay_seconds: int = 3600, block_rows: int = 10_000) -> DataFrame:
