@@ -4,16 +4,14 @@ A forest is given as rows ``(scope..., id, parent, payload...)``: a row's
 parent is the row of the same scope whose id equals its parent value. Roots
 are chosen by a predicate, whatever their parent. The expansion starts from the
 roots and joins the current frontier to its children once per level, carrying
-the path as an array of structs. Each frontier is cut from its lineage with a
-checkpoint, so level ``k`` costs one join instead of ``k - 1``, and the loop stops
-as soon as a frontier is empty.
+the path as an array of structs. Each frontier is stored in the shared folder, so level
+``k`` costs one join instead of ``k - 1``, and the loop stops as soon as a frontier is empty.
 
-Each level joins the frontier to the node table on ``(scope, parent)``. A
-frontier shown by a row count to be small is broadcast, so the node table is
-only scanned; a larger one is shuffled with the node table, and adaptive
-execution splits a parent holding a large share of all children over several
-tasks. Join keys always include the node's parent id, never the scope alone, so
-a scope holding a large share of all rows spreads over many tasks.
+Each level joins the frontier to the node table on ``(scope, parent)``. Spark knows a
+stored frontier's size: it broadcasts a small one, so the node table is only scanned, and
+shuffles a larger one, where adaptive execution splits a parent holding a large share of
+all children over several tasks. Join keys always include the node's parent id, never the
+scope alone, so a scope holding a large share of all rows spreads over many tasks.
 
 Repeated input rows multiply paths. With ``cut_cycles=False`` a parent cycle is
 walked again and again until ``max_depth``; with ``cut_cycles=True`` a link back to
@@ -27,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantry.operators.materialize import cut_lineage
+from gantry.operators.materialize import store_rows
 
 
 def expand_paths(
@@ -56,7 +54,7 @@ def expand_paths(
     scoped = [F.col(s) for s in scope]
 
     roots = nodes.filter(is_root).select(*scoped, F.array(node).alias("path"), F.col(node_id).alias("_tip"))
-    level = cut_lineage(roots)
+    level = store_rows(roots)
 
     child_scope = [f"_c_{s}" for s in scope]
     children = nodes.filter(F.col(parent).isNotNull()).select(
@@ -80,12 +78,12 @@ def expand_paths(
             F.concat(level["path"], F.array(children["_node"])).alias("path"),
             children["_node"][node_id].alias("_tip"),
         )
-        level = cut_lineage(nxt)
+        level = store_rows(nxt)
         size = level.count()
         levels.append(level)
         depth += 1
 
-    # Each checkpointed level keeps its own partitions; merging them without a shuffle
+    # Each stored level has partitions of its own; merging them without a shuffle
     # keeps later stages from running one task per level and partition.
     return stack_levels(levels).coalesce(n_parts).select(*scoped, "path")
 

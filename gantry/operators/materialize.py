@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from gantry.session import shared_dir
+from gantry.session import run_dir, shared_dir
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -20,3 +20,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist(blocking=False)
     return out
+
+
+def store_rows(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared folder and return a scan of it.
+
+    Unlike a checkpoint, the files tell Spark how many bytes there are, so it broadcasts a
+    small table in later joins by itself.
+    """
+    path = run_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

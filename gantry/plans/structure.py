@@ -7,14 +7,16 @@ back to a node already on the path is not followed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantry.functions.keys import normalize_key_of
 from gantry.functions.text import join_codes
-from gantry.operators.graph import ancestor_closure, cycle_members, endless_chains, reach_depths
+from gantry.operators.graph import ancestor_closure, cycle_members, endless_chains, reach_depths, roll_up
 from gantry.operators.hierarchy import expand_paths, tip
-from gantry.operators.materialize import cut_lineage
+from gantry.operators.materialize import cut_lineage, store_rows
 from gantry.plans.schedule import MAX_DEPTH, task_nodes, unify_nodes, wbs_nodes, wbs_paths
 
 SCOPE = ["project_code"]
@@ -215,32 +217,50 @@ def subtree_pairs(wbs: DataFrame) -> DataFrame:
     ).select("project_code", F.col("ancestor").alias("wbs_code"), F.col("node").alias("member"))
 
 
+def tangled_projects(graph: DataFrame) -> DataFrame:
+    """Projects whose WBS isn't a plain forest: a node has several parents, or a root lies below a node
+    (which every parent loop that a root reaches implies)."""
+    several = graph.groupBy("project_code", "id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("project_code")
+    parents = graph.select("project_code", F.col("id").alias("parent"))
+    below = graph.filter("is_root").join(parents, ["project_code", "parent"], "left_semi").select("project_code")
+    return several.unionByName(below).distinct()
+
+
+def subtree_totals(wbs: DataFrame, per_node: DataFrame, merge: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """``(project_code, wbs_code)`` and merged columns of ``per_node`` (by project and ``id``) over each
+    reachable WBS node's subtree. The few tangled projects are handled apart, by node and ancestor."""
+    graph = store_rows(_wbs_graph(wbs).distinct())
+    apart = store_rows(tangled_projects(graph))
+    valued = graph.join(per_node, ["project_code", "id"], "left")
+    plain = valued.join(apart, "project_code", "left_anti")
+    totals = roll_up(plain, scope=SCOPE, node_id="id", parent="parent", is_root=F.col("is_root"), merge=merge)
+    totals = totals.withColumnRenamed("id", "wbs_code")
+    if apart.isEmpty():
+        return totals
+    pairs = subtree_pairs(wbs.join(apart, "project_code", "left_semi")).withColumnRenamed("member", "id")
+    return totals.unionByName(pairs.join(per_node, ["project_code", "id"], "left").groupBy("project_code", "wbs_code").agg(*[put(c).alias(c) for c, put in merge.items()]))
+
+
 def wbs_rollup_dates(wbs: DataFrame, current: DataFrame) -> DataFrame:
-    """Per reachable WBS node: tasks in its subtree, earliest planned start, latest planned finish.
-
-    Tasks are first reduced to one row per WBS node, so the subtree join moves node
-    summaries rather than task rows."""
-    per_node = current.groupBy("project_code", F.col("wbs_code").alias("member")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("target_begin_date").alias("_b"),
-        F.max("target_end_date").alias("_e"),
+    """Per reachable WBS node: tasks in its subtree, earliest planned start, latest planned finish."""
+    per_node = current.groupBy("project_code", F.col("wbs_code").alias("id")).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.min("target_begin_date").alias("first_begin"),
+        F.max("target_end_date").alias("last_end"),
     )
-    # Every node is in its own subtree, so a left join keeps nodes without tasks.
-    return subtree_pairs(wbs).join(per_node, ["project_code", "member"], "left").groupBy("project_code", "wbs_code").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tasks"),
-        F.min("_b").alias("first_begin"),
-        F.max("_e").alias("last_end"),
+    return subtree_totals(wbs, per_node, {"tasks": F.sum, "first_begin": F.min, "last_end": F.max}).select(
+        "project_code", "wbs_code", F.coalesce("tasks", F.lit(0)).cast("bigint").alias("tasks"), "first_begin", "last_end"
     )
 
 
 def wbs_rollup_float(wbs: DataFrame, current_with_float: DataFrame) -> DataFrame:
     """Per reachable WBS node: the smallest float in days below it and how many tasks run negative."""
-    per_node = current_with_float.groupBy("project_code", F.col("wbs_code").alias("member")).agg(
-        F.min("float_days").alias("_m"), F.count(F.when(F.col("float_days") < 0, 1)).alias("_neg")
+    per_node = current_with_float.groupBy("project_code", F.col("wbs_code").alias("id")).agg(
+        F.min("float_days").alias("min_float_days"), F.count(F.when(F.col("float_days") < 0, 1)).alias("negative_tasks")
     )
-    return subtree_pairs(wbs).join(per_node, ["project_code", "member"], "left").groupBy("project_code", "wbs_code").agg(
-        F.min("_m").cast("int").alias("min_float_days"),
-        F.coalesce(F.sum("_neg"), F.lit(0)).cast("bigint").alias("negative_tasks"),
+    return subtree_totals(wbs, per_node, {"min_float_days": F.min, "negative_tasks": F.sum}).select(
+        "project_code", "wbs_code", F.col("min_float_days").cast("int").alias("min_float_days"),
+        F.coalesce("negative_tasks", F.lit(0)).cast("bigint").alias("negative_tasks"),
     )
 
 
