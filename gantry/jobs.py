@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gantry.functions.milestones import DEFAULT_RULES, MilestoneRules
 from gantry.plans import audits as au
 from gantry.plans import estimates as es
+from gantry.plans import matching as mt
 from gantry.plans import models as md
 from gantry.plans import portfolio as pf
 from gantry.plans import report as rp
@@ -22,10 +23,11 @@ from gantry.plans import sites as st
 from gantry.plans import snapshots as sn
 from gantry.plans import structure as ws
 from gantry.plans import tasks as tk
+from gantry.plans import workload as wl
 from gantry.operators.upsert import CurrentRows
 from gantry.operators.versions import versions_before
 from gantry.session import run_dir
-from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, newest_version, table_path, write_version
+from gantry.sources.tables import TABLE_FILES, ScheduleTables, load_tables, newest_version, table_path, write_bucketed, write_version
 from gantry.streaming import tasks as stream
 from gantry.streaming.store import KeyedResults
 
@@ -113,6 +115,10 @@ def site_link_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.site_link_gaps(t.org_unit, t.org_project, t.site, t.register, t.wbs)
 
 
+def unit_site_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mt.unit_site_suggestions(site_link_gaps(spark, base_dir), load_tables(spark, base_dir).site)
+
+
 # --- milestones and the report ---------------------------------------------------
 
 
@@ -294,6 +300,20 @@ def wbs_rollup_float(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.wbs_rollup_float(t.wbs, tk.with_float_days(tk.current_tasks(t.task), t.calendar))
 
 
+def repeated_wbs_branches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mt.repeated_wbs_branches(load_tables(spark, base_dir).wbs)
+
+
+def work_package_sheet(spark: SparkSession, base_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store WBS nodes and current tasks in buckets by project and node, and list each node with its own tasks."""
+    t, cur = _current(spark, base_dir)
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes, tasks = (
+        write_bucketed(df, run_dir(spark, name), ["project_code", "wbs_code"], count) for df, name in ((t.wbs, "nodes"), (cur, "tasks"))
+    )
+    return ws.work_package_sheet(nodes, tasks)
+
+
 def org_unit_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.org_unit_hierarchy(load_tables(spark, base_dir).org_unit)
 
@@ -388,6 +408,21 @@ def work_package_slip(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.work_package_slip(sch.wbs_path_index(t.wbs), t.wbs, ws.wbs_rollup_dates(t.wbs, cur), site_map_of(t))
 
 
+def site_daily_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return wl.site_daily_workload(cur, t.wbs, site_map_of(t))
+
+
+def site_finish_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return wl.site_finish_range(cur, t.wbs, site_map_of(t))
+
+
+def optimistic_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, cur = _current(spark, base_dir)
+    return wl.optimistic_tasks(cur, t.wbs)
+
+
 def site_progress_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     t, cur = _current(spark, base_dir)
     return pf.site_progress_curve(cur, t.wbs, site_map_of(t))

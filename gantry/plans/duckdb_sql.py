@@ -687,6 +687,62 @@ SELECT *, CAST(date_diff('day', previous_end, current_end) AS INTEGER) AS slip_v
 FROM latest WHERE current_end IS NOT NULL AND (previous_end IS NOT NULL OR baseline_end IS NOT NULL)"""
 )
 
+SITE_DAILY_WORKLOAD_SQL = (
+    _SITE_TASKS
+    + """,
+spans AS (
+  SELECT DISTINCT sp.site_code, c.task_code_1, c.target_begin_date AS b, c.target_end_date AS e
+  FROM cur c JOIN tagged g ON g.project_code = c.project_code AND g.snapshot = 'current'
+  JOIN sp ON sp.project_code = c.project_code
+  WHERE c.task_type IN ('TT_Task', 'TT_Rsrc') AND c.target_begin_date <= c.target_end_date
+),
+days AS (SELECT site_code, CAST(unnest(generate_series(b, e, INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+counts AS (SELECT site_code, day, count(*) AS tasks FROM days GROUP BY site_code, day)
+SELECT *, max(tasks) OVER (PARTITION BY site_code) AS peak_tasks FROM counts"""
+)
+
+OPTIMISTIC_TASKS_SQL = (
+    "WITH " + SITE_MAP_CTE + "," + CURRENT_TASKS_CTE + "," + SNAPSHOTS_CTE
+    + f""",
+work AS (
+  SELECT project_code, task_code_1, task_name, act_end_date,
+         trim(regexp_replace(regexp_replace(lower(task_name), '[0-9]', '', 'g'), '\\s+', ' ', 'g')) AS work,
+         date_diff('day', {_ACT_START_CUR}, act_end_date) AS took,
+         CAST(date_diff('day', target_begin_date, target_end_date) AS INTEGER) AS planned_days
+  FROM cur
+  WHERE task_type IN ('TT_Task', 'TT_Rsrc') AND project_code IN (SELECT project_code FROM tagged WHERE snapshot = 'current')
+),
+judged AS (
+  SELECT o.project_code, o.task_code_1, o.task_name, o.planned_days, count(*) AS finished_tasks,
+         count(*) FILTER (WHERE f.took > o.planned_days) AS longer_tasks
+  FROM work o JOIN work f ON f.work = o.work AND f.took >= 0
+  WHERE o.act_end_date IS NULL AND o.planned_days >= 0 AND o.work <> ''
+  GROUP BY o.project_code, o.task_code_1, o.task_name, o.planned_days
+)
+SELECT * FROM judged WHERE finished_tasks >= 10 AND 10 * longer_tasks >= 9 * finished_tasks"""
+)
+
+UNIT_SITE_SUGGESTIONS_SQL = (
+    "WITH gaps AS (" + SITE_LINK_GAPS_SQL + """),
+near AS (
+  SELECT g.key AS unit_name, s.site_code, s.site_name, CAST(levenshtein(g.key, s.site_code) AS INTEGER) AS distance
+  FROM gaps g CROSS JOIN site_master s WHERE g.kind = 'unit_without_site'
+)
+SELECT *, site_code NOT IN (SELECT key FROM gaps WHERE kind = 'site_without_unit') AS has_unit
+FROM near WHERE distance <= 2 QUALIFY distance = min(distance) OVER (PARTITION BY unit_name)"""
+)
+
+WORK_PACKAGE_SHEET_SQL = (
+    "WITH " + CURRENT_TASKS_CTE
+    + """,
+names AS (SELECT DISTINCT project_code, wbs_code, wbs_short_name, wbs_name FROM project_wbs)
+SELECT n.project_code, n.wbs_code, any_value(n.wbs_short_name), any_value(n.wbs_name), count(c.task_code_1) AS tasks,
+       count(c.task_code_1) FILTER (WHERE c.act_end_date IS NULL) AS open_tasks,
+       min(c.target_begin_date) AS first_begin, max(c.target_end_date) AS last_end
+FROM names n LEFT JOIN cur c ON c.project_code = n.project_code AND c.wbs_code = n.wbs_code
+GROUP BY n.project_code, n.wbs_code"""
+)
+
 SITE_PROGRESS_CURVE_SQL = (
     _SITE_TASKS + """,
 pairs AS (SELECT DISTINCT m.site_code, m.project_code, s.snapshot FROM site_map m JOIN snaps s ON s.project_code = m.project_code),

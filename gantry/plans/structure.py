@@ -264,6 +264,24 @@ def wbs_rollup_float(wbs: DataFrame, current_with_float: DataFrame) -> DataFrame
     )
 
 
+def work_package_sheet(nodes: DataFrame, current: DataFrame) -> DataFrame:
+    """Every WBS node with the current tasks that hang directly from it.
+
+    If both tables are bucketed by project and node, nothing is shuffled."""
+    key = ["project_code", "wbs_code"]
+    names = nodes.groupBy(*key).agg(F.max(F.struct("wbs_short_name", "wbs_name")).alias("_n"))
+    tasks = current.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count(F.when(F.col("act_end_date").isNull(), 1)).alias("open_tasks"),
+        F.min("target_begin_date").alias("first_begin"),
+        F.max("target_end_date").alias("last_end"),
+    )
+    return names.join(tasks, key, "left").select(
+        *key, "_n.wbs_short_name", "_n.wbs_name", F.coalesce("tasks", F.lit(0)).alias("tasks"),
+        F.coalesce("open_tasks", F.lit(0)).alias("open_tasks"), "first_begin", "last_end",
+    )
+
+
 def org_units(org_unit: DataFrame) -> DataFrame:
     """Units with 64-bit ids and parents."""
     return org_unit.select(

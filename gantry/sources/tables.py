@@ -10,6 +10,7 @@ pushed down by Catalyst.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,6 +184,26 @@ def newest_version(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(max(done))
 
 
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` under ``path`` in ``buckets`` files by the hash of ``keys``, sorted by them, and return the table.
+
+    Joins with a table bucketed alike and aggregations by these keys need no shuffle.
+    Choose keys that no value dominates: a project and a node rather than a project alone."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    dealt = df.repartition(buckets, *keys)  # one file for each bucket
+    dealt.write.format("parquet").option("path", path).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def open_bucketed(spark: SparkSession, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """The table that ``write_bucketed`` stored under ``path``, for a session that doesn't know it yet."""
+    name, by = f"bucketed_{uuid.uuid4().hex}", ", ".join(f"`{k}`" for k in keys)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    place = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{place}'")
+    return spark.table(name)
+
+
 @dataclass(frozen=True)
 class ScheduleTables:
     """The seven raw inputs of the schedule jobs, already conformed."""

@@ -45,6 +45,10 @@ CASES = [
     ("overdue_tasks", jobs.overdue_tasks, ref.OVERDUE_TASKS_SQL),
     ("upcoming_milestones", jobs.upcoming_milestones, ref.UPCOMING_MILESTONES_SQL),
     ("snapshot_structure_diff", jobs.snapshot_structure_diff, ref.SNAPSHOT_STRUCTURE_DIFF_SQL),
+    ("site_daily_workload", jobs.site_daily_workload, ref.SITE_DAILY_WORKLOAD_SQL),
+    ("optimistic_tasks", jobs.optimistic_tasks, ref.OPTIMISTIC_TASKS_SQL),
+    ("unit_site_suggestions", jobs.unit_site_suggestions, ref.UNIT_SITE_SUGGESTIONS_SQL),
+    ("work_package_sheet", jobs.work_package_sheet, ref.WORK_PACKAGE_SHEET_SQL),
     ("register_date_audit", jobs.register_date_audit, ref.REGISTER_DATE_AUDIT_SQL),
     ("task_validation", jobs.task_validation, ref.TASK_VALIDATION_SQL),
     ("exact_duplicate_audit", jobs.exact_duplicate_audit, ref.EXACT_DUPLICATE_AUDIT_SQL),
