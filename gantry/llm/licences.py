@@ -139,11 +139,14 @@ def ngrams(text: Column) -> Column:
 
 
 def windows(words: Column) -> Column:
-    """All runs of ``WINDOW`` words around a cue, and a line of up to ``WHOLE`` words itself."""
+    """All runs of ``WINDOW`` words around a cue, and a line of up to ``WHOLE`` words itself.
+
+    A longer line without a cue that is a word of its own is taken in overlapping runs of ``WHOLE``."""
     last = F.greatest(F.size(words) - WINDOW + 1, F.lit(1))
     at = F.filter(F.transform(words, lambda w, i: F.when(w.rlike(CUE_WORDS), i + 1)), lambda i: i.isNotNull())
     starts = F.array_distinct(F.flatten(F.transform(at, lambda i: F.sequence(F.least(last, F.greatest(i - WINDOW + 1, F.lit(1))), F.least(last, i)))))
-    whole = F.when((F.size(words) <= WHOLE) | (F.size(at) == 0), F.array(F.slice(words, 1, WHOLE))).otherwise(F.array().cast("array<array<string>>"))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(WHOLE // 2)), lambda i: F.slice(words, i, F.lit(WHOLE)))
+    whole = F.when(F.size(words) <= WHOLE, F.array(words)).when(F.size(at) == 0, runs).otherwise(F.array().cast("array<array<string>>"))
     return F.concat(whole, F.transform(starts, lambda i: F.slice(words, i, F.lit(WINDOW))))
 
 

@@ -21,9 +21,6 @@ from gantry.operators.materialize import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Segments that a template tells apart; the rest of a longer path counts as one more.
-DEPTH = 4
-
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, ``?``, ``#`` or the end, with A-Z lowered."""
@@ -63,9 +60,9 @@ def path_templates(shapes: DataFrame, significance: float = 2.0) -> DataFrame:
 
     A segment keeps its name if it tells blocked URLs apart on its host or over all hosts.
     """
-    segments = F.split(F.substring(F.col("shape"), 2, 1 << 30), "/", DEPTH + 1)
+    segments = F.split(F.substring(F.col("shape"), 2, (1 << 31) - 1), "/")
     rows = cut_lineage(shapes.withColumns({"_segments": segments, "template": F.lit("")}))
-    for depth in range(DEPTH + 1):
+    for depth in range(rows.agg(F.max(F.size("_segments"))).first()[0] or 0):
         rows = rows.withColumn("segment", F.coalesce(F.concat(F.lit("/"), F.get("_segments", F.lit(depth))), F.lit("")))
         counts = rows.groupBy("host", "template", "segment").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
         here = _telling(counts, ["host", "template"], significance).withColumn("_here", F.lit(True))

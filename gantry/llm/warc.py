@@ -29,6 +29,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: Bytes that a task looks through at a time.
 RANGE_BYTES = 16_000_000
+#: Ranges of a task, once there are more than tasks.
+RANGES_PER_TASK = 8
 #: Bytes read at first behind a range for the header of its last record.
 HEADER_BYTES = 65_536
 #: Payload bytes that a reader hands on at a time.
@@ -196,7 +198,10 @@ def read_archives(spark: SparkSession, path: str, *, range_bytes: int = RANGE_BY
     files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length").filter("length > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
     ranges = files.select("*", starts.alias("start")).withColumn("stop", F.col("start") + range_bytes)
-    records = reachable_records(record_links(ranges.repartition("file", "start")))
+    # Rows are small but stand for much to read, so their number decides how many tasks there are.
+    count = ranges.count()
+    tasks = min(max(1, count), max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // RANGES_PER_TASK))
+    records = reachable_records(record_links(ranges.repartition(tasks, "file", "start")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, opened, rows, held = None, None, [], 0
@@ -213,5 +218,5 @@ def read_archives(spark: SparkSession, path: str, *, range_bytes: int = RANGE_BY
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    near = records.repartition("file", F.floor(F.col("at") / range_bytes)).sortWithinPartitions("file", "at")
+    near = records.repartition(tasks, "file", F.floor(F.col("at") / range_bytes)).sortWithinPartitions("file", "at")
     return near.mapInArrow(read, f"{' string, '.join(TEXTS)} string, payload_bytes long, payload binary")

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from gantry.llm.licences import find_licences, fit_licence_model
+from gantry.llm.licences import find_licences, fit_licence_model, windows
 from gantry.llm.line_rules import clean_documents, judge_documents
 from gantry.llm.shards import shard_by_bytes, text_order_key
 from gantry.llm.toxicity import fit_toxicity, score_documents
@@ -122,18 +122,36 @@ def test_licences_are_named_in_long_lines_and_by_name_only(spark):
     assert {r.passage: r.family for r in find_licences(docs, fit_licence_model(spark)).collect()} == cases
 
 
-def test_shards_are_even_and_slots_gapless(spark):
+def test_shards_are_even_and_keep_equal_texts_together(spark):
+    """Copies in groups of all sizes: one of more than a shard, some of nearly half of one, many pairs."""
     rng = random.Random(5)
-    texts = ["copy"] * 400 + ["".join(rng.choice("abc") for _ in range(rng.randint(0, 90))) for _ in range(900)] + [None, ""]
+    texts = ["copy"] * 6000 + ["half a shard"] * 800 + ["as much"] * 1100 + ["a few"] * 60 + [None, ""]
+    texts += ["".join(rng.choice("abc") for _ in range(rng.randint(0, 90))) for _ in range(900)] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     filled = F.coalesce("text", F.lit(""))
     sized = docs.withColumns({"size": F.octet_length(filled).cast("long") + 1, "key": text_order_key(filled, F.col("doc_id"))})
     rows = shard_by_bytes(sized, 5).collect()
-    sizes = Counter()
-    slots: dict[int, list[int]] = {}
+    sizes, slots, homes = Counter(), {}, {}
     for r in rows:
         sizes[r.shard] += r.size
         slots.setdefault(r.shard, []).append(r.slot)
-    assert len(rows) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 200
+        homes.setdefault(r.text or "", set()).add(r.shard)
+    share = sum(sizes.values()) / 5
+    assert len(rows) == len(texts) and len(sizes) == 5 and max(abs(s - share) for s in sizes.values()) <= 0.03 * share
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sum(t == "copy" for t in texts) * 5 > share and {t for t, h in homes.items() if len(h) > 1} == {"copy"}
     assert shard_by_bytes(sized.filter("doc_id < 0"), 5).count() == 0
+
+
+def test_labels_deep_in_a_path_are_learned(spark):
+    """Made-up URLs whose sixth segment alone tells blocked ones apart."""
+    urls = [f"http://{h}.net/a/b/c/d/e/{word}/{i}" for h in ("x", "y") for word in ("good", "bad") for i in range(60)]
+    rules = [("block", "x.net/a/b/c/d/e/bad/"), ("allow", "x.net/a/b/c/d/e/good/")]
+    rows = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert all(r.verdict == ("block" if "/bad/" in r.url else "allow") for r in rows)
+
+
+def test_long_lines_without_a_lone_cue_are_looked_at_whole(spark):
+    rows = spark.createDataFrame([([f"w{i}" for i in range(n)],) for n in (0, 40, 41, 173)], "words array<string>")
+    for words, runs in rows.select("words", windows(F.col("words"))).collect():
+        assert {w for run in runs for w in run} == set(words) and max(map(len, runs)) <= 40
