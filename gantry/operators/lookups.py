@@ -8,12 +8,14 @@ decimal text, as the hierarchy stores them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_task_attributes(df: DataFrame, task: DataFrame) -> DataFrame:
-    """Add task code, type, early end and expected end by ``(project_code, id)``."""
+def attach_task_attributes(df: DataFrame, task: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Add task code, type, early end, expected end and ``more`` task columns by ``(project_code, id)``."""
     attrs = task.select(
         F.col("project_code").cast("string").alias("_tp"),
         F.col("task_code_1").cast("string").alias("_tid"),
@@ -21,18 +23,20 @@ def attach_task_attributes(df: DataFrame, task: DataFrame) -> DataFrame:
         "task_type",
         "early_end_date",
         "expect_end_date",
+        *more,
     )
     joined = df.join(attrs, (df["project_code"] == attrs["_tp"]) & (df["id"] == attrs["_tid"]), "left")
     return joined.drop("_tp", "_tid")
 
 
-def attach_wbs_attributes(df: DataFrame, wbs: DataFrame) -> DataFrame:
-    """Add ``prj_code`` and ``prj_category`` (the WBS node's own short name and name)."""
+def attach_wbs_attributes(df: DataFrame, wbs: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Add ``prj_code`` and ``prj_category`` (the WBS node's own short name and name) and ``more`` WBS columns."""
     attrs = wbs.select(
         F.col("project_code").cast("string").alias("_wp"),
         F.col("wbs_code").cast("string").alias("_wid"),
         F.col("wbs_short_name").alias("prj_code"),
         F.col("wbs_name").alias("prj_category"),
+        *more,
     )
     joined = df.join(attrs, (df["project_code"] == attrs["_wp"]) & (df["id"] == attrs["_wid"]), "left")
     return joined.drop("_wp", "_wid")

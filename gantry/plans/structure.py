@@ -16,6 +16,7 @@ from gantry.functions.keys import normalize_key_of
 from gantry.functions.text import join_codes
 from gantry.operators.graph import ancestor_closure, cycle_members, endless_chains, reach_depths, roll_up
 from gantry.operators.hierarchy import expand_paths, tip
+from gantry.operators.lookups import attach_task_attributes, attach_wbs_attributes
 from gantry.operators.materialize import cut_lineage, store_rows
 from gantry.plans.schedule import MAX_DEPTH, task_nodes, unify_nodes, wbs_nodes, wbs_paths
 
@@ -130,29 +131,27 @@ def lost_node_details(wbs: DataFrame, task: DataFrame, calendar: DataFrame, max_
     lost = cut_lineage(
         _unreached(wbs, task, depths).unionByName(_too_deep(depths, max_depth).select(*key, F.lit("too_deep").alias("reason")))
     )
-    nodes = wbs.groupBy("project_code", F.col("wbs_code").alias("id")).agg(
-        F.max(F.struct(
-            F.col("wbs_short_name").alias("code"), F.col("wbs_name").alias("name"), F.col("upper_wbs_code").alias("upper_id")
-        )).alias("_d")
-    )
+    nodes = wbs.groupBy("project_code", "wbs_code").agg(F.max(F.struct("wbs_short_name", "wbs_name", "upper_wbs_code")).alias("_d"))
     details = ["task_type", "early_end_date", "expect_end_date", "clndr_code"]
-    rows = task.withColumn("id", F.col("task_code_1")).join(
-        lost.filter("is_task").select("project_code", "id"), ["project_code", "id"], "left_semi"
+    rows = task.join(
+        lost.filter("is_task").select("project_code", F.col("id").alias("task_code_1")), ["project_code", "task_code_1"], "left_semi"
     )
-    tasks = rows.groupBy("project_code", "id").agg(
-        F.max(F.struct(
-            "update_date", F.col("task_code").alias("code"), F.col("task_name").alias("name"),
-            F.col("wbs_code").alias("upper_id"), *details,
-        )).alias("_d")
+    tasks = rows.groupBy("project_code", "task_code_1").agg(
+        F.max(F.struct("update_date", "task_code", "task_name", "wbs_code", *details)).alias("_d")
     )
     calendars = calendar.groupBy("clndr_code").agg(F.max(F.struct("clndr_name", "day_hr_count")).alias("_c"))
-    same = ["code", "name", "upper_id"]
-    lost_wbs = lost.filter(~F.col("is_task")).join(nodes, ["project_code", "id"], "left").select(*key, "reason", *[f"_d.{c}" for c in same])
+    lost_wbs = attach_wbs_attributes(
+        lost.filter(~F.col("is_task")), nodes.select("project_code", "wbs_code", "_d.*"), ["upper_wbs_code"]
+    ).select(*key, "reason", F.col("prj_code").alias("code"), F.col("prj_category").alias("name"), F.col("upper_wbs_code").alias("upper_id"))
     lost_tasks = (
-        lost.filter("is_task").join(tasks, ["project_code", "id"], "left")
-        .select(*key, "reason", *[f"_d.{c}" for c in [*same, *details]])
+        attach_task_attributes(
+            lost.filter("is_task"), tasks.select("project_code", "task_code_1", "_d.*"), ["task_name", "wbs_code", "clndr_code"]
+        )
         .join(calendars, "clndr_code", "left")
-        .select(*key, "reason", *same, *details, "_c.clndr_name", "_c.day_hr_count")
+        .select(
+            *key, "reason", F.col("task_code").alias("code"), F.col("task_name").alias("name"), F.col("wbs_code").alias("upper_id"),
+            *details, "_c.clndr_name", "_c.day_hr_count",
+        )
     )
     return lost_tasks.unionByName(lost_wbs, allowMissingColumns=True)
 
