@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-#: Short standard notices of each family, as their licences ask to place them.
+#: Standard notices of each family, as their licences ask to place them, and their main clauses.
 NOTICES = {
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         "This project is available under the Apache 2.0 license.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+        "See the License for the specific language governing permissions and limitations under the License.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
@@ -49,22 +51,27 @@ NOTICES = {
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "You can redistribute it under the terms of the GNU Affero General Public License.",
         "You should have received a copy of the GNU General Public License along with this program.",
         "Distributed under the GNU GPL v2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-4.0",
+    "MPL": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    "CC0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
     "proprietary": [
         "All rights reserved.",
@@ -75,13 +82,28 @@ NOTICES = {
 
 #: What the licences are called where a text only names them.
 NAMES = {
-    "Apache": ["Apache 2.0", "Apache License 2.0", "the Apache License", "Apache-2.0"],
+    "Apache": ["Apache 2.0", "Apache2", "Apache License 2.0", "the Apache License", "Apache-2.0"],
     "MIT": ["MIT", "the MIT License", "the MIT terms"],
     "BSD": ["BSD", "the BSD License", "the 2-Clause BSD License", "BSD-3-Clause"],
+    "ISC": ["the ISC License", "ISC"],
     "GPL": ["GPL", "GPLv2", "GPLv3", "the GPL, version 2 or later", "the GNU GPL", "the LGPL", "the AGPL", "GPL-3.0"],
-    "CC-BY": ["CC BY", "CC BY 4.0", "CC-BY-4.0", "Creative Commons Attribution"],
-    "CC-BY-NC": ["CC BY-NC", "CC BY-NC 4.0", "CC BY NC 4.0", "CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial"],
+    "MPL": ["the Mozilla Public License", "MPL 2.0", "MPL-2.0"],
+    "CC0": ["CC0", "CC0 1.0", "Creative Commons Zero", "CC0-1.0"],
+}
+
+#: The Creative Commons licences that ask for attribution, by their short names.
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+for short, long in COMMONS.items():
+    NOTICES[f"CC-{short}"] = [f"This work is licensed under a Creative Commons {long} 4.0 International License.", f"SPDX-License-Identifier: CC-{short}-4.0"]
+    NAMES[f"CC-{short}"] = [f"CC {short}", f"CC {short} 4.0", f"CC {short} 3.0", f"CC-{short}-4.0", f"Creative Commons {long}", f"the Creative Commons {long} License"]
+
 VERBS = ("Licensed", "Released", "Distributed", "Available", "Published")
 STATEMENTS = {c: texts + [f"{verb} under {name}." for name in NAMES.get(c, []) for verb in VERBS] for c, texts in NOTICES.items()}
 
@@ -109,10 +131,18 @@ OTHER_SENTENCES = [
     "The letter went to the director with his assistant in cc.",
 ]
 
-#: What every statement of a licence holds: a word about licensing, or a licence's name.
-CUES = r"(?i)licen[cs]|copyright|\brights reserved|permission|redistribut|creative commons|\b(?:spdx|gnu|apache|mit|bsd|cc|[al]?gpl(?:v?[0-9.]+)?)\b"
+#: What every statement of a licence holds: a word about licensing, or a licence's name. MIT is
+#: also a common German word, so it counts only where something is put under it. The letters
+#: ahead are those that cues begin with: most words are passed over by their first letter.
+CUES = (
+    r"(?i)\b(?=[abcglmprsu])(?:(?:sub|un|re)?licen[cs]|copyright|rights reserved|permission|redistribut|creative commons|mozilla public|spdx"
+    r"|gnu\b|apache|bsd\b|cc(?:0|[ -]by)\b|[al]?gpl(?:v?[0-9.]+)?\b|mpl\b|under (?:the )?(?:mit|isc)\b)"
+)
 #: The same for a single word.
-CUE_WORDS = r"licen[cs]|copyright|^reserved$|permission|redistribut|^(?:creative|spdx|gnu|apache|mit|bsd|cc|[al]?gpl(?:v?[0-9.]+)?)$"
+CUE_WORDS = r"licen[cs]|copyright|^reserved$|permission|redistribut|^(?:commons|mozilla|spdx|gnu|apache[0-9.]*|mit|isc|bsd|cc0?|mpl|[al]?gpl(?:v?[0-9.]+)?)(?:-|$)"
+
+#: A clause that denies a licence, up to its end.
+DENIAL = r"(?i)\b(?:not|never|no longer)\s+(?:\w+\s+){0,2}(?:licen[cs]ed|released|distributed|available|published)\s+under\b(?:[^.;,\n]|\.(?=[0-9]))*"
 
 #: Words judged together, and those up to which a line is also judged as a whole.
 WINDOW, WHOLE = 5, 40
@@ -123,7 +153,9 @@ def has_cue(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![0-9])"), lambda w: w != "")
+    """Lower-cased words; hyphens join, as they do in names of licences. A denied licence is one word."""
+    stated = F.regexp_replace(text, DENIAL, "unlicensed")
+    return F.filter(F.split(F.lower(stated), r"[^\p{L}\p{N}.-]+|\.(?![0-9])|-(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])-"), lambda w: w != "")
 
 
 def ngrams_of(words: Column) -> Column:
@@ -181,8 +213,8 @@ def fit_licence_model(spark: SparkSession, false_alarms: float = 0.01) -> Licenc
     rows = known + [(0.0, i, t) for i, t in enumerate(OTHER_SENTENCES)]
     passages = _passages(spark.createDataFrame(rows, "label double, i int, text string").coalesce(1)).withColumn("grams", ngrams(F.col("text")))
     held_out = (F.col("label") == 0) & (F.col("i") % 4 == 0)
-    learner = LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=40, family="multinomial")
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 14, binary=True)
+    learner = LogisticRegression(regParam=0.0005, maxIter=25, family="multinomial")
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 13, binary=True)
     model = Pipeline(stages=[hashing, learner]).fit(passages.filter(~held_out).cache())
     certain = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
     alarm = model.transform(passages.filter(held_out)).select(F.percentile(certain, F.lit(1 - false_alarms))).first()[0]
@@ -192,10 +224,10 @@ def fit_licence_model(spark: SparkSession, false_alarms: float = 0.01) -> Licenc
 def find_licences(docs: DataFrame, model: LicenceModel, *, key: str = "doc_id", text: str = "text", least_shared: float = 0.5) -> DataFrame:
     """One row for each paragraph that speaks of licensing: key, ``paragraph`` (its line number
     from 0), ``family``, ``probability``, ``shared`` (part of the n-grams in the family's
-    notices) and ``passage``. Both measures are those of the best run of words.
+    notices, 0 if unknown) and ``passage``. Both measures are those of the best run of words.
 
     ``family`` is the one that most of the paragraph speaks for, and unknown if the classifier
-    isn't certain of any run of words or the notices don't confirm it.
+    isn't certain of any run of words or the notices don't confirm it, or if the licence is denied.
     Null and empty texts have no such paragraph. Repeated rows give repeated results.
     """
     notices = F.create_map(*[x for c, texts in STATEMENTS.items() for x in (F.lit(c), F.array_distinct(F.flatten(F.array(*[ngrams(F.lit(t)) for t in texts]))))])
@@ -204,22 +236,17 @@ def find_licences(docs: DataFrame, model: LicenceModel, *, key: str = "doc_id",
     parts = lines.withColumn("_part", F.explode(windows(words_of(F.col("passage"))))).withColumn("grams", ngrams_of(F.col("_part")))
     names = F.array(*[F.lit(c) for c in model.classes])
     guess = F.element_at(names, F.col("prediction").cast("int") + 1)
+    scored = model.pipeline.transform(parts).withColumns({"_guess": guess, "probability": F.array_max(vector_to_array("probability"))})
+    certain = (F.col("_guess") != UNKNOWN) & (F.col("probability") >= model.least)
     grams = F.array_distinct("grams")
-    scored = model.pipeline.transform(parts).withColumns({"_guess": guess, "probability": F.array_max(vector_to_array("probability"))}).withColumn(
-        "shared", F.coalesce(F.size(F.array_intersect(grams, notices[F.col("_guess")])) / F.size(grams), F.lit(0.0))
+    scored = scored.withColumn("shared", F.when(certain, F.size(F.array_intersect(grams, notices[F.col("_guess")])) / F.size(grams)))
+    row = ["_row", "_key", "paragraph", "passage"]
+    votes = scored.withColumn("family", F.when(F.col("shared") >= least_shared, F.col("_guess"))).groupBy(*row, "family").agg(
+        F.sum("probability").alias("votes"), F.max("probability").alias("p"), F.max("shared").alias("s")
     )
-    sure = (F.col("_guess") != UNKNOWN) & (F.col("probability") >= model.least) & (F.col("shared") >= least_shared)
-    measures = [F.max("probability").alias("_p"), F.max("shared").alias("_s")]
-    for i, c in enumerate(NOTICES):
-        own = sure & (F.col("_guess") == c)
-        measures += [
-            F.sum(F.when(own, F.col("probability"))).alias(f"_votes{i}"), F.max(F.when(own, F.col("probability"))).alias(f"_p{i}"),
-            F.max(F.when(own, F.col("shared"))).alias(f"_s{i}"),
-        ]
-    judged = scored.groupBy("_row", "_key", "paragraph", "passage").agg(*measures)
-    each = [F.struct(F.col(f"_votes{i}").alias("votes"), F.lit(c).alias("family"), F.col(f"_p{i}").alias("p"), F.col(f"_s{i}").alias("s")) for i, c in enumerate(NOTICES)]
-    best = F.array_max(F.filter(F.array(*each), lambda e: e["votes"].isNotNull()))
-    return judged.withColumn("_best", best).select(
+    stated = F.when(F.col("family").isNotNull(), F.struct("votes", "family", "p", "s"))
+    judged = votes.groupBy(*row).agg(F.max(stated).alias("_best"), F.max("p").alias("_p"))
+    return judged.select(
         F.col("_key").alias(key), "paragraph", F.coalesce("_best.family", F.lit(UNKNOWN)).alias("family"),
-        F.coalesce("_best.p", "_p").alias("probability"), F.coalesce("_best.s", "_s").alias("shared"), "passage",
+        F.coalesce("_best.p", "_p").alias("probability"), F.coalesce("_best.s", F.lit(0.0)).alias("shared"), "passage",
     )

@@ -115,10 +115,18 @@ def test_licences_are_named_in_long_lines_and_by_name_only(spark):
         "Distributed under the GPL, version 2 or later.": "GPL",
         "Available under Apache 2.0.": "Apache",
         "Published under the MIT terms.": "MIT",
-        f"He met a professor from MIT when {story}.": "unknown",
-        "Sie fuhr mit dem Rad unter der alten Brücke durch.": "unknown",
+        "Released under Apache2.": "Apache",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND",
+        f"The text of {story} is available under CC BY-NC-SA 3.0, and {story}.": "CC-BY-NC-SA",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL",
+        "Dedicated to the public under CC0 1.0.": "CC0",
+        "Not released under the MIT License.": "unknown",
+        "The code is no longer available under the Apache License 2.0.": "unknown",
+        f"The photos are not licensed under CC BY 4.0, but {story} is released under the MIT License.": "MIT",
     }
-    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    plain = [f"He met a professor from MIT when {story}.", "Sie fuhr mit dem Rad unter der alten Brücke durch.", "ER GING MIT DEM HUND."]
+    docs = spark.createDataFrame(list(enumerate([*cases, *plain])), "doc_id int, text string")
     assert {r.passage: r.family for r in find_licences(docs, fit_licence_model(spark)).collect()} == cases
 
 
