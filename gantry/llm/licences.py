@@ -184,11 +184,13 @@ def windows(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """A fitted classifier, its classes in label order, and the least probability to accept."""
+    """A fitted classifier, its classes in label order, the least probability to accept, and the
+    n-grams of each family's notices, one a line."""
 
     pipeline: PipelineModel
     classes: tuple[str, ...]
     least: float
+    notices: dict[str, str]
 
 
 def _passages(df: DataFrame) -> DataFrame:
@@ -218,7 +220,9 @@ def fit_licence_model(spark: SparkSession, false_alarms: float = 0.01) -> Licenc
     model = Pipeline(stages=[hashing, learner]).fit(passages.filter(~held_out).cache())
     certain = F.array_max(F.slice(vector_to_array("probability"), 2, len(NOTICES)))
     alarm = model.transform(passages.filter(held_out)).select(F.percentile(certain, F.lit(1 - false_alarms))).first()[0]
-    return LicenceModel(model, classes, max(0.5, alarm))
+    grams = spark.createDataFrame(known, "label double, i int, text string").select("label", F.explode(ngrams(F.col("text"))).alias("gram"))
+    notices = grams.groupBy("label").agg(F.array_join(F.collect_set("gram"), "\n")).collect()
+    return LicenceModel(model, classes, max(0.5, alarm), {classes[int(label)]: lines for label, lines in notices})
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, *, key: str = "doc_id", text: str = "text", least_shared: float = 0.5) -> DataFrame:
@@ -230,7 +234,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, *, key: str = "doc_id",
     isn't certain of any run of words or the notices don't confirm it, or if the licence is denied.
     Null and empty texts have no such paragraph. Repeated rows give repeated results.
     """
-    notices = F.create_map(*[x for c, texts in STATEMENTS.items() for x in (F.lit(c), F.array_distinct(F.flatten(F.array(*[ngrams(F.lit(t)) for t in texts]))))])
+    notices = F.create_map(*[x for c, lines in model.notices.items() for x in (F.lit(c), F.split(F.lit(lines), "\n"))])
     lines = docs.filter(has_cue(F.col(text))).select(F.col(key).alias("_key"), F.posexplode(F.split(text, "\n")).alias("paragraph", "passage"))
     lines = lines.filter(has_cue(F.col("passage"))).withColumn("_row", F.monotonically_increasing_id())
     parts = lines.withColumn("_part", F.explode(windows(words_of(F.col("passage"))))).withColumn("grams", ngrams_of(F.col("_part")))
