@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantry.operators.materialize import store_rows
+from gantry.operators.materialize import store_for_joins, store_rows
 
 
 def _on(left: DataFrame, right: DataFrame, scope: list[str], pairs: list[tuple[str, str]]) -> Column:
@@ -114,7 +114,7 @@ def roll_up(
     """
     names, sums = list(merge), [put(c).alias(c) for c, put in merge.items()]
     is_root = F.coalesce(is_root, F.lit(False))
-    below = store_rows(_prefixed(nodes.filter(~is_root & F.col(parent).isNotNull()), scope))
+    below = store_for_joins(_prefixed(nodes.filter(~is_root & F.col(parent).isNotNull()), scope), [*[f"_r_{s}" for s in scope], parent])
     levels = [store_rows(nodes.filter(is_root).select(*scope, node_id, parent, *names))]
     while not levels[-1].isEmpty():
         above = levels[-1].select(*scope, F.col(node_id).alias("_above"))
