@@ -188,11 +188,11 @@ def wbs_shape_stats(wbs: DataFrame, task: DataFrame) -> DataFrame:
         .groupBy("project_code")
         .agg(F.countDistinct("wbs_code").alias("roots"))
     )
-    depth = (
-        wbs_paths(wbs, max_depth=None, cut_cycles=True)
-        .groupBy("project_code")
-        .agg(F.max(F.size("path")).cast("int").alias("max_depth"))
+    # Depth needs the ids on a path, not the names.
+    paths = expand_paths(
+        _wbs_graph(wbs).distinct(), scope=SCOPE, node_id="id", parent="parent", is_root=F.col("is_root"), payload=[], max_depth=None, cut_cycles=True
     )
+    depth = paths.groupBy("project_code").agg(F.max(F.size("path")).cast("int").alias("max_depth"))
     out = per_project.join(roots, "project_code", "left").join(depth, "project_code", "left")
     return out.select(
         "project_code",
