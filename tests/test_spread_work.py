@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
+from pyspark.sql import functions as F
+
 from gantry.operators.materialize import store_for_joins, store_rows
+from gantry.plans import estimates as es
+from gantry.plans import matching as mt
 
 
 def plan_of(df) -> str:
@@ -20,3 +26,12 @@ def test_a_side_stored_for_joins_is_not_shuffled_again(spark):
         assert joined.count() == 50
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sites_are_counted_with_sketches_that_start_small(spark):
+    tasks = spark.range(3000).selectExpr("id % 3 AS project_code", "CAST(id % 600 AS STRING) AS task_code")
+    sites = spark.createDataFrame([("S1", 0), ("S1", 1), ("S2", 2)], "site_code string, project_code long")
+    out = es.approx_distinct_task_codes_per_site(tasks, sites)
+    assert "hll_sketch_agg" in plan_of(out).lower() or "hllsketchagg" in plan_of(out).lower()
+    got = {r[0]: r[1] for r in out.collect()}
+    assert abs(got["S1"] - 400) <= 20 and abs(got["S2"] - 200) <= 10
