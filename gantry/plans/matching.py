@@ -15,11 +15,11 @@ from gantry.plans.portfolio import snapshot_tasks
 INDEXED = 14
 
 
-def shortened(text: Column) -> Column:
-    """The start of a text with none, one or two characters left out.
+def shortened(text: Column, most: int = 2) -> Column:
+    """The start of a text with at most ``most`` characters left out, one or two.
 
-    Two texts at most two edits apart share one of these: what they have in common within
-    their first characters lacks at most two of each."""
+    Two texts at most as many edits apart share one of these: what they have in common within
+    their first characters lacks at most so many of each."""
     start = F.substring(text, 1, INDEXED)
 
     def without_one(t: Column) -> Column:
@@ -27,22 +27,29 @@ def shortened(text: Column) -> Column:
         return F.transform(places, lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
 
     one = without_one(start)
-    return F.array_distinct(F.concat(F.array(start), one, F.flatten(F.transform(one, without_one))))
+    two = [F.flatten(F.transform(one, without_one))] if most > 1 else []
+    return F.array_distinct(F.concat(F.array(start), one, *two))
 
 
 def unit_site_suggestions(gaps: DataFrame, site: DataFrame, most_edits: int = 2) -> DataFrame:
     """For each unit name that no site has for its code, the sites with the nearest codes, at most two edits away.
 
     ``gaps`` has the breaks between units and sites by ``kind`` and ``key``. Names and codes meet
-    through an index of shortened texts, so only similar ones are compared."""
+    through an index of shortened texts, so only similar ones are compared. Names with a site one edit
+    away aren't compared with the many codes that are two edits away."""
     names = gaps.filter("kind = 'unit_without_site'").select(F.col("key").alias("unit_name")).distinct()
     idle = gaps.filter("kind = 'site_without_unit'").select(F.col("key").alias("site_code"), F.lit(False).alias("has_unit"))
     codes = site.select("site_code").distinct()
-    pairs = names.withColumn("short", F.explode(shortened(F.col("unit_name")))).join(
-        codes.withColumn("short", F.explode(shortened(F.col("site_code")))), "short"
-    )
-    near = pairs.select("unit_name", "site_code").distinct().withColumn("distance", F.levenshtein("unit_name", "site_code"))
-    near = near.filter(F.col("distance") <= most_edits).withColumn("_least", F.min("distance").over(Window.partitionBy("unit_name")))
+    steps, left = [], store_rows(names)
+    for edits in range(1, most_edits + 1):
+        pairs = left.withColumn("short", F.explode(shortened(F.col("unit_name"), edits))).join(
+            codes.withColumn("short", F.explode(shortened(F.col("site_code"), edits))), "short"
+        )
+        # Filtered before repeats are dropped, as most pairs that share a shortened text lie further apart.
+        close = pairs.select("unit_name", "site_code", F.levenshtein("unit_name", "site_code").alias("distance")).filter(F.col("distance") <= edits)
+        steps.append(store_rows(close.distinct()))
+        left = left.join(steps[-1], "unit_name", "left_anti")
+    near = reduce(DataFrame.unionByName, steps).withColumn("_least", F.min("distance").over(Window.partitionBy("unit_name")))
     sites = site.select("site_code", "site_name").distinct()
     found = near.filter("distance = _least").join(sites, "site_code").join(idle, "site_code", "left")
     return found.select("unit_name", "site_code", "site_name", "distance", F.coalesce("has_unit", F.lit(True)).alias("has_unit"))

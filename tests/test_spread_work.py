@@ -35,3 +35,12 @@ def test_sites_are_counted_with_sketches_that_start_small(spark):
     assert "hll_sketch_agg" in plan_of(out).lower() or "hllsketchagg" in plan_of(out).lower()
     got = {r[0]: r[1] for r in out.collect()}
     assert abs(got["S1"] - 400) <= 20 and abs(got["S2"] - 200) <= 10
+
+
+def test_near_codes_are_looked_for_one_edit_away_first(spark):
+    one, two = spark.range(1).select(F.size(mt.shortened(F.lit("SP12345"), 1)), F.size(mt.shortened(F.lit("SP12345")))).first()
+    assert one == 8 and two > 20
+    gaps = spark.createDataFrame([("unit_without_site", "SP12345"), ("unit_without_site", "XY99")], "kind string, key string")
+    site = spark.createDataFrame([("SP12346", "a"), ("SP12366", "b"), ("XY00", "c")], "site_code string, site_name string")
+    got = {(r["unit_name"], r["site_code"], r["distance"]) for r in mt.unit_site_suggestions(gaps, site).collect()}
+    assert got == {("SP12345", "SP12346", 1), ("XY99", "XY00", 2)}
