@@ -44,3 +44,11 @@ def test_near_codes_are_looked_for_one_edit_away_first(spark):
     site = spark.createDataFrame([("SP12346", "a"), ("SP12366", "b"), ("XY00", "c")], "site_code string, site_name string")
     got = {(r["unit_name"], r["site_code"], r["distance"]) for r in mt.unit_site_suggestions(gaps, site).collect()}
     assert got == {("SP12345", "SP12346", 1), ("XY99", "XY00", 2)}
+
+
+def test_tasks_of_a_common_name_pair_once_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(es, "PAIRED_TASKS", 4)
+    names = ["pour the deck slab now"] * 15 + ["pour the deck slab now again"] * 6 + ["other"]
+    current = spark.createDataFrame([(1, i, n) for i, n in enumerate(names)], "project_code long, task_code_1 long, task_name string")
+    got = [(r["task_code_1_a"], r["task_code_1_b"]) for r in es.similar_task_names(current).collect()]
+    assert sorted(got) == list(itertools.combinations(range(21), 2))
