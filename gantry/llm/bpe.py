@@ -19,6 +19,8 @@ from gantry.llm.tokens import TextEncoder, WordSplitter
 #: Stands for the end-of-word suffix, so that it counts as one character.
 END = "￿"
 NEVER = np.iinfo(np.int64).max
+#: Characters by which the vocabulary entries that may come next are looked up.
+PREFIX = 4
 
 _codecs: dict[str, "SpeculativeBpe"] = {}
 
@@ -36,10 +38,13 @@ class SpeculativeBpe:
         for name, i in [*names.items(), *added.items()]:
             self.names[i] = name
         self.ids = {self._marked(name): i for name, i in names.items()}
-        #: Longest entry by its first two characters.
-        self.reach: dict[str, int] = {}
-        for name in self.ids:
-            self.reach[name[:2]] = max(self.reach.get(name[:2], 1), len(name))
+        #: How long the entries are that may start a text, longest first, by its first characters.
+        self.lengths: dict[str, list[int]] = {}
+        for start in {name[:n] for name in self.ids for n in range(1, PREFIX + 1)}:
+            self.lengths[start] = [n for n in range(min(len(start), PREFIX - 1), 0, -1) if start[:n] in self.ids]
+        for name in sorted(self.ids, key=len):
+            if len(name) >= PREFIX and self.lengths[name[:PREFIX]][:1] != [len(name)]:
+                self.lengths[name[:PREFIX]].insert(0, len(name))
 
         merges: dict[tuple[int, int], tuple[int, int]] = {}
         self.left, self.right = np.full(size, -1), np.full(size, -1)
@@ -98,27 +103,38 @@ class SpeculativeBpe:
 
     def _propose(self, word: str) -> list[int]:
         """Longest entries from left to right; nothing if the rest of the word matches none."""
-        out, at, size, ids, reach = [], 0, len(word), self.ids, self.reach
+        out, at, size, ids, lengths = [], 0, len(word), self.ids, self.lengths
         while at < size:
-            for end in range(min(size, at + reach.get(word[at : at + 2], 1)), at, -1):
-                token = ids.get(word[at:end])
+            start = word[at : at + PREFIX]
+            while start not in lengths:
+                start = start[:-1]
+                if not start:
+                    return []
+            for length in lengths[start]:
+                token = ids.get(word[at : at + length])  # near the end, the rest of the word
                 if token is not None:
                     break
             else:
                 return []
             out.append(token)
-            at = end
+            at += length
         return out
 
+    def _merges_after(self, tokens: np.ndarray, owner: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and outcome of the merge of the token at each place with the next one of its word."""
+        after = np.minimum(places + 1, len(tokens) - 1)
+        rank, at = self._find(tokens[places], tokens[after])
+        rank[(owner[places] != owner[after]) | (after == places)] = NEVER
+        return rank, self.pair_wholes[at]
+
     def merge_words(self, words: list[str]) -> list[list[int]]:
         """Exact encodings: in every word its earliest merge, at all places, until none is left."""
         parts = [[*w[:-2], w[-2:]] if self.suffix else [*w] for w in words]
         tokens = np.array([self.ids[p] for word in parts for p in word], dtype=np.int64)
         owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        rank, whole = self._merges_after(tokens, owner, np.arange(len(tokens)))
         while len(tokens):
-            rank, at = self._find(tokens, np.append(tokens[1:], -1))
-            rank[np.append(owner[1:] != owner[:-1], True)] = NEVER
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(starts, len(tokens)))
             earliest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
@@ -126,15 +142,22 @@ class SpeculativeBpe:
             done.append((owner[over], tokens[over]))
             merge = (rank == earliest) & ~over
             # In a run such as "aaa" the pairs overlap; every second one merges, from the left.
-            place = np.arange(len(tokens))
-            merge &= (place - np.maximum.accumulate(np.where(merge, 0, place + 1))) % 2 == 0
-            tokens = np.where(merge, self.pair_wholes[at], tokens)
-            keep = ~over & ~np.append(False, merge[:-1])
-            tokens, owner = tokens[keep], owner[keep]
+            if (merge[1:] & merge[:-1]).any():
+                place = np.arange(len(tokens))
+                merge &= (place - np.maximum.accumulate(np.where(merge, 0, place + 1))) % 2 == 0
+            tokens[merge] = whole[merge]
+            keep = ~over
+            keep[1:] &= ~merge[:-1]
+            tokens, owner, rank, whole, merge = tokens[keep], owner[keep], rank[keep], whole[keep], merge[keep]
+            # Only the pairs that a new token stands in are others than before.
+            merge[:-1] |= merge[1:]
+            changed = np.flatnonzero(merge)
+            rank[changed], whole[changed] = self._merges_after(tokens, owner, changed)
         owner, tokens = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(owner, kind="stable")
-        ends = np.cumsum(np.bincount(owner, minlength=len(words)))
-        return [x.tolist() for x in np.split(tokens[order], ends[:-1])]
+        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        ids = tokens[order].tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of pre-tokenized words; all their token pairs are tested together."""

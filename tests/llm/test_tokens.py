@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gantry.llm import bpe, packing, token_files
-from gantry.llm.tokens import tokenizer_file
+from gantry.llm.tokens import library_encoder, tokenizer_file
 from gantry.session import run_dir
 
 #: Made-up texts: mixed scripts, combining marks, special tokens spelled out, odd white space.
@@ -50,6 +51,15 @@ def test_compatible_pairs_are_those_that_stay_apart(library):
     assert codec.encode_words(words) == codec.merge_words([w + bpe.END for w in words])
 
 
+def test_merging_looks_only_at_pairs_that_changed(monkeypatch):
+    codec = bpe.codec(tokenizer_file())[0]
+    seen, find = [], codec._find
+    monkeypatch.setattr(codec, "_find", lambda a, b: seen.append(len(a)) or find(a, b))
+    word = "internationalisations"
+    tokens = codec.merge_words([word + bpe.END])[0]
+    assert sum(seen) <= len(word) + 2 * (len(word) - len(tokens))
+
+
 def test_token_files_give_back_every_id(spark, texts, library):
     path = run_dir(spark, "test-files")
     token_files.write_token_files(frame(spark, texts), path, tokenizer_file())
