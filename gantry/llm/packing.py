@@ -17,6 +17,8 @@ from gantry.llm.tokens import library_encoder
 
 #: Text bytes of an average group.
 GROUP_BYTES = 8_000_000
+#: Text bytes encoded at a time: a group's texts, ids and pieces are in memory beside them.
+SLICE_BYTES = 1_500_000
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -63,7 +65,7 @@ def pack_sequences(
         texts = group.column("text").combine_chunks()
         docs_ids = [
             np.append(one, np.uint32(end_id))
-            for ids, ends in encoder.encode(texts) for one in np.split(ids, ends[:-1])
+            for ids, ends in encoder.encode(texts, SLICE_BYTES) for one in np.split(ids, ends[:-1])
         ]
         pieces = [(d, at, ids[at : at + length]) for d, ids in enumerate(docs_ids) for at in range(0, len(ids), length)]
         sizes = np.array([len(ids) for _, _, ids in pieces])

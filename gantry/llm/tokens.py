@@ -21,6 +21,8 @@ DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Words that a worker remembers before it starts afresh (about 80 MB).
 REMEMBERED = 400_000
+#: The same around the library's model, which is fast on new words, beside whatever else the worker keeps.
+REMEMBERED_BY_LIBRARY = 200_000
 #: Longer words seldom repeat and are encoded each time.
 LONGEST_REMEMBERED = 64
 #: Texts encoded at a time, in bytes; a longer text comes alone.
@@ -37,19 +39,19 @@ def tokenizer_file(folder: str | None = None, name: str = DEFAULT_FILE) -> str:
 class TextEncoder:
     """Encodes texts through ``encode_words``, which turns a list of words into lists of ids."""
 
-    def __init__(self, splitter: "WordSplitter", encode_words: Callable[[list[str]], list[list[int]]]):
-        self.splitter, self.encode_words = splitter, encode_words
+    def __init__(self, splitter: "WordSplitter", encode_words: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED):
+        self.splitter, self.encode_words, self.remembered = splitter, encode_words, remembered
         # What stands between two blanks has no ids; added tokens have one.
         self.fixed = {"": b""} | {name: array("I", [i]).tobytes() for name, i in splitter.added.items()}
         self.known = dict(self.fixed)
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Slices of the texts, in order: all their ids, and where each text's ids end.
 
-        A null text has no ids.
+        A null text has no ids. Smaller slices need less memory at a time.
         """
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        slices = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        slices = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // slice_bytes
         cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
@@ -66,7 +68,7 @@ class TextEncoder:
 
     def _lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and how many each has."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known = dict(self.fixed)
         known = self.known
         new = [w for w in words if w not in known]
@@ -155,5 +157,5 @@ def library_encoder(path: str) -> TextEncoder:
         def encode_words(words: list[str]) -> list[list[int]]:
             return [[t.id for t in model.tokenize(w)] for w in words]
 
-        _workers[path] = TextEncoder(splitter, encode_words)
+        _workers[path] = TextEncoder(splitter, encode_words, REMEMBERED_BY_LIBRARY)
     return _workers[path]

@@ -60,6 +60,13 @@ def test_merging_looks_only_at_pairs_that_changed(monkeypatch):
     assert sum(seen) <= len(word) + 2 * (len(word) - len(tokens))
 
 
+def test_groups_are_encoded_in_small_slices(library):
+    text = "so many words " * 10_000
+    slices = list(library_encoder(tokenizer_file()).encode(pa.array([text] * 40), packing.SLICE_BYTES))
+    assert max(len(ends) for _, ends in slices) * len(text) <= packing.SLICE_BYTES + len(text)
+    assert np.concatenate([ids for ids, _ in slices]).tolist() == expected(library, [text])[0] * 40
+
+
 def test_token_files_give_back_every_id(spark, texts, library):
     path = run_dir(spark, "test-files")
     token_files.write_token_files(frame(spark, texts), path, tokenizer_file())
