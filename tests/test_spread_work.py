@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from gantry.operators.materialize import store_for_joins, store_rows
 from gantry.plans import estimates as es
 from gantry.plans import matching as mt
+from gantry.plans.schedule import schedule_hierarchy, wbs_paths
+from gantry.plans.sites import site_schedule_nodes
+from gantry.sources.tables import CALENDAR_SCHEMA, TASK_SCHEMA, WBS_SCHEMA
 
 
 def plan_of(df) -> str:
@@ -52,3 +55,13 @@ def test_tasks_of_a_common_name_pair_once_in_blocks(spark, monkeypatch):
     current = spark.createDataFrame([(1, i, n) for i, n in enumerate(names)], "project_code long, task_code_1 long, task_name string")
     got = [(r["task_code_1_a"], r["task_code_1_b"]) for r in es.similar_task_names(current).collect()]
     assert sorted(got) == list(itertools.combinations(range(21), 2))
+
+
+def small_wbs(spark):
+    return spark.createDataFrame([(1, 10, 5, "a", "A", "Y"), (1, 11, 10, "b", "B", "N"), (2, 20, None, "c", "C", "Y")], WBS_SCHEMA)
+
+
+def test_path_nodes_do_not_repeat_their_parents(spark):
+    paths = wbs_paths(small_wbs(spark))
+    assert paths.schema["path"].dataType.elementType.names == ["id", "code", "name"]
+    assert sorted((r.path[-1].id, r.parent) for r in paths.collect()) == [(10, 5), (11, 10), (20, None)]
