@@ -61,6 +61,18 @@ def small_wbs(spark):
     return spark.createDataFrame([(1, 10, 5, "a", "A", "Y"), (1, 11, 10, "b", "B", "N"), (2, 20, None, "c", "C", "Y")], WBS_SCHEMA)
 
 
+def test_tasks_carry_only_what_is_returned_and_take_sites_from_paths(spark):
+    task = [1, 100, 11, "T1", "a name", "TT_Task", *[None] * 6, 8.0, 3, None]
+    tasks, calendar = spark.createDataFrame([task], TASK_SCHEMA), spark.createDataFrame([(3, "c", 8.0)], CALENDAR_SCHEMA)
+    sites = spark.createDataFrame([(7, 1, "S1", "one"), (8, 1, "S2", "two")], "obs_code long, project_code long, site_code string, site_name string")
+    nodes = site_schedule_nodes(schedule_hierarchy(small_wbs(spark), tasks, calendar, labels=sites))
+    plan = nodes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("task_code#") > 1 and plan.count("task_name#") == 1  # named by the table alone
+    got = sorted((r.site_code, r.lv, r.code, r.lv1_name, r.TF) for r in nodes.collect() if r.task_code)
+    assert got == [("S1", 3, "a.b.T1", "A", 1), ("S2", 3, "a.b.T1", "A", 1)]
+    assert nodes.count() == 6
+
+
 def test_path_nodes_do_not_repeat_their_parents(spark):
     paths = wbs_paths(small_wbs(spark))
     assert paths.schema["path"].dataType.elementType.names == ["id", "code", "name"]
