@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantry.functions.dates import days_between, text_to_date
+from gantry.operators.materialize import store_rows
 from gantry.plans.estimates import name_tokens
 
 SPLIT_SEED = 7
@@ -121,14 +122,22 @@ def task_name_topics(current: DataFrame, topics: int = 8, features: int = 1 << 1
     """Latent topics of task names (LDA over word counts of whole names): per task its most
     likely topic, that topic's weight and the topic's most frequent words.
 
-    Words are hashed into ``features`` columns, so every word counts, however rare."""
-    docs = current.select("project_code", "task_code_1", "task_name", name_tokens(F.col("task_name")).alias("words"))
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=features).transform(docs.filter(F.size("words") > 0))
-    model = LDA(k=topics, maxIter=20, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
-    scored = model.transform(counted).withColumn("_mix", vector_to_array(F.col("topicDistribution")))
+    Words are hashed into ``features`` columns, so every word counts, however rare. The model learns
+    from every task in many passes, so their word counts are stored first. A name's topics depend on
+    its words alone, so each distinct name is scored once."""
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
+
+    def counted(names: DataFrame) -> DataFrame:
+        return hashing.transform(names.withColumn("words", name_tokens(F.col("task_name"))).filter(F.size("words") > 0))
+
+    tasks = store_rows(counted(current.select("project_code", "task_code_1", "task_name")).drop("words"))
+    model = LDA(k=topics, maxIter=20, seed=seed, featuresCol="counts", optimizer="online").fit(tasks.select("counts"))
+    names = counted(tasks.groupBy("task_name").agg(F.count(F.lit(1)).alias("tasks")))
+    scored = model.transform(names).withColumn("_mix", vector_to_array(F.col("topicDistribution")))
     best = F.array_position(F.col("_mix"), F.array_max(F.col("_mix"))) - 1
-    named = scored.select("project_code", "task_code_1", "task_name", "words", best.cast("int").alias("topic"), F.array_max("_mix").alias("topic_weight"))
-    uses = named.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    named = store_rows(scored.select("task_name", "tasks", "words", best.cast("int").alias("topic"), F.array_max("_mix").alias("topic_weight")))
+    uses = named.select("topic", "tasks", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.sum("tasks").alias("count"))
     ranked = uses.withColumn("_n", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("count"), "word"))).filter("_n <= 5")
     leading = ranked.groupBy("topic").agg(F.transform(F.array_sort(F.collect_list(F.struct("_n", "word"))), lambda x: x["word"]).alias("top_words"))
-    return named.drop("words").join(F.broadcast(leading), "topic", "left")  # one row for each topic
+    named = named.drop("tasks", "words").join(F.broadcast(leading), "topic", "left")  # one row for each topic
+    return tasks.drop("counts").join(named, "task_name").select("topic", "project_code", "task_code_1", "task_name", "topic_weight", "top_words")

@@ -167,6 +167,13 @@ def test_task_name_topics_cover_named_tasks(spark):
     assert all(0 <= r["topic"] < 8 and 0.0 <= r["topic_weight"] <= 1.0 and r["top_words"] for r in out)
 
 
+def test_task_name_topics_work_out_current_tasks_once(spark):
+    out = jobs.task_name_topics(spark, data_dir("sf0.001"))
+    assert not [f for f in out.inputFiles() if "project_task" in f]  # read back from what was stored
+    rows = out.select("task_name", "topic", "topic_weight").distinct()
+    assert rows.count() == rows.select("task_name").distinct().count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_task_validation_splits_every_distinct_row_once(spark, folder):
     from gantry.plans import audits as au
