@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from gantry.operators.materialize import store_for_joins, store_rows
 from gantry.plans import estimates as es
 from gantry.plans import matching as mt
-from gantry.plans.schedule import schedule_hierarchy, wbs_paths
+from gantry.plans.schedule import hierarchy_of_projects, schedule_hierarchy, wbs_path_index, wbs_paths
 from gantry.plans.sites import site_schedule_nodes
+from gantry.plans.tasks import current_tasks
 from gantry.sources.tables import CALENDAR_SCHEMA, TASK_SCHEMA, WBS_SCHEMA
 
 
@@ -31,6 +33,10 @@ def test_a_side_stored_for_joins_is_not_shuffled_again(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_stored_rows_are_written_small(spark):
+    assert all(f.endswith(".zstd.parquet") for f in store_rows(spark.range(10)).inputFiles())
+
+
 def test_sites_are_counted_with_sketches_that_start_small(spark):
     tasks = spark.range(3000).selectExpr("id % 3 AS project_code", "CAST(id % 600 AS STRING) AS task_code")
     sites = spark.createDataFrame([("S1", 0), ("S1", 1), ("S2", 2)], "site_code string, project_code long")
@@ -77,3 +83,26 @@ def test_path_nodes_do_not_repeat_their_parents(spark):
     paths = wbs_paths(small_wbs(spark))
     assert paths.schema["path"].dataType.elementType.names == ["id", "code", "name"]
     assert sorted((r.path[-1].id, r.parent) for r in paths.collect()) == [(10, 5), (11, 10), (20, None)]
+
+
+def test_current_tasks_reduce_only_the_columns_asked_for(spark):
+    rows = [[p, 100, 11, "T1", "a name", "TT_Task", *[None] * 6, 8.0, 3, dt.datetime(2026, 1, day)] for p, day in ((1, 1), (2, 5), (2, 5))]
+    few = current_tasks(spark.createDataFrame(rows, TASK_SCHEMA), "project_code")
+    reduced = few._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert "update_date" in reduced and "task_name" not in reduced
+    assert [tuple(r) for r in few.collect()] == [(100, 2)] and few.columns == ["task_code_1", "project_code"]
+
+
+def test_a_refresh_takes_the_paths_of_all_projects(spark):
+    tasks = spark.createDataFrame([[p, i, w, "T", "n", "TT_Task", *[None] * 6, 8.0, 3, None] for p, i, w in ((1, 100, 11), (2, 200, 20))], TASK_SCHEMA)
+    calendar = spark.createDataFrame([(3, "c", 8.0)], CALENDAR_SCHEMA)
+    changed = spark.createDataFrame([(2,)], "project_code long")
+    got = hierarchy_of_projects(wbs_paths(small_wbs(spark)), tasks, calendar, changed).collect()
+    assert sorted((r.project_code, r.id, r.lv) for r in got) == [("2", "20", 1), ("2", "200", 2)]
+
+
+def test_a_path_index_without_names_does_not_carry_them(spark):
+    whole, codes = wbs_path_index(small_wbs(spark)), wbs_path_index(small_wbs(spark), names=False)
+    assert codes.columns == [c for c in whole.columns if c != "path_names"]
+    assert sorted(map(str, codes.collect())) == sorted(map(str, whole.drop("path_names").collect()))
+    assert wbs_paths(small_wbs(spark), names=False).schema["path"].dataType.elementType.names == ["id", "code"]
