@@ -229,6 +229,7 @@ def subtree_totals(wbs: DataFrame, per_node: DataFrame, merge: dict[str, Callabl
     """``(project_code, wbs_code)`` and merged columns of ``per_node`` (by project and ``id``) over each
     reachable WBS node's subtree. The few tangled projects are handled apart, by node and ancestor."""
     graph = store_rows(_wbs_graph(wbs).distinct())
+    per_node = store_rows(per_node)  # roots and lower nodes are read apart
     apart = store_rows(tangled_projects(graph))
     valued = graph.join(per_node, ["project_code", "id"], "left")
     plain = valued.join(apart, "project_code", "left_anti")
