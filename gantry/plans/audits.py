@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,12 +81,25 @@ def register_date_audit(register: DataFrame) -> DataFrame:
     return rows.withColumn("issues", issues).filter(F.size("issues") > 0)
 
 
+#: Rows of a raw table that one task compares.
+ROWS_PER_TASK = 500_000
+
+
+def rows_with_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with their number of copies ``_n``.
+
+    Equal rows are brought together before they are counted, in as many parts as the table has
+    need of, so a task's memory doesn't grow with the table."""
+    parts = math.ceil(df.count() / ROWS_PER_TASK)
+    dealt = df.repartition(parts, *df.columns) if parts > 1 else df
+    return dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_counts(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows (NULL equal to NULL, NaN to NaN) and distinct non-NULL values of the
     first column of one raw table, from a single grouping of the table's rows."""
     first = df.columns[0]
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return grouped.agg(
+    return rows_with_copies(df).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.countDistinct(first).alias("distinct_keys"),

@@ -8,6 +8,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from gantry.operators.materialize import store_for_joins, store_rows
+from gantry.plans import audits as au
 from gantry.plans import estimates as es
 from gantry.plans import matching as mt
 from gantry.plans.schedule import hierarchy_of_projects, schedule_hierarchy, wbs_path_index, wbs_paths
@@ -106,3 +107,11 @@ def test_a_path_index_without_names_does_not_carry_them(spark):
     assert codes.columns == [c for c in whole.columns if c != "path_names"]
     assert sorted(map(str, codes.collect())) == sorted(map(str, whole.drop("path_names").collect()))
     assert wbs_paths(small_wbs(spark), names=False).schema["path"].dataType.elementType.names == ["id", "code"]
+
+
+def test_rows_are_compared_in_more_parts_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(au, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("nullif(id % 1500, 0) AS id", "double('NaN') AS x", "CAST(NULL AS STRING) AS y")
+    counts = au.duplicate_counts("t", rows)
+    assert "REPARTITION_BY_NUM" in plan_of(counts) and "30)" in plan_of(counts)
+    assert counts.first()[:] == ("t", 3000, 1500, 1499)
