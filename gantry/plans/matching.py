@@ -81,15 +81,19 @@ def recoded_tasks(current: DataFrame, wbs: DataFrame, site_map: DataFrame, paths
         "site_code", "snapshot", "project_code", "wbs_code", "task_code_1", "task_code", "target_end_date",
         F.regexp_replace("task_name", r"(?U)^\s+|\s+$", "").alias("name"),
     )
+    # A site's rows of one code meet in one window, so whole tasks are shuffled once to find the codes of
+    # one schedule only. A missing code equals no other.
+    same = Window.partitionBy("site_code", "task_code")
+    both = F.col("task_code").isNotNull() & (F.min("snapshot").over(same) != F.max("snapshot").over(same))
+    alone = tasks.withColumn("_both", both).filter(~F.col("_both")).drop("_both")
     packages = paths.filter("code IS NOT NULL").select("project_code", "wbs_code", "code").distinct()
 
-    def left_over(snapshot: str, other: str) -> DataFrame:
-        codes = tasks.filter(F.col("snapshot") == other).select("site_code", "task_code")
-        own = tasks.filter(F.col("snapshot") == snapshot).join(codes, ["site_code", "task_code"], "left_anti")
+    def left_over(snapshot: str) -> DataFrame:
         columns = {"task_code_1": f"{snapshot}_task", "task_code": f"{snapshot}_code", "target_end_date": f"{snapshot}_end"}
-        return own.join(packages, ["project_code", "wbs_code"]).withColumnsRenamed(columns).drop("project_code", "wbs_code", "snapshot")
+        own = alone.filter(F.col("snapshot") == snapshot).join(packages, ["project_code", "wbs_code"])
+        return own.withColumnsRenamed(columns).drop("project_code", "wbs_code", "snapshot")
 
-    pairs = left_over("previous", "current").join(left_over("current", "previous"), ["site_code", "code", "name"]).drop("code", "name").distinct()
+    pairs = left_over("previous").join(left_over("current"), ["site_code", "code", "name"]).drop("code", "name").distinct()
     shift = days_between(F.col("current_end"), F.col("previous_end"))
     pairs = pairs.withColumns({"shift_days": shift, "undated": shift.isNull(), "days": F.abs(shift)})
     matched = match_once(pairs, ["site_code"], "previous_task", "current_task", ["undated", "days", "previous_task", "current_task"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantry.functions.dates import days_between
+from gantry.operators.materialize import store_rows
 from gantry.plans.snapshots import project_snapshots, snapshot_classification
 from gantry.plans.tasks import is_work
 
@@ -28,7 +29,8 @@ def snapshot_tasks(current: DataFrame, wbs: DataFrame, site_map: DataFrame, snap
     """Current tasks of projects whose snapshot is one of ``snapshots``, with their site codes."""
     snaps = project_snapshots(wbs).filter(F.col("snapshot").isin(snapshots))
     # The tasks are joined once, so that adaptive execution can split a project with very many.
-    projects = snaps.join(site_projects(site_map), "project_code")
+    # They are stored first: Spark then knows how few bytes they have, and needn't shuffle the tasks to meet them.
+    projects = store_rows(snaps.join(site_projects(site_map), "project_code"))
     return current.join(projects, "project_code")
 
 

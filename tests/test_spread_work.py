@@ -11,6 +11,7 @@ from gantry.operators.materialize import store_for_joins, store_rows
 from gantry.plans import audits as au
 from gantry.plans import estimates as es
 from gantry.plans import matching as mt
+from gantry.plans.portfolio import snapshot_tasks
 from gantry.plans.schedule import hierarchy_of_projects, schedule_hierarchy, wbs_path_index, wbs_paths
 from gantry.plans.sites import site_schedule_nodes
 from gantry.plans.tasks import current_tasks
@@ -115,3 +116,12 @@ def test_rows_are_compared_in_more_parts_the_more_there_are(spark, monkeypatch):
     counts = au.duplicate_counts("t", rows)
     assert "REPARTITION_BY_NUM" in plan_of(counts) and "30)" in plan_of(counts)
     assert counts.first()[:] == ("t", 3000, 1500, 1499)
+
+
+def test_tasks_meet_their_sites_without_a_shuffle(spark):
+    wbs = spark.createDataFrame([(1, 10, None, "A", "Bridge [당월]", "Y"), (2, 20, None, "A", "Bridge [전월]", "Y")], WBS_SCHEMA)
+    sites = spark.createDataFrame([("S1", 1), ("S1", 2)], "site_code string, project_code long")
+    tasks = spark.range(9).selectExpr("id", "id % 3 AS project_code")
+    joined = snapshot_tasks(tasks, wbs, sites, ["previous", "current"])
+    assert "Exchange hashpartitioning" not in plan_of(joined)
+    assert {(r["project_code"], r["snapshot"], r["site_code"]) for r in joined.collect()} == {(1, "current", "S1"), (2, "previous", "S1")}
